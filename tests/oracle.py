@@ -1,0 +1,71 @@
+"""Comparison of a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return str(v.normalize()) if v == v.to_integral() else format(v, "f").rstrip("0").rstrip(".")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, bool):
+        return bool(v)
+    if isinstance(v, int):
+        return int(v)
+    return v
+
+
+def normalised(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def compare(df, folder: str, sql: str) -> str | None:
+    """None when equal as multisets of rows (columns matched by name), else a short reason."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(folder, sql)
+    if list(s_cols) != list(d_cols):
+        if sorted(s_cols) != sorted(d_cols):
+            return f"columns differ: {s_cols} vs {d_cols}"
+        idx = [d_cols.index(c) for c in s_cols]
+        d_rows = [tuple(r[i] for i in idx) for r in d_rows]
+    a, b = normalised(s_rows), normalised(d_rows)
+    if a == b:
+        return None
+    sa, sb = set(a), set(b)
+    only_s = [r for r in a if r not in sb][:3]
+    only_d = [r for r in b if r not in sa][:3]
+    return f"rows differ: spark={len(a)} sql={len(b)}; only spark {only_s}; only sql {only_d}"

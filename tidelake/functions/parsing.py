@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def blank_to_null(text: Column) -> Column:
@@ -28,7 +28,7 @@ def parse_bigint(text: Column) -> Column:
 def decimal_pattern(precision: int, scale: int) -> str:
     """Plain decimal text for ``decimal(precision, scale)``: no sign but '-', no exponent or commas."""
     whole = precision - scale
-    return rf"^-?[0-9]{{1,{whole}}}(\.[0-9]{{1,{scale}}})?$"
+    return rf"^-?[0-9]{{1,{whole}}}(\.[0-9]{{1,{scale}}})?\z"
 
 
 def parse_decimal(text: Column, precision: int, scale: int) -> Column:

@@ -80,3 +80,85 @@ def change_vendor_violations(spark: SparkSession, folder: str) -> DataFrame:
     changes = dedup_changes(_changes(spark, folder)).where(F.col("op").isin("c", "u"))
     orphans = foreign_key_violations(changes, table(spark, folder, "pg_vendors"), "vendor_id")
     return orphans.select("lsn", KEY, "vendor_id")
+
+
+# Reference SQL (DuckDB) of the change-feed results, over views named after the landed tables.
+
+DISTINCT_CHANGES_SQL = "SELECT DISTINCT * FROM booking_changes"
+
+LATEST_CHANGE_PER_BOOKING_SQL = """
+WITH d AS (SELECT DISTINCT * FROM booking_changes),
+r AS (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY lsn DESC) AS rn,
+             count(*) OVER (PARTITION BY booking_id) AS n FROM d)
+SELECT booking_id, lsn, op, vendor_id, status, total_amount, changed_at, n AS n_changes FROM r WHERE rn = 1
+"""
+
+_MERGED_BOOKINGS_CTE = """
+d AS (SELECT DISTINCT * FROM booking_changes WHERE {cutoff}),
+lastc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY lsn DESC) AS rn FROM d)
+          WHERE rn = 1),
+firstc AS (SELECT * FROM (SELECT booking_id, changed_at,
+                                 row_number() OVER (PARTITION BY booking_id ORDER BY lsn) AS rn FROM d) WHERE rn = 1),
+keys AS (SELECT booking_id FROM pg_bookings UNION SELECT booking_id FROM lastc),
+merged AS (
+  SELECT k.booking_id,
+         CASE WHEN l.booking_id IS NULL THEN b.vendor_id ELSE l.vendor_id END AS vendor_id,
+         CASE WHEN l.booking_id IS NULL THEN b.status ELSE l.status END AS status,
+         CASE WHEN l.booking_id IS NULL THEN b.total_amount ELSE l.total_amount END AS total_amount,
+         CASE WHEN b.booking_id IS NOT NULL THEN b.created_at ELSE f.changed_at END AS created_at,
+         CASE WHEN l.booking_id IS NULL THEN b.updated_at ELSE l.changed_at END AS updated_at
+  FROM keys k LEFT JOIN pg_bookings b ON b.booking_id = k.booking_id
+              LEFT JOIN lastc l ON l.booking_id = k.booking_id
+              LEFT JOIN firstc f ON f.booking_id = k.booking_id
+  WHERE l.booking_id IS NULL OR l.op <> 'd')
+"""
+
+MERGED_BOOKINGS_SQL = "WITH " + _MERGED_BOOKINGS_CTE.format(cutoff="TRUE") + " SELECT * FROM merged"
+
+BOOKINGS_AS_OF_SQL = (
+    "WITH " + _MERGED_BOOKINGS_CTE.format(cutoff="changed_at <= TIMESTAMP '2024-12-15 00:00:00'")
+    + " SELECT * FROM merged"
+)
+
+BOOKING_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM booking_changes),
+v AS (SELECT booking_id, 0 AS src, CAST(NULL AS BIGINT) AS lsn, CAST(NULL AS VARCHAR) AS op, vendor_id, status,
+             total_amount, TIMESTAMP '2024-12-01 00:00:00' AS valid_from FROM pg_bookings
+      UNION ALL
+      SELECT booking_id, 1, lsn, op, vendor_id, status, total_amount, changed_at FROM d),
+n AS (SELECT *, row_number() OVER w AS rn, lead(valid_from) OVER w AS nxt,
+             min(src) OVER (PARTITION BY booking_id) AS first_src,
+             count(*) OVER (PARTITION BY booking_id) AS cnt
+      FROM v WINDOW w AS (PARTITION BY booking_id ORDER BY src, lsn))
+SELECT booking_id, CAST(rn - 1 + first_src AS INTEGER) AS version, lsn, op, vendor_id, status, total_amount,
+       valid_from, nxt AS valid_to, coalesce(op = 'd', FALSE) AS is_deleted, rn = cnt AS is_current
+FROM n
+"""
+
+LATE_CHANGES_SQL = """
+SELECT lsn, booking_id, changed_at, received_at,
+       CAST((epoch_us(received_at) - epoch_us(changed_at)) // 1000000 AS BIGINT) AS delay_seconds
+FROM (SELECT DISTINCT * FROM booking_changes)
+WHERE epoch_us(received_at) - epoch_us(changed_at) > 3600000000
+"""
+
+SNAPSHOT_DIFF_SQL = "WITH " + _MERGED_BOOKINGS_CTE.format(cutoff="TRUE") + """
+SELECT coalesce(o.booking_id, m.booking_id) AS booking_id,
+       CASE WHEN o.booking_id IS NULL THEN 'insert' WHEN m.booking_id IS NULL THEN 'delete' ELSE 'update' END
+         AS change_kind
+FROM pg_bookings o FULL JOIN merged m ON o.booking_id = m.booking_id
+WHERE o.booking_id IS NULL OR m.booking_id IS NULL OR o.vendor_id IS DISTINCT FROM m.vendor_id
+   OR o.status IS DISTINCT FROM m.status OR o.total_amount IS DISTINCT FROM m.total_amount
+"""
+
+CHANGE_VENDOR_VIOLATIONS_SQL = """
+SELECT lsn, booking_id, vendor_id FROM (SELECT DISTINCT * FROM booking_changes)
+WHERE op IN ('c', 'u') AND vendor_id IS NOT NULL AND vendor_id NOT IN (SELECT vendor_id FROM pg_vendors)
+"""
+
+DEDUPED_CHANGES_BY_DATE_SQL = "SELECT *, CAST(changed_at AS DATE) AS change_date FROM (SELECT DISTINCT * FROM booking_changes)"
+
+HOURLY_CHANGE_VOLUME_SQL = """
+SELECT date_trunc('hour', changed_at) AS hour, op, count(*) AS n_changes
+FROM (SELECT DISTINCT * FROM booking_changes) GROUP BY 1, 2
+"""

@@ -114,3 +114,74 @@ def continue_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
         start=m + 1,
     )
     return keyed.select("file_name", "line_no", "booking_id", "new_id")
+
+
+# Reference SQL (DuckDB) of the feed results, over views named after the landed tables.
+
+_CHECKED_FEED_CTE = r"""
+lines AS (SELECT DISTINCT * FROM booking_feed),
+t AS (SELECT file_name, line_no, booking_id AS raw_b, vendor_id AS raw_v, status AS raw_s, total_amount AS raw_a,
+             created_at AS raw_c, nullif(trim(booking_id), '') AS b, nullif(trim(vendor_id), '') AS v,
+             nullif(trim(status), '') AS s, nullif(trim(total_amount), '') AS a, nullif(trim(created_at), '') AS c
+      FROM lines),
+p AS (SELECT *,
+        CASE WHEN regexp_full_match(b, '-?[0-9]+') THEN TRY_CAST(b AS BIGINT) END AS pb,
+        CASE WHEN regexp_full_match(v, '-?[0-9]+') THEN TRY_CAST(v AS BIGINT) END AS pv,
+        CASE WHEN regexp_full_match(a, '-?[0-9]{1,8}(\.[0-9]{1,2})?') THEN TRY_CAST(a AS DECIMAL(10, 2)) END AS pa,
+        CASE WHEN regexp_full_match(c, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             THEN TRY_CAST(c AS TIMESTAMP) END AS pc
+      FROM t),
+e AS (SELECT *,
+        CASE WHEN b IS NULL THEN 'not_null' WHEN pb IS NULL THEN 'type' END AS eb,
+        CASE WHEN v IS NOT NULL AND pv IS NULL THEN 'type' END AS ev,
+        CASE WHEN s IS NOT NULL AND length(s) > 50 THEN 'length' END AS es,
+        CASE WHEN a IS NOT NULL AND pa IS NULL THEN 'type' END AS ea,
+        CASE WHEN c IS NOT NULL AND pc IS NULL THEN 'type' END AS ec
+      FROM p),
+acc AS (SELECT file_name, line_no, pb AS booking_id, pv AS vendor_id, s AS status, pa AS total_amount,
+               pc AS created_at
+        FROM e WHERE eb IS NULL AND ev IS NULL AND es IS NULL AND ea IS NULL AND ec IS NULL),
+dflt AS (SELECT file_name, line_no, booking_id, vendor_id, coalesce(status, 'pending') AS status, total_amount,
+                created_at, TIMESTAMP '2025-01-02 00:00:00' AS updated_at FROM acc)
+"""
+
+ACCEPTED_FEED_LINES_SQL = "WITH " + _CHECKED_FEED_CTE + " SELECT * FROM acc"
+
+FEED_REJECTS_SQL = "WITH " + _CHECKED_FEED_CTE + """
+SELECT file_name, line_no, 'booking_id' AS column_name, eb AS broken_rule, raw_b AS raw_value FROM e WHERE eb IS NOT NULL
+UNION ALL SELECT file_name, line_no, 'vendor_id', ev, raw_v FROM e WHERE ev IS NOT NULL
+UNION ALL SELECT file_name, line_no, 'status', es, raw_s FROM e WHERE es IS NOT NULL
+UNION ALL SELECT file_name, line_no, 'total_amount', ea, raw_a FROM e WHERE ea IS NOT NULL
+UNION ALL SELECT file_name, line_no, 'created_at', ec, raw_c FROM e WHERE ec IS NOT NULL
+"""
+
+DEFAULTED_FEED_LINES_SQL = "WITH " + _CHECKED_FEED_CTE + " SELECT * FROM dflt"
+
+BOOKINGS_WITH_FEED_APPENDED_SQL = "WITH " + _CHECKED_FEED_CTE + """
+SELECT * FROM pg_bookings
+UNION ALL SELECT booking_id, vendor_id, status, total_amount, created_at, updated_at FROM dflt
+"""
+
+FEED_KEY_VIOLATIONS_SQL = "WITH " + _CHECKED_FEED_CTE + """
+SELECT pb AS booking_id, count(*) AS n_lines FROM e WHERE eb IS NULL OR eb = 'not_null'
+GROUP BY pb HAVING pb IS NULL OR count(*) > 1
+"""
+
+BOOKINGS_UPSERTED_FROM_FEED_SQL = "WITH " + _CHECKED_FEED_CTE + """,
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY file_name DESC, line_no DESC) AS rn
+                     FROM dflt) WHERE rn = 1)
+SELECT coalesce(w.booking_id, b.booking_id) AS booking_id,
+       CASE WHEN w.booking_id IS NULL THEN b.vendor_id ELSE w.vendor_id END AS vendor_id,
+       CASE WHEN w.booking_id IS NULL THEN b.status ELSE w.status END AS status,
+       CASE WHEN w.booking_id IS NULL THEN b.total_amount ELSE w.total_amount END AS total_amount,
+       CASE WHEN w.booking_id IS NULL THEN b.created_at ELSE w.created_at END AS created_at,
+       CASE WHEN w.booking_id IS NULL THEN b.updated_at ELSE w.updated_at END AS updated_at
+FROM pg_bookings b FULL JOIN w ON b.booking_id = w.booking_id
+"""
+
+CONTINUED_FEED_KEYS_SQL = "WITH " + _CHECKED_FEED_CTE + """
+SELECT file_name, line_no, booking_id,
+       (SELECT count(*) FROM pg_bookings) + row_number() OVER (ORDER BY created_at NULLS FIRST, file_name, line_no)
+         AS new_id
+FROM acc
+"""

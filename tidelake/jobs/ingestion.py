@@ -244,3 +244,84 @@ def vendor_booking_lake_join(spark: SparkSession, folder: str) -> DataFrame:
     return bookings.where(F.col("vendor_id").isNotNull()).join(v, "vendor_id").select(
         "booking_id", "total_amount", "vendor_id", "name", "run_date"
     )
+
+
+# Reference SQL (DuckDB) of the ingestion results, over views named after the landed tables.
+
+_SOURCE_TABLE_COUNTS_CTE = """
+n AS (
+  SELECT 'postgres_source' AS src, 'production.vendors' AS t, count(*) AS c,
+         ['vendor_id', 'name', 'category', 'base_price', 'created_at', 'updated_at'] AS cols FROM pg_vendors
+  UNION ALL SELECT 'postgres_source', 'production.bookings', count(*),
+         ['booking_id', 'vendor_id', 'status', 'total_amount', 'created_at', 'updated_at'] FROM pg_bookings
+  UNION ALL SELECT 'mysql_source', 'vendors', count(*),
+         ['vendor_id', 'name', 'category', 'base_price', 'created_at', 'updated_at'] FROM my_vendors
+  UNION ALL SELECT 'mysql_source', 'bookings', count(*),
+         ['booking_id', 'vendor_id', 'status', 'total_amount', 'created_at', 'updated_at'] FROM my_bookings),
+s AS (SELECT DISTINCT * FROM table_specs),
+report AS (
+  SELECT s.source_name, s.table_name, s.source_name || '/' || replace(s.table_name, '.', '_') AS lake_dir,
+         DATE '2025-01-02' AS run_date, n.c AS rows_written,
+         list_filter(s.pii_columns, lambda x: list_contains(n.cols, x)) AS masked_columns
+  FROM s JOIN n ON n.src = s.source_name AND n.t = s.table_name)
+"""
+
+INGEST_REPORT_POSTGRES_SQL = "WITH " + _SOURCE_TABLE_COUNTS_CTE + " SELECT * FROM report WHERE source_name = 'postgres_source'"
+INGEST_REPORT_MYSQL_SQL = "WITH " + _SOURCE_TABLE_COUNTS_CTE + " SELECT * FROM report WHERE source_name = 'mysql_source'"
+INGEST_REPORT_ALL_SQL = (
+    "WITH " + _SOURCE_TABLE_COUNTS_CTE
+    + " SELECT source_name, table_name, lake_dir, rows_written, masked_columns FROM report"
+)
+
+_POSTGRES_LAKE_DAYS = "WITH " + _SOURCE_TABLE_COUNTS_CTE + """
+SELECT lake_dir, d AS run_date, rows_written AS n_rows FROM report, (VALUES {days}) AS days(d)
+WHERE source_name = 'postgres_source'
+"""
+POSTGRES_LAKE_ONE_DAY_SQL = _POSTGRES_LAKE_DAYS.format(days="(DATE '2025-01-02')")
+POSTGRES_LAKE_TWO_DAYS_SQL = _POSTGRES_LAKE_DAYS.format(days="(DATE '2025-01-01'), (DATE '2025-01-02')")
+
+SOURCE_LAKE_RECONCILIATION_SQL = "WITH " + _SOURCE_TABLE_COUNTS_CTE + """
+SELECT source_name, table_name, rows_written AS source_rows, rows_written AS lake_rows, 0 AS missing_keys,
+       0 AS extra_keys, TRUE AS matched FROM report
+"""
+
+INGEST_PLAN_SQL = "WITH " + _SOURCE_TABLE_COUNTS_CTE + """,
+p AS (SELECT s.source_name, s.table_name, s.source_name || '/' || replace(s.table_name, '.', '_') AS lake_dir,
+             coalesce(s.split_key, 'id') AS split_key, n.cols, s.pii_columns
+      FROM s LEFT JOIN n ON n.src = s.source_name AND n.t = s.table_name)
+SELECT source_name, table_name, lake_dir,
+       count(*) OVER (PARTITION BY source_name, lake_dir) > 1 AS collides,
+       split_key, list_contains(cols, split_key) AS split_key_found,
+       list_filter(pii_columns, lambda x: list_contains(cols, x)) AS pii_found,
+       list_filter(pii_columns, lambda x: NOT list_contains(cols, x)) AS pii_missing,
+       CASE WHEN regexp_full_match(table_name, '([A-Za-z_][A-Za-z0-9_]*\\.)?[A-Za-z_][A-Za-z0-9_]*')
+             AND count(*) OVER (PARTITION BY source_name, lake_dir) = 1 THEN 'ok' ELSE 'rejected' END AS verdict
+FROM p
+"""
+
+MASKED_VENDOR_SNAPSHOT_SQL = """
+SELECT vendor_id, md5(name) AS name, category, base_price, created_at, updated_at, DATE '2025-01-02' AS run_date
+FROM pg_vendors
+"""
+
+STAMPED_BOOKINGS_SQL = "SELECT *, DATE '2025-01-02' AS run_date FROM pg_bookings"
+
+EVEN_VENDORS_DAY_TWO_SQL = "SELECT *, DATE '2025-01-02' AS run_date FROM pg_vendors WHERE vendor_id % 2 = 0"
+
+VENDOR_SNAPSHOT_HISTORY_SQL = """
+SELECT *, DATE '2025-01-01' AS run_date FROM pg_vendors
+UNION ALL SELECT *, DATE '2025-01-02' FROM pg_vendors WHERE vendor_id % 2 = 0
+"""
+
+VENDORS_DAY_ONE_SQL = "SELECT *, DATE '2025-01-01' AS run_date FROM pg_vendors"
+
+EMPTY_BOOKINGS_SNAPSHOT_SQL = "SELECT *, DATE '2025-01-02' AS run_date FROM pg_bookings WHERE booking_id IS NULL"
+
+MASKED_VENDOR_COLUMNS_SQL = """
+SELECT vendor_id, md5(name) AS name, md5(category) AS category, base_price, created_at, updated_at FROM pg_vendors
+"""
+
+BOOKINGS_WITH_MASKED_VENDORS_SQL = """
+SELECT b.booking_id, b.total_amount, b.vendor_id, md5(v.name) AS name, DATE '2025-01-02' AS run_date
+FROM pg_bookings b JOIN pg_vendors v ON b.vendor_id = v.vendor_id
+"""

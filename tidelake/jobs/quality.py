@@ -183,3 +183,100 @@ def vendor_dimension_union(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.select(
         "source_name", "vendor_id", "unified_id", "name", "category", "base_price", "created_at", "updated_at"
     )
+
+
+# Reference SQL (DuckDB) of the quality results, over views named after the landed tables.
+
+_TABLE_COLUMNS = {
+    "pg_vendors": ["vendor_id", "name", "category", "base_price", "created_at", "updated_at"],
+    "pg_bookings": ["booking_id", "vendor_id", "status", "total_amount", "created_at", "updated_at"],
+    "my_vendors": ["vendor_id", "name", "category", "base_price", "created_at", "updated_at"],
+    "my_bookings": ["booking_id", "vendor_id", "status", "total_amount", "created_at", "updated_at"],
+}
+
+COLUMN_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT {c}) AS distinct_count FROM {t}"
+    for t, cols in _TABLE_COLUMNS.items()
+    for c in cols
+)
+
+TOP_VENDORS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, vendor_id) AS INTEGER) AS rank, vendor_id, n AS n_bookings,
+       n / (SELECT count(*) FROM pg_bookings) AS share
+FROM (SELECT vendor_id, count(*) AS n FROM pg_bookings WHERE vendor_id IS NOT NULL GROUP BY vendor_id)
+QUALIFY rank <= 10
+"""
+
+TABLE_STATS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS total_rows, min({k}) AS min_id, max({k}) AS max_id FROM {t}"
+    for t, k in TABLE_KEYS.items()
+)
+
+SOURCE_KEY_CHECKS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_column, count(*) AS n_rows, count(*) - count({k}) AS null_keys, "
+    f"(SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)) "
+    f"AS duplicated_keys FROM {t}"
+    for t, k in TABLE_KEYS.items()
+)
+
+TIMESTAMP_VIOLATIONS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {k} AS row_key, 'null_created' AS problem FROM {t} WHERE created_at IS NULL "
+    f"UNION ALL SELECT '{t}', {k}, 'null_updated' FROM {t} WHERE updated_at IS NULL "
+    f"UNION ALL SELECT '{t}', {k}, 'updated_before_created' FROM {t} WHERE updated_at < created_at"
+    for t, k in TABLE_KEYS.items()
+)
+
+STATUS_DOMAIN_VIOLATIONS_SQL = """
+SELECT 'postgres_source' AS source_name, booking_id, status FROM pg_bookings
+WHERE status IS NOT NULL AND lower(trim(status)) NOT IN ('pending', 'confirmed', 'completed', 'cancelled')
+UNION ALL
+SELECT 'mysql_source', booking_id, status FROM my_bookings
+WHERE status IS NOT NULL AND lower(trim(status)) NOT IN ('pending', 'confirmed', 'completed', 'cancelled')
+"""
+
+VENDOR_CONFORMANCE_REJECTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{src}' AS source_name, vendor_id, 'name' AS column_name, "
+    f"CASE WHEN name IS NULL THEN 'not_null' ELSE 'length' END AS broken_rule FROM {t} "
+    f"WHERE name IS NULL OR length(name) > 255 "
+    f"UNION ALL SELECT '{src}', vendor_id, 'category', 'length' FROM {t} WHERE length(category) > 100"
+    for t, src in (("pg_vendors", "postgres_source"), ("my_vendors", "mysql_source"))
+)
+
+ORPHAN_BOOKINGS_SQL = """
+SELECT 'postgres_source' AS source_name, booking_id, vendor_id FROM pg_bookings
+WHERE vendor_id IS NOT NULL AND vendor_id NOT IN (SELECT vendor_id FROM pg_vendors)
+UNION ALL
+SELECT 'mysql_source', booking_id, vendor_id FROM my_bookings
+WHERE vendor_id IS NOT NULL AND vendor_id NOT IN (SELECT vendor_id FROM my_vendors)
+"""
+
+VENDOR_BOOKING_TOTALS_SQL = """
+SELECT v.vendor_id, coalesce(b.n, 0) AS n_bookings, CAST(b.total AS DECIMAL(20, 2)) AS total_amount
+FROM pg_vendors v LEFT JOIN (SELECT vendor_id, count(*) AS n, sum(total_amount) AS total FROM pg_bookings
+                             WHERE vendor_id IS NOT NULL GROUP BY vendor_id) b ON b.vendor_id = v.vendor_id
+"""
+
+SHARED_NAME_DIGESTS_SQL = """
+SELECT p.name_digest, p.n AS pg_vendors, m.n AS my_vendors
+FROM (SELECT md5(name) AS name_digest, count(*) AS n FROM pg_vendors GROUP BY 1) p
+JOIN (SELECT md5(name) AS name_digest, count(*) AS n FROM my_vendors GROUP BY 1) m ON p.name_digest = m.name_digest
+"""
+
+CROSS_SOURCE_BOOKINGS_SQL = """
+SELECT 'postgres_source' AS source_name, booking_id, vendor_id, status, total_amount, created_at, updated_at
+FROM pg_bookings
+UNION ALL
+SELECT 'mysql_source', booking_id, vendor_id, status, total_amount, created_at AT TIME ZONE 'UTC',
+       updated_at AT TIME ZONE 'UTC' FROM my_bookings
+"""
+
+VENDOR_DIMENSION_SQL = """
+SELECT source_name, vendor_id, row_number() OVER (ORDER BY source_name, vendor_id) AS unified_id, md5(name) AS name,
+       category, base_price, created_at, updated_at
+FROM (SELECT 'postgres_source' AS source_name, vendor_id, name, category, base_price, created_at, updated_at
+      FROM pg_vendors
+      UNION ALL
+      SELECT 'mysql_source', vendor_id, name, category, base_price, created_at AT TIME ZONE 'UTC',
+             updated_at AT TIME ZONE 'UTC' FROM my_vendors)
+"""

@@ -140,3 +140,98 @@ def apply_booking_changes_on_change(spark: SparkSession, folder: str) -> DataFra
         table(spark, folder, "pg_bookings").select(*BOOKING_COLUMNS),
         table(spark, folder, "booking_changes"), "booking_id", BOOKING_VALUES, NOW, touch="on_change",
     )
+
+
+# Reference SQL (DuckDB) of the read results, over views named after the landed tables.
+
+ALL_BOOKINGS_SQL = "SELECT * FROM pg_bookings"
+
+LARGE_BOOKINGS_SQL = "SELECT booking_id, total_amount FROM pg_bookings WHERE total_amount > 250000.00"
+
+_RANGES_CTE = """
+s AS (SELECT min({key}) AS lo, max({key}) AS hi FROM pg_bookings),
+n AS (SELECT lo, hi, CASE WHEN hi - lo >= 10 OR hi - lo < 0 THEN 10 ELSE greatest(1, hi - lo) END AS k FROM s),
+st AS (SELECT lo, k, (hi // k) - (lo // k) AS stride FROM n)
+"""
+
+BOOKINGS_BY_READ_RANGE_SQL = "WITH " + _RANGES_CTE.format(key="booking_id") + """
+SELECT b.*, CAST(CASE WHEN b.booking_id IS NULL OR b.booking_id < st.lo THEN 0
+                      ELSE least(st.k - 1, (b.booking_id - st.lo) // st.stride) END AS INTEGER) AS read_partition
+FROM pg_bookings b, st
+"""
+
+VENDOR_RANGE_SKEW_SQL = "WITH " + _RANGES_CTE.format(key="vendor_id") + """,
+r AS (SELECT CASE WHEN b.vendor_id IS NULL OR b.vendor_id < st.lo THEN 0
+                  ELSE least(st.k - 1, (b.vendor_id - st.lo) // st.stride) END AS p
+      FROM pg_bookings b, st),
+c AS (SELECT p, count(*) AS n FROM r GROUP BY p)
+SELECT CAST(g.p AS INTEGER) AS read_partition, coalesce(c.n, 0) AS n_rows,
+       coalesce(c.n, 0) / (SELECT count(*) FROM pg_bookings) AS share
+FROM (SELECT generate_series AS p FROM st, generate_series(0, st.k - 1)) g LEFT JOIN c ON c.p = g.p
+"""
+
+VENDORS_IN_ONE_RANGE_SQL = "SELECT *, 0 AS read_partition FROM pg_vendors"
+
+ADAPTIVE_READ_PLAN_SQL = """
+WITH n AS (
+  SELECT 'postgres_source' AS src, 'production.vendors' AS t, count(*) AS c,
+         ['vendor_id', 'name', 'category', 'base_price', 'created_at', 'updated_at'] AS cols,
+         min(vendor_id) AS lo_vendor, max(vendor_id) AS hi_vendor, NULL AS lo_booking, NULL AS hi_booking
+  FROM pg_vendors
+  UNION ALL SELECT 'postgres_source', 'production.bookings', count(*),
+         ['booking_id', 'vendor_id', 'status', 'total_amount', 'created_at', 'updated_at'],
+         min(vendor_id), max(vendor_id), min(booking_id), max(booking_id) FROM pg_bookings
+  UNION ALL SELECT 'mysql_source', 'vendors', count(*),
+         ['vendor_id', 'name', 'category', 'base_price', 'created_at', 'updated_at'],
+         min(vendor_id), max(vendor_id), NULL, NULL FROM my_vendors
+  UNION ALL SELECT 'mysql_source', 'bookings', count(*),
+         ['booking_id', 'vendor_id', 'status', 'total_amount', 'created_at', 'updated_at'],
+         min(vendor_id), max(vendor_id), min(booking_id), max(booking_id) FROM my_bookings),
+p AS (SELECT s.source_name, s.table_name, coalesce(s.split_key, 'id') AS split_key, n.*
+      FROM (SELECT DISTINCT * FROM table_specs) s JOIN n ON n.src = s.source_name AND n.t = s.table_name),
+q AS (SELECT source_name, table_name, split_key, list_contains(cols, split_key) AS found,
+             CASE WHEN list_contains(cols, split_key) THEN c END AS total_rows,
+             CASE split_key WHEN 'vendor_id' THEN lo_vendor WHEN 'booking_id' THEN lo_booking END AS min_id,
+             CASE split_key WHEN 'vendor_id' THEN hi_vendor WHEN 'booking_id' THEN hi_booking END AS max_id
+      FROM p)
+SELECT source_name, table_name, split_key, total_rows, CAST(min_id AS BIGINT) AS min_id, CAST(max_id AS BIGINT) AS max_id,
+       NOT found AS fallback,
+       CAST(CASE WHEN total_rows > 1000000 AND min_id IS NOT NULL AND max_id IS NOT NULL
+                 THEN least(50, greatest(10, total_rows // 500000)) ELSE 1 END AS INTEGER) AS n_partitions,
+       CASE WHEN total_rows > 1000000 AND min_id IS NOT NULL AND max_id IS NOT NULL THEN 'parallel' ELSE 'single' END
+         AS scan
+FROM q
+"""
+
+BOOKINGS_UPDATED_AFTER_WATERMARK_SQL = "SELECT * FROM pg_bookings WHERE updated_at > TIMESTAMP '2024-11-01 00:00:00'"
+
+BOOKING_SURROGATE_KEYS_SQL = """
+SELECT booking_id, row_number() OVER (ORDER BY created_at NULLS FIRST, booking_id) AS new_id FROM pg_bookings
+"""
+
+_LATEST_UPDATES_CTE = """
+u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY lsn DESC) AS rn
+                     FROM (SELECT DISTINCT * FROM booking_changes WHERE op = 'u')) WHERE rn = 1)
+"""
+
+BOOKINGS_WITH_UPDATES_STAMPED_SQL = "WITH " + _LATEST_UPDATES_CTE + """
+SELECT b.booking_id,
+       CASE WHEN u.booking_id IS NULL THEN b.vendor_id ELSE u.vendor_id END AS vendor_id,
+       CASE WHEN u.booking_id IS NULL THEN b.status ELSE u.status END AS status,
+       CASE WHEN u.booking_id IS NULL THEN b.total_amount ELSE u.total_amount END AS total_amount,
+       b.created_at,
+       CASE WHEN u.booking_id IS NULL THEN b.updated_at ELSE TIMESTAMP '2025-01-02 00:00:00' END AS updated_at
+FROM pg_bookings b LEFT JOIN u ON u.booking_id = b.booking_id
+"""
+
+BOOKINGS_WITH_CHANGED_ROWS_STAMPED_SQL = "WITH " + _LATEST_UPDATES_CTE + """
+SELECT b.booking_id,
+       CASE WHEN u.booking_id IS NULL THEN b.vendor_id ELSE u.vendor_id END AS vendor_id,
+       CASE WHEN u.booking_id IS NULL THEN b.status ELSE u.status END AS status,
+       CASE WHEN u.booking_id IS NULL THEN b.total_amount ELSE u.total_amount END AS total_amount,
+       b.created_at,
+       CASE WHEN u.booking_id IS NOT NULL AND (b.vendor_id IS DISTINCT FROM u.vendor_id
+                 OR b.status IS DISTINCT FROM u.status OR b.total_amount IS DISTINCT FROM u.total_amount)
+            THEN TIMESTAMP '2025-01-02 00:00:00' ELSE b.updated_at END AS updated_at
+FROM pg_bookings b LEFT JOIN u ON u.booking_id = b.booking_id
+"""
