@@ -1,0 +1,93 @@
+"""JDBC reads and appends against an embedded Derby database (in-process, no server)."""
+
+import uuid
+
+import pytest
+from pyspark.sql import functions as F
+
+from tidelake.functions.ranges import KeyRanges, ScanPolicy
+from tidelake.sources.jdbc import (
+    Connection,
+    append_table,
+    read_adaptive,
+    read_query,
+    read_ranges,
+    read_stats,
+    read_table,
+    valid_table_name,
+)
+
+
+@pytest.fixture()
+def derby(spark):
+    conn = Connection(
+        url=f"jdbc:derby:memory:db{uuid.uuid4().hex[:8]};create=true",
+        driver="org.apache.derby.iapi.jdbc.AutoloadedDriver",
+    )
+    rows = [(i, f"name{i}", i % 3) for i in range(1, 101)] + [(None, "nokey", 0)]
+    append_table(spark.createDataFrame(rows, "vendor_id bigint, name string, grp int"), conn, "vendors")
+    return conn
+
+
+def test_append_creates_then_adds(spark, derby):
+    append_table(spark.createDataFrame([(200, "x", 1)], "vendor_id bigint, name string, grp int"), derby, "vendors")
+    assert read_table(spark, derby, "vendors").count() == 102
+
+
+def test_stats_are_one_aggregate_row(spark, derby):
+    row = read_stats(spark, derby, "vendors", "VENDOR_ID").first()
+    assert (row[0], row[1], row[2]) == (101, 1, 100)
+
+
+def test_range_read_returns_every_row_once_in_its_range(spark, derby):
+    df = read_ranges(spark, derby, "vendors", "vendor_id", 1, 100, 10)
+    assert df.rdd.getNumPartitions() == 10
+    tagged = df.withColumn("p", F.spark_partition_id())
+    expected = KeyRanges(1, 100, 10).index(F.col("vendor_id"))
+    assert tagged.count() == 101
+    assert tagged.where(F.col("p") != expected).count() == 0
+    def rows(frame):
+        return sorted((tuple(r) for r in frame.collect()), key=lambda r: (r[0] is None, r[0] or 0))
+
+    assert rows(df) == rows(read_table(spark, derby, "vendors"))
+
+
+def test_adaptive_read_goes_parallel_above_the_threshold(spark, derby):
+    small = ScanPolicy(threshold=50, rows_per_partition=20, min_partitions=2, max_partitions=4)
+    result = read_adaptive(spark, derby, "vendors", "vendor_id", small)
+    assert (result.scan, result.partitions) == ("parallel", 4)
+    assert result.df.count() == 101
+    serial = read_adaptive(spark, derby, "vendors", "vendor_id")
+    assert (serial.scan, serial.partitions, serial.fallback) == ("single", 1, None)
+
+
+def test_missing_or_text_split_key_falls_back_to_one_connection(spark, derby):
+    for key in ("id", "name"):
+        result = read_adaptive(spark, derby, "vendors", key, ScanPolicy(threshold=1))
+        assert result.scan == "single" and result.fallback
+        assert result.df.count() == 101
+
+
+def test_query_runs_inside_the_database(spark, derby):
+    assert read_query(spark, derby, 'SELECT COUNT(*) AS n FROM "vendors" WHERE "grp" = 1').first()[0] == 34
+
+
+def test_identifiers_are_validated():
+    assert valid_table_name("production.vendors")
+    for bad in ("", "a.b.c", "1abc", "vendors; drop table x", "a b"):
+        assert not valid_table_name(bad)
+
+
+def test_size_rule_constants():
+    p = ScanPolicy()
+    assert p.partitions(1_000_000, 1, 9) == 1
+    assert p.partitions(1_000_001, 1, 9) == 10
+    assert p.partitions(5_499_999, 1, 9) == 10
+    assert p.partitions(7_000_000, 1, 9) == 14
+    assert p.partitions(25_000_000, 1, 9) == 50
+    assert p.partitions(90_000_000, None, 9) == 1
+
+
+def test_narrow_key_span_shrinks_the_range_count():
+    assert KeyRanges(1, 4, 10).count == 3
+    assert KeyRanges(5, 5, 10).count == 1

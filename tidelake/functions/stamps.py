@@ -54,10 +54,19 @@ def utc_wall_clock(ts: Column) -> Column:
     Built from the microseconds since the epoch, so it is exact for every session time zone,
     including the repeated hour at a daylight-saving change.
     """
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = wall_clock_literal(dt.datetime(1970, 1, 1))
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
 
 
+def wall_clock_literal(value: dt.datetime | str) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime or ``yyyy-MM-dd HH:mm:ss`` text.
+
+    Built from text, so neither the Python process's nor the session's time zone shifts it.
+    """
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def wall_clock(df: DataFrame, name: str) -> Column:
     """Column ``name`` on the wall-clock basis: unchanged when it already is, else UTC wall clock."""
     column = F.col(name)

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.stamps import wall_clock_literal
 from tidelake.operators.numbering import number_rows
 
 LSN = "lsn"
@@ -125,7 +126,7 @@ def merge_changes(
     the table as it stood then (time travel).
     """
     if as_of is not None:
-        changes = changes.where(F.col(CHANGED_AT) <= F.lit(as_of).cast("timestamp_ntz"))
+        changes = changes.where(F.col(CHANGED_AT) <= wall_clock_literal(as_of))
     summary = summarize_changes(changes, key, values)
     return apply_summary(snapshot, summary, key, values, created_at, updated_at)
 
@@ -151,7 +152,7 @@ def change_history(
         F.lit(None).cast("bigint").alias(LSN),
         F.lit(None).cast("string").alias(OP),
         *[F.col(v) for v in values],
-        F.lit(snapshot_time).cast("timestamp_ntz").alias("valid_from"),
+        wall_clock_literal(snapshot_time).alias("valid_from"),
     )
     change_rows = dedup_changes(changes).select(
         F.col(key),

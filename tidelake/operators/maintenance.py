@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.stamps import wall_clock_literal
 from tidelake.operators.changes import LSN, OP
 from tidelake.operators.numbering import number_rows
 
@@ -36,7 +37,7 @@ def fill_defaults(
     types = types or {}
     out = df
     for name, value in defaults.items():
-        lit = F.lit(value)
+        lit = wall_clock_literal(value) if isinstance(value, dt.datetime) else F.lit(value)
         if name in types:
             lit = lit.cast(types[name])
         if name not in df.columns:
@@ -82,7 +83,7 @@ def apply_updates(
     for v in values:
         differs = differs | ~F.col(v).eqNullSafe(F.col(f"__u.{v}"))
     stamp = matched if touch == "always" else (matched & differs)
-    now_lit = F.lit(now).cast(base.schema[updated_at].dataType)
+    now_lit = wall_clock_literal(now).cast(base.schema[updated_at].dataType)
     cols = []
     for c in base.columns:
         if c in values:

@@ -113,7 +113,7 @@ def ingest_source(
 
 
 def _ingest(source, reader, root, day, replace, case_sensitive, on_missing) -> list[tuple]:
-    check_source(source, lambda name: reader.columns(source.name, name))
+    check_source(source)
     rows = []
     for table in sorted(source.tables, key=lambda t: t.position):
         rows.append(ingest_table(reader, source.name, table, root, day, replace, case_sensitive, on_missing))
@@ -142,7 +142,7 @@ def ingest_sources(
     if clash:
         raise ValueError(f"lake directories configured twice: {clash}")
     for s in sources:
-        check_source(s, lambda name, s=s: reader.columns(s.name, name))
+        check_source(s)
     rows: list[tuple] = []
     for s in sources:
         rows.extend(_ingest(s, reader, root, day, replace, True, "ignore"))

@@ -152,7 +152,7 @@ def plan_source(
     dirs = [lake_dir(source.name, t.name) for t in source.tables]
     out = []
     for t, d in zip(source.tables, dirs):
-        cols = columns_of(t.name) if columns_of else None
+        cols = _columns(columns_of, t.name) if valid_table_name(t.name) else None
         found, missing = resolve_pii(cols, t.pii_columns) if cols is not None else ([], list(t.pii_columns))
         collides = dirs.count(d) > 1
         valid = valid_table_name(t.name) and valid_table_name(source.name.replace("-", "_"))
@@ -172,9 +172,21 @@ def plan_source(
     return out
 
 
-def check_source(source: SourceSpec, columns_of=None) -> list[PlanEntry]:
-    """``plan_source``, raising when any table is rejected."""
-    plan = plan_source(source, columns_of)
+def _columns(columns_of, name: str):
+    if columns_of is None:
+        return None
+    try:
+        return columns_of(name)
+    except Exception:  # a table that cannot be read has unknown columns here
+        return None
+
+
+def check_source(source: SourceSpec) -> list[PlanEntry]:
+    """Structural check of a source's tables (names, lake paths), raising when any is rejected.
+
+    Reads nothing, so a rejected configuration stops the job before any table is touched.
+    """
+    plan = plan_source(source)
     bad = [p for p in plan if p.verdict != "ok"]
     if bad:
         raise ValueError(

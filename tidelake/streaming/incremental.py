@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidelake.functions.stamps import wall_clock_literal
+
 COMMIT_SCHEMA = StructType([StructField("batch", LongType(), False), StructField("watermark", StringType(), False)])
 
 
@@ -61,7 +63,7 @@ def extract_updated(
     spark = df.sparkSession
     last, committed = last_commit(spark, state)
     watermark = committed or initial
-    rows = df.where(F.col(ts) > F.lit(watermark).cast("timestamp_ntz"))
+    rows = df.where(F.col(ts) > wall_clock_literal(watermark))
     n, hi = _write_batch(rows, ts, lake, last + 1)
     _commit(spark, state, last + 1, hi if n else watermark)
     return read_committed(spark, lake, state)
@@ -86,7 +88,7 @@ def poll_incremental(
     done = 0
     while max_batches is None or done < max_batches:
         last, committed = last_commit(spark, state)
-        watermark = F.lit(committed or initial).cast("timestamp_ntz")
+        watermark = wall_clock_literal(committed or initial)
         remaining = df.where(F.col(ts) > watermark)
         probe = remaining.agg(
             F.count(F.lit(1)).alias("n"),
@@ -96,7 +98,7 @@ def poll_incremental(
         if probe["n"] == 0:
             break
         bound = probe["hi"] if probe["n"] <= max_rows_per_batch else probe["mid"]
-        rows = remaining.where(F.col(ts) <= F.lit(bound).cast("timestamp_ntz"))
+        rows = remaining.where(F.col(ts) <= wall_clock_literal(bound))
         n, hi = _write_batch(rows, ts, lake, last + 1)
         _commit(spark, state, last + 1, hi if n else bound)
         done += 1
