@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Comparison of a Spark result with a SQL statement of it, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,10 +1,10 @@
-"""Every job with a fixed result equals its reference SQL, run by DuckDB over the same tables."""
+"""Every job with a fixed result equals its SQL statement, run by DuckDB over the same tables."""
 
 import os
 
 import pytest
 
-from oracle import compare
+from sql_check import compare
 from tidelake.jobs import changes, feed, ingestion, quality, reads, streams
 
 CASES = [
@@ -72,7 +72,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_its_sql(spark, data_dir, folder, job, sql):
     path = os.path.join(data_dir, folder)
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")

@@ -82,7 +82,7 @@ def change_vendor_violations(spark: SparkSession, folder: str) -> DataFrame:
     return orphans.select("lsn", KEY, "vendor_id")
 
 
-# Reference SQL (DuckDB) of the change-feed results, over views named after the landed tables.
+# DuckDB SQL stating the change-feed results, over views named after the landed tables.
 
 DISTINCT_CHANGES_SQL = "SELECT DISTINCT * FROM booking_changes"
 

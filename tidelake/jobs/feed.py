@@ -116,7 +116,7 @@ def continue_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.select("file_name", "line_no", "booking_id", "new_id")
 
 
-# Reference SQL (DuckDB) of the feed results, over views named after the landed tables.
+# DuckDB SQL stating the feed results, over views named after the landed tables.
 
 _CHECKED_FEED_CTE = r"""
 lines AS (SELECT DISTINCT * FROM booking_feed),

@@ -246,7 +246,7 @@ def vendor_booking_lake_join(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the ingestion results, over views named after the landed tables.
+# DuckDB SQL stating the ingestion results, over views named after the landed tables.
 
 _SOURCE_TABLE_COUNTS_CTE = """
 n AS (

@@ -185,7 +185,7 @@ def vendor_dimension_union(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the quality results, over views named after the landed tables.
+# DuckDB SQL stating the quality results, over views named after the landed tables.
 
 _TABLE_COLUMNS = {
     "pg_vendors": ["vendor_id", "name", "category", "base_price", "created_at", "updated_at"],

@@ -6,11 +6,11 @@ so ``read_partition`` tells which range, and hence which database connection, de
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from tidelake.functions.ranges import KeyRanges, ScanPolicy, partitions_rule
 from tidelake.jobs.layout import BOOKING_COLUMNS, BOOKING_VALUES, NOW, WATERMARK, landed, specs, table
@@ -20,8 +20,6 @@ from tidelake.operators.profiles import table_stats as stats_of
 from tidelake.streaming.incremental import extract_updated
 from tidelake.workspace import new_run_dir
 
-import logging
-
 log = logging.getLogger(__name__)
 
 
@@ -142,7 +140,7 @@ def apply_booking_changes_on_change(spark: SparkSession, folder: str) -> DataFra
     )
 
 
-# Reference SQL (DuckDB) of the read results, over views named after the landed tables.
+# DuckDB SQL stating the read results, over views named after the landed tables.
 
 ALL_BOOKINGS_SQL = "SELECT * FROM pg_bookings"
 

@@ -7,7 +7,6 @@ checkpoint in a fresh folder under the shared checkpoint directory, and returns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidelake.jobs.feed import FEED_RULES, LINE
 from tidelake.jobs.layout import BOOKING_VALUES, WATERMARK, table
