@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(checkpoints))
-        .config("spark.driver.extraJavaOptions", "-Dderby.system.home=" + str(checkpoints))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

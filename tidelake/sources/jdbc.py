@@ -104,12 +104,7 @@ def resolve_column(spark: SparkSession, conn: Connection, table: str, key: str)
 def read_stats(spark: SparkSession, conn: Connection, table: str, key: str) -> DataFrame:
     """One row ``(total_rows, min_id, max_id)``, computed by the database in one aggregate."""
     column, _ = resolve_column(spark, conn, table, key)
-    qk = conn.quote_name(column)
-    sql = (
-        f"SELECT COUNT(*) AS total_rows, MIN({qk}) AS min_id, MAX({qk}) AS max_id "
-        f"FROM {conn.quote_name(table)}"
-    )
-    return read_query(spark, conn, sql)
+    return read_query(spark, conn, stats_query(conn, table, column))
 
 
 def read_ranges(
@@ -137,6 +132,36 @@ def _whole(value, upward: bool) -> int | None:
     return int(math.ceil(value) if upward else math.floor(value))
 
 
+@dataclass(frozen=True)
+class ReadDecision:
+    """How to read a table: ``partitions`` ranges between ``lower`` and ``upper``, or one read."""
+
+    scan: str
+    partitions: int
+    lower: int | None = None
+    upper: int | None = None
+    fallback: str | None = None
+
+
+def decide_read(
+    key_type, total_rows, low, high, policy: ScanPolicy = ScanPolicy()
+) -> ReadDecision:
+    """The read for a probed table: key type, row count and key bounds give serial or ranges.
+
+    Keys that cannot be split (text, time) fall back to one read; fractional bounds are widened
+    to whole numbers.
+    """
+    if key_type is None:
+        return ReadDecision("single", 1, fallback="split key not found")
+    if not isinstance(key_type, (IntegralType, DecimalType, FloatType, DoubleType)):
+        return ReadDecision("single", 1, fallback=f"split key is {key_type.simpleString()}, not numeric")
+    lower, upper = _whole(low, upward=False), _whole(high, upward=True)
+    n = policy.partitions(int(total_rows) if total_rows is not None else None, lower, upper)
+    if n > 1:
+        return ReadDecision("parallel", KeyRanges(lower, upper, n).count, lower, upper)
+    return ReadDecision("single", 1)
+
+
 def read_adaptive(
     spark: SparkSession,
     conn: Connection,
@@ -146,24 +171,31 @@ def read_adaptive(
 ) -> ReadResult:
     """Read ``table`` serially or in key ranges, by the size rule of ``policy``.
 
-    The probe is one aggregate row.  Fractional bounds are widened to whole numbers; keys that
-    cannot be split (text, time without zone) and failed probes fall back to one connection.
+    The probe is one aggregate row computed by the database.  A failed probe (for instance a
+    split key the table lacks) still reads the whole table over one connection.
     """
     try:
         column, dtype = resolve_column(spark, conn, table, key)
-        if not isinstance(dtype, (IntegralType, DecimalType, FloatType, DoubleType)):
-            raise TypeError(f"split key {column!r} is {dtype.simpleString()}, not numeric")
         stats = read_stats(spark, conn, table, column).first()
-        total, low, high = stats[0], stats[1], stats[2]
-        lower, upper = _whole(low, upward=False), _whole(high, upward=True)
-        n = policy.partitions(int(total) if total is not None else None, lower, upper)
+        decision = decide_read(dtype, stats[0], stats[1], stats[2], policy)
     except Exception as exc:  # any probe failure still reads the table
         log.warning("statistics probe of %s failed (%s); reading over one connection", table, exc)
         return ReadResult(read_table(spark, conn, table), "single", 1, fallback=str(exc).splitlines()[0])
-    if n > 1:
-        df = read_ranges(spark, conn, table, column, lower, upper, n)
-        return ReadResult(df, "parallel", KeyRanges(lower, upper, n).count)
-    return ReadResult(read_table(spark, conn, table), "single", 1)
+    if decision.scan == "parallel":
+        df = read_ranges(spark, conn, table, column, decision.lower, decision.upper, decision.partitions)
+        return ReadResult(df, "parallel", decision.partitions)
+    if decision.fallback:
+        log.warning("%s read over one connection: %s", table, decision.fallback)
+    return ReadResult(read_table(spark, conn, table), "single", 1, fallback=decision.fallback)
+
+
+def stats_query(conn: Connection, table: str, column: str) -> str:
+    """The probe: row count and key bounds in one aggregate, names validated and quoted."""
+    qk = conn.quote_name(column)
+    return (
+        f"SELECT COUNT(*) AS total_rows, MIN({qk}) AS min_id, MAX({qk}) AS max_id "
+        f"FROM {conn.quote_name(table)}"
+    )
 
 
 def append_table(df: DataFrame, conn: Connection, table: str, batchsize: int = 10_000) -> None:
