@@ -50,7 +50,8 @@ def test_decision_follows_the_size_rule():
     d = decide_read(LongType(), 7_000_001, 1, 9_000_000, policy)
     assert (d.scan, d.partitions, d.lower, d.upper) == ("parallel", 14, 1, 9_000_000)
     assert decide_read(LongType(), 2_000_000, None, None, policy).scan == "single"
-    assert decide_read(DecimalType(10, 2), 3_000_000, 0.5, 4.5, policy).partitions == 4
+    d = decide_read(DecimalType(10, 2), 3_000_000, 0.5, 4.5, policy)
+    assert (d.lower, d.upper, d.partitions) == (0, 5, 5)
     for t in (StringType(), TimestampNTZType(), None):
         d = decide_read(t, 9_000_000, 1, 9, policy)
         assert d.scan == "single" and d.fallback
