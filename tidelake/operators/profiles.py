@@ -117,32 +117,33 @@ HEAVY_SCHEMA = StructType([StructField("value", LongType()), StructField("count"
 
 def _misra_gries(counters: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict = {}
+        totals = pd.Series(dtype="int64")
         rows = 0
         for b in batches:
             v = b.iloc[:, 0].dropna()
             rows += len(v)
-            for value, n in v.value_counts().items():
-                totals[value] = totals.get(value, 0) + int(n)
+            totals = totals.add(v.value_counts(), fill_value=0)
             if len(totals) > 4 * counters:
                 totals = _reduce(totals, counters)
         totals = _reduce(totals, counters)
-        out = pd.DataFrame({"value": list(totals.keys()), "count": list(totals.values())}, dtype="int64")
-        out["rows"] = 0
+        out = pd.DataFrame(
+            {"value": totals.index.astype("int64"), "count": totals.to_numpy(dtype="int64"), "rows": 0}
+        ).astype({"value": "Int64"})
         marker = pd.DataFrame({"value": [None], "count": [0], "rows": [rows]}).astype(
             {"value": "Int64", "count": "int64", "rows": "int64"}
         )
-        yield pd.concat([out.astype({"value": "Int64"}), marker], ignore_index=True)
+        yield pd.concat([out, marker], ignore_index=True)
 
     return summarise
 
 
-def _reduce(totals: dict, counters: int) -> dict:
+def _reduce(totals: pd.Series, counters: int) -> pd.Series:
     """Keep at most ``counters`` counters: subtract the (counters+1)-th largest count from all."""
     if len(totals) <= counters:
         return totals
-    cut = sorted(totals.values(), reverse=True)[counters]
-    return {k: n - cut for k, n in totals.items() if n - cut > 0}
+    cut = totals.nlargest(counters + 1).iloc[-1]
+    kept = totals[totals > cut] - cut
+    return kept
 
 
 def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: float = 0.0025) -> DataFrame:
@@ -154,7 +155,9 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
     ``>= support`` is present and none below ``support - 2 * error``.
     """
     counters = int(1 / error)
-    summaries = df.select(F.col(column).cast("bigint")).mapInPandas(_misra_gries(counters), HEAVY_SCHEMA)
+    # NULLs are dropped before Arrow so the keys reach pandas as exact int64, never as floats.
+    keys = df.select(F.col(column).cast("bigint").alias("k")).where(F.col("k").isNotNull())
+    summaries = keys.mapInPandas(_misra_gries(counters), HEAVY_SCHEMA)
     merged = summaries.groupBy("value").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
     n = merged.agg(F.sum("rows")).scalar()
     return merged.where(
