@@ -16,6 +16,7 @@ CASES = [
     (changes.late_change_report, changes.LATE_CHANGES_SQL),
     (changes.snapshot_diff_job, changes.SNAPSHOT_DIFF_SQL),
     (changes.change_vendor_violations, changes.CHANGE_VENDOR_VIOLATIONS_SQL),
+    (changes.lake_snapshot_day_diff, changes.SNAPSHOT_DIFF_SQL),
     (feed.feed_upsert_bookings, feed.BOOKINGS_UPSERTED_FROM_FEED_SQL),
     (feed.continue_surrogate_keys, feed.CONTINUED_FEED_KEYS_SQL),
     (feed.conform_booking_feed, feed.ACCEPTED_FEED_LINES_SQL),

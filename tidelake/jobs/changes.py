@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.jobs.layout import AS_OF, BOOKING_VALUES, SNAPSHOT_TIME, table
+from tidelake.jobs.layout import AS_OF, BOOKING_VALUES, PREVIOUS_RUN_DATE, RUN_DATE, SNAPSHOT_TIME, table
 from tidelake.operators.changes import (
     change_history,
     dedup_changes,
@@ -15,7 +15,7 @@ from tidelake.operators.changes import (
     snapshot_diff,
 )
 from tidelake.operators.constraints import foreign_key_violations
-from tidelake.plans.lake import read_lake
+from tidelake.plans.lake import read_lake, table_path, write_snapshot
 from tidelake.workspace import new_run_dir
 
 KEY = "booking_id"
@@ -75,6 +75,22 @@ def snapshot_diff_job(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_diff(table(spark, folder, "pg_bookings"), merged_bookings(spark, folder), KEY, BOOKING_VALUES)
 
 
+def lake_snapshot_day_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys inserted, deleted or updated between two run dates of a per-date lake table.
+
+    Day 1 holds the bookings snapshot, day 2 the bookings with the change feed merged; both are
+    written with per-date replacement, and each side is read back with partition pruning on
+    ``run_date``, so comparing two days never scans the rest of the history.
+    """
+    path = table_path(new_run_dir(spark, "day-diff"), "postgres_source", "production.bookings")
+    write_snapshot(table(spark, folder, "pg_bookings"), path, PREVIOUS_RUN_DATE, replace="partition")
+    write_snapshot(merged_bookings(spark, folder), path, RUN_DATE, replace="partition")
+    lake = read_lake(spark, path)
+    old = lake.where(F.col("run_date") == F.lit(PREVIOUS_RUN_DATE)).drop("run_date")
+    new = lake.where(F.col("run_date") == F.lit(RUN_DATE)).drop("run_date")
+    return snapshot_diff(old, new, KEY, BOOKING_VALUES)
+
+
 def change_vendor_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Inserts and updates in the feed pointing at a vendor PostgreSQL does not have."""
     changes = dedup_changes(_changes(spark, folder)).where(F.col("op").isin("c", "u"))
