@@ -183,7 +183,7 @@ def ingest_plan(spark: SparkSession, specs: Sequence[SourceSpec], reader: TableR
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """``spark-submit -m tidelake.plans.ingest CONFIG.yaml SOURCE ROOT [RUN_DATE]``.
+    """``spark-submit tidelake/plans/ingest.py CONFIG.yaml SOURCE ROOT [RUN_DATE]``.
 
     Reads the sources over JDBC; the password placeholders resolve from the environment.  Exit
     code 0 on success, 1 on failure.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidelake.operators.changes import CHANGED_AT, LSN, apply_summary, merge_summaries, summarize_changes
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Parquet files in ``folder`` whose names match ``pattern``, as a stream, oldest file first.
 
     Files landing later with a matching name are picked up by the next micro-batch.
