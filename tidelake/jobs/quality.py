@@ -229,10 +229,10 @@ TIMESTAMP_VIOLATIONS_SQL = "\nUNION ALL ".join(
 
 STATUS_DOMAIN_VIOLATIONS_SQL = """
 SELECT 'postgres_source' AS source_name, booking_id, status FROM pg_bookings
-WHERE status IS NOT NULL AND lower(trim(status)) NOT IN ('pending', 'confirmed', 'completed', 'cancelled')
+WHERE status IS NOT NULL AND lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) NOT IN ('pending', 'confirmed', 'completed', 'cancelled')
 UNION ALL
 SELECT 'mysql_source', booking_id, status FROM my_bookings
-WHERE status IS NOT NULL AND lower(trim(status)) NOT IN ('pending', 'confirmed', 'completed', 'cancelled')
+WHERE status IS NOT NULL AND lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) NOT IN ('pending', 'confirmed', 'completed', 'cancelled')
 """
 
 VENDOR_CONFORMANCE_REJECTS_SQL = "\nUNION ALL ".join(

@@ -146,8 +146,9 @@ def foreign_key_violations(
 
 
 def domain_violations(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
-    """Rows whose non-NULL value, trimmed and lower-cased, is not in ``allowed``."""
-    normal = F.lower(F.btrim(F.col(column)))
+    """Rows whose non-NULL value, without surrounding white space and lower-cased, is not in
+    ``allowed``."""
+    normal = F.lower(F.regexp_replace(F.col(column), r"^\s+|\s+$", ""))
     return df.where(F.col(column).isNotNull() & ~normal.isin([a.lower() for a in allowed]))
 
 
