@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelake.functions.masking import EMPTY_STRING_DIGEST, mask_pii, resolve_pii
-from tidelake.functions.stamps import stamp_run_date, utc_wall_clock
+from tidelake.functions.stamps import stamp_run_date, utc_wall_clock, wall_clock_hour
 
 
 def vendors(spark):
@@ -71,3 +71,13 @@ def test_utc_wall_clock_ignores_session_time_zone(spark):
             assert row.w == dt.datetime(2024, 11, 3, 6, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_wall_clock_hour_inside_a_daylight_saving_gap(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:00' AS t").select(wall_clock_hour(F.col("t")).alias("h")).first()
+        assert row.h == dt.datetime(2024, 3, 10, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

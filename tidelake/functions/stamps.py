@@ -67,6 +67,17 @@ def wall_clock_literal(value: dt.datetime | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def wall_clock_hour(ts: Column) -> Column:
+    """A wall-clock time truncated to its hour, as ``timestamp_ntz``.
+
+    Built from the time's own fields, so no session time zone (and no daylight-saving gap) moves it;
+    ``date_trunc`` would return a zoned timestamp here.
+    """
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
+
+
 def wall_clock(df: DataFrame, name: str) -> Column:
     """Column ``name`` on the wall-clock basis: unchanged when it already is, else UTC wall clock."""
     column = F.col(name)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.functions.stamps import wall_clock_hour
 from tidelake.operators.changes import CHANGED_AT, LSN, apply_summary, merge_summaries, summarize_changes
 
 
@@ -56,7 +57,7 @@ def hourly_volume(stream: DataFrame, target: str, checkpoint: str, op: str = "op
     """
     counts = (
         stream.dropDuplicates([LSN])
-        .groupBy(F.date_trunc("hour", F.col(CHANGED_AT)).cast("timestamp_ntz").alias("hour"), F.col(op))
+        .groupBy(wall_clock_hour(F.col(CHANGED_AT)).alias("hour"), F.col(op))
         .agg(F.count(F.lit(1)).alias("n_changes"))
     )
 
