@@ -78,3 +78,25 @@ def test_job_matches_its_sql(spark, data_dir, folder, job, sql):
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
     assert compare(job(spark, path), path, sql) is None
+
+
+ZONE_SENSITIVE = [
+    (quality.cross_source_booking_union, quality.CROSS_SOURCE_BOOKINGS_SQL),
+    (quality.vendor_dimension_union, quality.VENDOR_DIMENSION_SQL),
+    (changes.bookings_as_of, changes.BOOKINGS_AS_OF_SQL),
+    (changes.late_change_report, changes.LATE_CHANGES_SQL),
+    (streams.stream_change_volume_hourly, changes.HOURLY_CHANGE_VOLUME_SQL),
+    (reads.incremental_extract_updated, reads.BOOKINGS_UPDATED_AFTER_WATERMARK_SQL),
+    (feed.fill_booking_defaults, feed.DEFAULTED_FEED_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ZONE_SENSITIVE, ids=[c[0].__name__ for c in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, job, sql):
+    path = os.path.join(data_dir, "sf0.001")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert compare(job(spark, path), path, sql) is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
