@@ -41,6 +41,7 @@ CASES = [
     (ingestion.vendor_booking_lake_join, ingestion.BOOKINGS_WITH_MASKED_VENDORS_SQL),
     (ingestion.failed_write_keeps_history, ingestion.VENDORS_DAY_ONE_SQL),
     (ingestion.empty_snapshot_write, ingestion.EMPTY_BOOKINGS_SNAPSHOT_SQL),
+    (ingestion.pii_residue_check, ingestion.PII_RESIDUE_SQL),
     (quality.shared_name_digests, quality.SHARED_NAME_DIGESTS_SQL),
     (quality.cross_source_booking_union, quality.CROSS_SOURCE_BOOKINGS_SQL),
     (quality.vendor_dimension_union, quality.VENDOR_DIMENSION_SQL),

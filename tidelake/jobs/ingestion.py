@@ -152,6 +152,40 @@ def source_lake_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def pii_residue_check(spark: SparkSession, folder: str) -> DataFrame:
+    """After ingesting both sources, count configured PII values still in clear text in the lake.
+
+    Each configured PII name is matched to the lake table's columns without regard to case, so a
+    name whose case differs from the column (which the exact-name masking leaves unmasked) shows
+    up here with every non-NULL value counted as clear text.  A value counts as masked when it is
+    32 lower-case hex digits.
+    """
+    root = new_run_dir(spark, "pii-residue")
+    cfg, reader = specs(spark, folder), landed(spark, folder)
+    ingest_sources(spark, cfg, None, reader, root, RUN_DATE)
+    parts = []
+    for s in cfg:
+        for t in s.tables:
+            lake = read_lake(spark, table_path(root, s.name, t.name)).where(F.col("run_date") == F.lit(RUN_DATE))
+            by_lower = {c.lower(): c for c in lake.columns}
+            for name in t.pii_columns:
+                column = by_lower.get(name.lower())
+                meta = [F.lit(s.name).alias("source_name"), F.lit(t.name).alias("table_name"),
+                        F.lit(name).alias("pii_name"), F.lit(column).cast("string").alias("column_name")]
+                if column is None:
+                    counts = lake.agg(F.count(F.lit(1)).alias("n_rows")).select(
+                        *meta, F.col("n_rows").cast("bigint"), F.lit(0).cast("bigint").alias("n_clear"))
+                else:
+                    clear = F.col(column).isNotNull() & ~F.col(column).cast("string").rlike(r"^[0-9a-f]{32}\z")
+                    counts = lake.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(clear).alias("n_clear")).select(
+                        *meta, F.col("n_rows").cast("bigint"), F.col("n_clear").cast("bigint"))
+                parts.append(counts)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _reconcile(source_name: str, table_name: str, src: DataFrame, lake: DataFrame, key: str) -> DataFrame:
     s = src.groupBy(key).agg(F.count(F.lit(1)).alias("__s"))
     lk = lake.groupBy(key).agg(F.count(F.lit(1)).alias("__l"))
@@ -325,3 +359,18 @@ BOOKINGS_WITH_MASKED_VENDORS_SQL = """
 SELECT b.booking_id, b.total_amount, b.vendor_id, md5(v.name) AS name, DATE '2025-01-02' AS run_date
 FROM pg_bookings b JOIN pg_vendors v ON b.vendor_id = v.vendor_id
 """
+
+PII_RESIDUE_SQL = """
+WITH s AS (SELECT DISTINCT source_name, table_name, unnest(pii_columns) AS pii_name FROM table_specs),
+v AS (SELECT 'postgres_source' AS src, 'production.vendors' AS t, 'name' AS col, count(*) AS n,
+             count(*) FILTER (WHERE NOT regexp_full_match(md5(name), '[0-9a-f]{32}')) AS clear FROM pg_vendors
+      UNION ALL SELECT 'mysql_source', 'vendors', 'name', count(*),
+             count(*) FILTER (WHERE name IS NOT NULL AND NOT regexp_full_match(name, '[0-9a-f]{32}')) FROM my_vendors),
+n AS (SELECT 'postgres_source' AS src, 'production.bookings' AS t, count(*) AS n FROM pg_bookings
+      UNION ALL SELECT 'mysql_source', 'bookings', count(*) FROM my_bookings
+      UNION ALL SELECT 'postgres_source', 'production.vendors', count(*) FROM pg_vendors
+      UNION ALL SELECT 'mysql_source', 'vendors', count(*) FROM my_vendors)
+SELECT s.source_name, s.table_name, s.pii_name, v.col AS column_name, n.n AS n_rows, coalesce(v.clear, 0) AS n_clear
+FROM s JOIN n ON n.src = s.source_name AND n.t = s.table_name
+LEFT JOIN v ON v.src = s.source_name AND v.t = s.table_name AND lower(s.pii_name) = v.col
+"""
