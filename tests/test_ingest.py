@@ -97,3 +97,16 @@ def test_one_run_date_for_all_sources(spark, landing, tmp_path):
     specs = [SourceSpec("postgres_source", (TableSpec("production.vendors", position=1),))]
     report = ingest_sources(spark, specs, None, landing, str(tmp_path / "lake"), "2025-01-03").collect()
     assert {r.run_date for r in report} == {dt.date(2025, 1, 3)}
+
+
+def test_parallel_tables_write_the_same_lake(spark, landing, tmp_path):
+    specs = [SourceSpec("postgres_source", (TableSpec("production.vendors", None, ("name",), 1),
+                                             TableSpec("production.bookings", "booking_id", (), 2)))]
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    ra = ingest_source(spark, specs, "postgres_source", landing, a, "2025-01-02").collect()
+    rb = ingest_source(spark, specs, "postgres_source", landing, b, "2025-01-02", parallel_tables=2).collect()
+    assert [tuple(r) for r in ra] == [tuple(r) for r in rb]
+    for t in ("production_vendors", "production_bookings"):
+        la = sorted(map(tuple, spark.read.parquet(f"{a}/postgres_source/{t}").collect()), key=str)
+        lb = sorted(map(tuple, spark.read.parquet(f"{b}/postgres_source/{t}").collect()), key=str)
+        assert la == lb

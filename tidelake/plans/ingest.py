@@ -100,23 +100,48 @@ def ingest_source(
     replace: str = "table",
     case_sensitive: bool = True,
     on_missing: str = "ignore",
+    parallel_tables: int = 1,
 ) -> DataFrame:
     """Ingest every table of ``source_name``; one report row per table written.
 
+    Tables run one after another in configured order (``parallel_tables=1``), or several at a time.
     The report is built from per-table metadata on the Spark driver (one row per configured
     table); table rows never leave the executors.
     """
     day = as_date(run_date)
     source = find_source(specs, source_name)
-    rows = _ingest(source, reader, root, day, replace, case_sensitive, on_missing)
+    rows = _ingest(source, reader, root, day, replace, case_sensitive, on_missing, parallel_tables)
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def _ingest(source, reader, root, day, replace, case_sensitive, on_missing) -> list[tuple]:
+def _ingest(source, reader, root, day, replace, case_sensitive, on_missing, parallel_tables=1) -> list[tuple]:
     check_source(source)
+    tables = sorted(source.tables, key=lambda t: t.position)
+    if parallel_tables <= 1:
+        return [ingest_table(reader, source.name, t, root, day, replace, case_sensitive, on_missing) for t in tables]
+    # Several tables in flight: each table is its own Spark job, submitted from its own thread, so
+    # small range reads (at most a few dozen connections per table) do not leave the cluster idle.
+    # Once a table fails no further table starts; tables already running finish.
+    from concurrent.futures import ThreadPoolExecutor
+
+    failed = []
+
+    def run(table):
+        if failed:
+            return None
+        try:
+            return ingest_table(reader, source.name, table, root, day, replace, case_sensitive, on_missing)
+        except Exception as exc:
+            failed.append(exc)
+            raise
+
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        futures = [pool.submit(run, t) for t in tables]
     rows = []
-    for table in sorted(source.tables, key=lambda t: t.position):
-        rows.append(ingest_table(reader, source.name, table, root, day, replace, case_sensitive, on_missing))
+    for f in futures:
+        row = f.result()
+        if row is not None:
+            rows.append(row)
     return rows
 
 
@@ -128,6 +153,7 @@ def ingest_sources(
     root: str,
     run_date: dt.date | str | None = None,
     replace: str = "table",
+    parallel_tables: int = 1,
 ) -> DataFrame:
     """Ingest several sources in one job, all with one run date; one report row per table.
 
@@ -145,7 +171,7 @@ def ingest_sources(
         check_source(s)
     rows: list[tuple] = []
     for s in sources:
-        rows.extend(_ingest(s, reader, root, day, replace, True, "ignore"))
+        rows.extend(_ingest(s, reader, root, day, replace, True, "ignore", parallel_tables))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
