@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tidelake.plans.lake import read_lake, table_path, write_snapshot
+from tidelake.plans.lake import append_batch, read_lake, table_path, write_snapshot
 
 
 def snapshot(spark, ids):
@@ -61,3 +61,11 @@ def test_unsafe_names_never_make_a_lake_path(source, table):
 
 def test_table_path_turns_dots_into_underscores():
     assert table_path("/lake/", "postgres_source", "production.vendors") == "/lake/postgres_source/production_vendors"
+
+
+def test_append_batches_create_the_table_and_a_rerun_appends_nothing(spark, tmp_path):
+    target = str(tmp_path / "bookings")
+    append_batch(snapshot(spark, [1, 2]), target, "base")
+    append_batch(snapshot(spark, [2, 3]), target, "feed-1")
+    append_batch(snapshot(spark, [2, 3]), target, "feed-1")
+    assert sorted(r.vendor_id for r in spark.read.parquet(target).collect()) == [1, 2, 2, 3]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidelake.jobs.layout import BOOKING_COLUMNS, NOW, table
 from tidelake.operators.constraints import FieldRule, accepted, check_text_fields, rejected
 from tidelake.operators.maintenance import assign_surrogate_keys, fill_defaults, upsert
-from tidelake.plans.lake import read_lake
+from tidelake.plans.lake import append_batch, read_lake
 from tidelake.workspace import new_run_dir
 
 LINE = ["file_name", "line_no"]
@@ -72,10 +72,9 @@ def append_feed_to_bookings(spark: SparkSession, folder: str) -> DataFrame:
     overwrite, so a restart that writes the batch again does not append it twice.
     """
     target = new_run_dir(spark, "append-target")
-    base = table(spark, folder, "pg_bookings").select(*BOOKING_COLUMNS)
-    base.write.mode("ignore").parquet(f"{target}/batch=base")
+    append_batch(table(spark, folder, "pg_bookings").select(*BOOKING_COLUMNS), target, "snapshot")
     rows = defaulted_lines(table(spark, folder, "booking_feed")).select(*BOOKING_COLUMNS)
-    rows.write.mode("overwrite").parquet(f"{target}/batch=feed")
+    append_batch(rows, target, "feed")
     return spark.read.parquet(target).select(*BOOKING_COLUMNS)
 
 

@@ -82,3 +82,16 @@ def run_date_counts(spark: SparkSession, root: str, lake_dirs: list[str]) -> Dat
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def append_batch(df: DataFrame, target: str, batch_id: str) -> None:
+    """Append ``df`` to the table at ``target`` as batch ``batch_id``, creating the table if missing.
+
+    Each batch lives in its own ``batch=<id>`` folder and is written with overwrite, so writing a
+    batch again after a stop replaces it instead of appending it twice.  Readers of ``target`` see
+    the union of all batches.
+    """
+    safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in str(batch_id))
+    if not safe:
+        raise ValueError("batch_id must not be empty")
+    df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={safe}")
