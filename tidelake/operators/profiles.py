@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidelake.functions.ranges import KeyRanges
+from tidelake.workspace import shared_root
 
 
 def table_stats(df: DataFrame, key: str) -> DataFrame:
@@ -158,7 +159,13 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
     # NULLs are dropped before Arrow so the keys reach pandas as exact int64, never as floats.
     keys = df.select(F.col(column).cast("bigint").alias("k")).where(F.col("k").isNotNull())
     summaries = keys.mapInPandas(_misra_gries(counters), HEAVY_SCHEMA)
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
+    # The merged summary is small (at most ``counters`` rows per task); materialising it once keeps
+    # the data to a single pass while the row total and the selection both read it.
+    shared_root(df.sparkSession)
+    merged = (
+        summaries.groupBy("value").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
+        .checkpoint(eager=True)
+    )
     n = merged.agg(F.sum("rows")).scalar()
     return merged.where(
         F.col("value").isNotNull() & (F.col("est") >= F.lit(support - error) * n)
