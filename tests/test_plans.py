@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from tidelake.functions.masking import mask_pii
 from tidelake.functions.stamps import stamp_run_date
