@@ -9,7 +9,7 @@ from tidelake.jobs.layout import BOOKING_COLUMNS, NOW, table
 from tidelake.operators.constraints import FieldRule, accepted, check_text_fields, rejected
 from tidelake.operators.maintenance import assign_surrogate_keys, fill_defaults, upsert
 from tidelake.plans.lake import append_batch, read_lake
-from tidelake.workspace import new_run_dir
+from tidelake.workspace import new_run_dir, shared_root
 
 LINE = ["file_name", "line_no"]
 # Declared bookings schema, as the feed's text fields must satisfy it.
@@ -48,11 +48,16 @@ def defaulted_lines(feed: DataFrame) -> DataFrame:
 
 
 def conform_booking_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted feed lines, typed; rejects are written to a quarantine table first."""
-    feed = table(spark, folder, "booking_feed")
+    """Accepted feed lines, typed; rejects are written to a quarantine table first.
+
+    The feed is de-duplicated and checked once: the checked lines are materialised with
+    ``checkpoint()`` and both the quarantine write and the accepted rows read that copy.
+    """
+    shared_root(spark)
+    checked = checked_feed(table(spark, folder, "booking_feed")).checkpoint(eager=True)
     quarantine = new_run_dir(spark, "feed-quarantine")
-    rejected_lines(feed).write.mode("overwrite").parquet(quarantine)
-    return accepted_lines(feed)
+    rejected(checked, FEED_RULES, LINE).write.mode("overwrite").parquet(quarantine)
+    return accepted(checked, FEED_RULES, LINE + FEED_FIELDS)
 
 
 def booking_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
