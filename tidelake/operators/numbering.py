@@ -5,7 +5,8 @@ range-partitioned on the ordering (bounds come from a sample, so hot values stil
 order has a unique tie-breaker), sorted within each partition, and given an in-partition position.
 The result is materialised once with ``checkpoint()`` so the sampled bounds and positions are fixed,
 then each partition adds the number of rows in the partitions before it.  Only one count per
-partition reaches the Spark driver.
+partition reaches the Spark driver, and the offsets go back to the tasks as a broadcast table of
+one row per partition.
 """
 
 from __future__ import annotations
@@ -48,11 +49,17 @@ def number_rows(
         (int(r[0]), int(r[1]))
         for r in ordered.groupBy(part.alias("p")).agg(F.count(F.lit(1))).collect()
     )
-    offsets: list[Column] = []
+    rows = []
     before = 0
     for p, c in counts:
-        offsets.extend([F.lit(p), F.lit(before)])
+        rows.append((p, before))
         before += c
-    offset = F.element_at(F.create_map(*offsets), part) if offsets else F.lit(0)
-    number = (F.lit(start).cast("bigint") + offset + F.col(_POSITION).bitwiseAND(F.lit(_LOW_BITS)))
-    return ordered.withColumn(name, number.cast("bigint")).drop(_POSITION)
+    # One row per partition: a size bound known before the join, so broadcasting it is safe.
+    offsets = spark.createDataFrame(rows or [(0, 0)], "__tl_part bigint, __tl_offset bigint")
+    joined = ordered.join(F.broadcast(offsets), part == F.col("__tl_part"), "left")
+    number = (
+        F.lit(start).cast("bigint")
+        + F.coalesce(F.col("__tl_offset"), F.lit(0))
+        + F.col(_POSITION).bitwiseAND(F.lit(_LOW_BITS))
+    )
+    return joined.withColumn(name, number.cast("bigint")).drop(_POSITION, "__tl_part", "__tl_offset")
