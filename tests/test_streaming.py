@@ -3,7 +3,9 @@ from decimal import Decimal
 
 from tidelake.jobs.feed import FEED_RULES, LINE
 from tidelake.operators.changes import merge_changes
-from tidelake.streaming.changes import current_table, file_stream, hourly_volume, land_changes, summarize_stream
+from tidelake.streaming.changes import (
+    current_table, file_stream, hourly_volume, land_changes, read_summaries, summarize_stream,
+)
 from tidelake.streaming.feed import ingest_feed_stream
 from tidelake.streaming.incremental import extract_updated, last_commit, poll_incremental
 
@@ -59,13 +61,35 @@ def test_change_apply_survives_a_restart_and_ignores_late_older_changes(spark, t
     land(spark, feed, 1)
     land(spark, feed, 2)
     summarize_stream(file_stream(spark, feed, "booking_changes*"), "booking_id", VALUES, f"{run}/s", f"{run}/ck")
-    got = current_table(snap, spark.read.parquet(f"{run}/s"), "booking_id", VALUES)
+    got = current_table(snap, read_summaries(spark, f"{run}/s"), "booking_id", VALUES)
     all_changes = spark.read.parquet(*[f"{feed}/booking_changes_{i}.parquet" for i in range(3)])
     want = merge_changes(snap, all_changes, "booking_id", VALUES)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert {r.booking_id: r.status for r in got.collect()} == {1: "c", 3: None}
 
 
+def test_compacted_summaries_give_the_same_table_across_restarts(spark, tmp_path):
+    feed, run = str(tmp_path / "feed"), str(tmp_path / "run")
+    snap = spark.createDataFrame([(1, 7, "s", None, t(1), t(1)), (2, 7, "s", None, t(1), t(1))], SNAP)
+    land(spark, feed, 0)
+    land(spark, feed, 1)
+
+    def run_stream():
+        stream = file_stream(spark, feed, "booking_changes*", max_files_per_trigger=1)
+        summarize_stream(stream, "booking_id", VALUES, f"{run}/s", f"{run}/ck", compact_every=2)
+
+    run_stream()  # batches 0 and 1: compacted after batch 1
+    land(spark, feed, 2)
+    run_stream()  # batch 2 stays uncompacted
+    assert [r.upto for r in spark.read.parquet(f"{run}/s/compactions").collect()] == [1]
+    folded = spark.read.parquet(f"{run}/s/compacted/upto=1")
+    assert folded.count() == folded.select("booking_id").distinct().count() == 1
+    got = current_table(snap, read_summaries(spark, f"{run}/s"), "booking_id", VALUES)
+    all_changes = spark.read.parquet(*[f"{feed}/booking_changes_{i}.parquet" for i in range(3)])
+    want = merge_changes(snap, all_changes, "booking_id", VALUES)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_landed_changes_drop_copies_across_restarts(spark, tmp_path):
     feed, run = str(tmp_path / "feed"), str(tmp_path / "run")
     land(spark, feed, 0)

@@ -10,12 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.jobs.feed import FEED_RULES, LINE
 from tidelake.jobs.layout import BOOKING_VALUES, WATERMARK, table
-from tidelake.streaming.changes import file_stream, current_table, hourly_volume, land_changes, summarize_stream
+from tidelake.streaming.changes import (
+    current_table, file_stream, hourly_volume, land_changes, read_summaries, summarize_stream,
+)
 from tidelake.streaming.feed import ingest_feed_stream
 from tidelake.streaming.incremental import poll_incremental
 from tidelake.workspace import new_run_dir
 
 
+# Micro-batches between compactions of the streaming merge's change summaries.
+COMPACT_EVERY = 20
+
+
 def stream_change_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Land the change feed with redeliveries removed, partitioned by commit date."""
     run = new_run_dir(spark, "stream-dedup")
@@ -35,10 +41,10 @@ def stream_change_apply(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream-apply")
     summarize_stream(
         file_stream(spark, folder, "booking_changes*.parquet"), "booking_id", BOOKING_VALUES,
-        f"{run}/summaries", f"{run}/checkpoint",
+        f"{run}/summaries", f"{run}/checkpoint", compact_every=COMPACT_EVERY,
     )
     return current_table(
-        table(spark, folder, "pg_bookings"), spark.read.parquet(f"{run}/summaries"), "booking_id", BOOKING_VALUES
+        table(spark, folder, "pg_bookings"), read_summaries(spark, f"{run}/summaries"), "booking_id", BOOKING_VALUES
     )
 
 
