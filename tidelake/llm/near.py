@@ -26,6 +26,8 @@ from tidelake.llm.words import mix, slices, window_hashes, word_hashes
 
 BANDS = 25
 ROWS = 5
+#: Buckets of up to so many documents are compared pair by pair at once.
+BLOCK = 32
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -166,32 +168,36 @@ def components(links: DataFrame) -> DataFrame:
     table of links is written after each round, so nothing is gathered or recomputed.
     """
     edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    before = None
-    while True:
+    while not _settled(edges):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = stored(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "links")
         # Lesser neighbours: all of them, and the node itself, now point at the least one.
-        large = stored(large, "links")
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u != v").distinct()
         edges = stored(small, "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        before = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node points at a single other one that points nowhere itself."""
+    ends = edges.select("u", F.lit(1).alias("out"), F.lit(0).alias("into")).union(edges.select("v", F.lit(0), F.lit(1)))
+    seen = ends.groupBy("u").agg(F.sum("out").alias("out"), F.sum("into").alias("into"))
+    return not seen.where("out > 1 OR (out > 0 AND into > 0)").head(1)
 
 
-def _within_blocks(members: DataFrame, salt: int, block: int) -> DataFrame:
-    """Pairs of documents of different classes that share a bucket.
+def _across_classes(members: DataFrame, salt: int) -> DataFrame:
+    """Pairs of documents that share a bucket but not yet a class.
 
-    A bucket of up to ``block`` documents gives all its pairs.  A larger one is dealt into blocks of
-    about that size, by a hash that differs in every bucket and round.
+    A bucket of up to ``BLOCK`` documents gives all its pairs, in the first round (``salt`` 0).  A
+    larger one is dealt into blocks of about that size, by a hash that differs in every bucket and
+    round.
     """
     sizes = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
-    open_ = members.join(sizes.where("lo != hi").select("band", "key", "n"), ["band", "key"])
-    part = F.pmod(F.xxhash64("doc_id", "band", F.lit(salt)), F.ceil(F.col("n") / block))
-    dealt = open_.select("band", "key", part.alias("part"), "doc_id", "root")
+    large = "true" if salt == 0 else f"n > {BLOCK}"
+    mixed = members.join(sizes.where(f"lo != hi AND {large}").select("band", "key", "n"), ["band", "key"])
+    part = F.pmod(F.xxhash64("doc_id", "band", F.lit(salt)), F.ceil(F.col("n") / BLOCK))
+    dealt = mixed.select("band", "key", part.alias("part"), "doc_id", "root")
     other = dealt.select("band", "key", "part", F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
     pairs = dealt.withColumnRenamed("doc_id", "a").join(other, ["band", "key", "part"])
     return pairs.where("a < b AND root != root_b").select("a", "b").distinct()
@@ -203,7 +209,6 @@ def near_duplicates(
     shingle: int = 5,
     bands: int = BANDS,
     rows: int = ROWS,
-    block: int = 8,
 ) -> DataFrame:
     """Classes of documents whose bags of ``shingle``-word runs overlap by ``threshold`` or more.
 
@@ -214,8 +219,9 @@ def near_duplicates(
     An empty table gives no rows.
 
     Equal bags are merged first, so that thousands of copies cost as much as one.  Every document
-    of a bucket is then compared with the bucket's least; after that, as long as new links are
-    found, members of a bucket that are still in different classes are compared with each other.
+    of a bucket is then compared with the bucket's least, and members that are still in different
+    classes with each other: all of them in buckets of up to ``BLOCK`` documents, and in larger ones
+    those of random blocks, dealt anew until a round finds no link.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sketches = stored(
@@ -234,11 +240,12 @@ def near_duplicates(
     salt = 0
     while True:
         roots = components(links)
-        rooted = members.join(roots, F.col("doc_id") == F.col("node"), "left").select("band", "key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-        more = stored(linked(_within_blocks(rooted, salt, block), bag_of, threshold), "links")
+        root = roots.withColumnRenamed("node", "doc_id")
+        rooted = members.select("band", "key", "doc_id").join(root, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        more = stored(linked(_across_classes(rooted, salt), bag_of, threshold), "links")
         if not more.head(1):
             break
-        links, salt = links.union(more), salt + 1
+        links, salt = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more), salt + 1
     classes = copies.join(roots, F.col("rep") == F.col("node"), "left").withColumn("class_id", F.coalesce("root", "rep"))
     sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
     classes = stored(classes.join(sizes, "class_id").select(*bag, "class_id", "class_size"), "classes")
