@@ -27,7 +27,7 @@ from tidelake.llm.words import mix, slices, window_hashes, word_hashes
 BANDS = 25
 ROWS = 5
 #: Buckets of up to so many documents are compared pair by pair at once.
-BLOCK = 32
+BLOCK = 16
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -153,10 +153,14 @@ def _verify(threshold: float):
 
 
 def linked(pairs: DataFrame, bag_of: DataFrame, threshold: float) -> DataFrame:
-    """Those of the pairs (a, b) whose bags overlap by at least ``threshold``."""
+    """Those of the pairs (a, b) whose bags overlap by at least ``threshold``; a pair may come twice.
+
+    A document has few partners (those of its buckets' blocks), so they are gathered beside it.
+    """
     left = bag_of.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a"))
     right = bag_of.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "bag_a", "bag_b")
+    partners = pairs.groupBy("a").agg(F.collect_set("b").alias("bs"))
+    both = partners.join(left, "a").withColumn("b", F.explode("bs")).join(right, "b").select("a", "b", "bag_a", "bag_b")
     return both.mapInArrow(_verify(threshold), "a long, b long")
 
 
@@ -190,17 +194,20 @@ def _across_classes(members: DataFrame, salt: int) -> DataFrame:
     """Pairs of documents that share a bucket but not yet a class.
 
     A bucket of up to ``BLOCK`` documents gives all its pairs, in the first round (``salt`` 0).  A
-    larger one is dealt into blocks of about that size, by a hash that differs in every bucket and
-    round.
+    larger one is dealt into blocks, by a hash that differs in every bucket and round.  The blocks of
+    later rounds are larger: by then few documents are left outside a bucket's main class.
     """
     sizes = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
     large = "true" if salt == 0 else f"n > {BLOCK}"
     mixed = members.join(sizes.where(f"lo != hi AND {large}").select("band", "key", "n"), ["band", "key"])
-    part = F.pmod(F.xxhash64("doc_id", "band", F.lit(salt)), F.ceil(F.col("n") / BLOCK))
-    dealt = mixed.select("band", "key", part.alias("part"), "doc_id", "root")
-    other = dealt.select("band", "key", "part", F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
-    pairs = dealt.withColumnRenamed("doc_id", "a").join(other, ["band", "key", "part"])
-    return pairs.where("a < b AND root != root_b").select("a", "b").distinct()
+    part = F.pmod(F.xxhash64("doc_id", "band", F.lit(salt)), F.ceil(F.col("n") / (BLOCK if salt == 0 else 4 * BLOCK)))
+    # A block is small by construction, so its documents can meet in one row.
+    met = mixed.groupBy("band", "key", part.alias("part")).agg(F.sort_array(F.collect_list(F.struct("doc_id", "root"))).alias("met"))
+    partners = lambda x: F.transform(
+        F.filter("met", lambda y: (y["doc_id"] > x["doc_id"]) & (y["root"] != x["root"])),
+        lambda y: F.struct(x["doc_id"].alias("a"), y["doc_id"].alias("b")),
+    )
+    return met.select(F.explode(F.flatten(F.transform("met", partners))).alias("pair")).select("pair.a", "pair.b")
 
 
 def near_duplicates(
@@ -235,7 +242,7 @@ def near_duplicates(
     members = stored(buckets.join(centres, ["band", "key"]).select("band", "key", "doc_id", "centre"), "buckets")
     needed = members.select("doc_id").distinct()
     bag_of = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(_bags_as_bytes(shingle), "doc_id long, bag binary"), "bags")
-    pairs = members.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    pairs = members.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
     links = stored(linked(pairs, bag_of, threshold), "links")
     salt = 0
     while True:
