@@ -69,11 +69,11 @@ class FactorizationMachine(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.margins(used[there], at), -50, 50)))
 
 
-def select_terms(hashed: np.ndarray, text: np.ndarray, y: np.ndarray, most: int) -> np.ndarray:
+def select_terms(hashed: np.ndarray, at: np.ndarray, y: np.ndarray, most: int) -> np.ndarray:
     """The hashed terms whose presence depends most on the label, by the chi-squared statistic."""
     size = 1 << TERM_BITS
     there = np.bincount(hashed, minlength=size)
-    toxic = np.bincount(hashed, weights=y[text], minlength=size)
+    toxic = np.bincount(hashed[np.repeat(y > 0, np.diff(at))], minlength=size)
     share = y.mean()
     expected = there * share
     score = np.abs(toxic - expected) / np.sqrt(np.maximum(there * share * (1 - share), 1e-9))
@@ -84,8 +84,7 @@ def select_terms(hashed: np.ndarray, text: np.ndarray, y: np.ndarray, most: int)
 
 def fit(hashed: np.ndarray, at: np.ndarray, y: np.ndarray, factors: int = 8, most_terms: int = 1 << 14, epochs: int = 30, seed: int = 3) -> FactorizationMachine:
     """Fit by adaptive gradient descent on the log loss, in batches of 64 texts."""
-    text = np.repeat(np.arange(len(y)), np.diff(at))
-    chosen = select_terms(hashed, text, y, most_terms)
+    chosen = select_terms(hashed, at, y, most_terms)
     position = np.zeros(1 << TERM_BITS, np.int32)
     position[chosen] = np.arange(1, len(chosen) + 1)
     rng = np.random.default_rng(seed)
