@@ -93,7 +93,7 @@ def lake_snapshot_day_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_vendor_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Inserts and updates in the feed pointing at a vendor PostgreSQL does not have."""
-    changes = dedup_changes(_changes(spark, folder)).where(F.col("op").isin("c", "u"))
+    changes = dedup_changes(_changes(spark, folder).where(F.col("op").isin("c", "u")))
     orphans = foreign_key_violations(changes, table(spark, folder, "pg_vendors"), "vendor_id")
     return orphans.select("lsn", KEY, "vendor_id")
 

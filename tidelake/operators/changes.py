@@ -193,20 +193,16 @@ def change_history(
 def late_changes(changes: DataFrame, key: str, max_delay_seconds: int = 3600) -> DataFrame:
     """Changes that reached the lake more than ``max_delay_seconds`` after their commit.
 
-    The delay is measured on the wall-clock values, independent of the session time zone, and
-    reported in whole seconds rounded down.
+    Both times are wall clocks without a zone, so their difference never meets a clock change.  The
+    delay is reported in whole seconds, rounded down.  Late changes are few and copies are equal, so
+    rows are filtered before redeliveries are removed.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.col(CHANGED_AT), F.col(RECEIVED_AT))
-    return (
-        dedup_changes(changes)
-        .where(micros > F.lit(max_delay_seconds * 1_000_000))
-        .select(
-            F.col(LSN),
-            F.col(key),
-            F.col(CHANGED_AT),
-            F.col(RECEIVED_AT),
-            F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),
-        )
+    delay = F.col(RECEIVED_AT) - F.col(CHANGED_AT)
+    late = changes.where(delay > F.lit(dt.timedelta(seconds=max_delay_seconds)))
+    parts = {"DAY": 86_400, "HOUR": 3_600, "MINUTE": 60, "SECOND": 1}
+    seconds = sum((F.floor(F.extract(F.lit(part), delay)) * size for part, size in parts.items()), F.lit(0))
+    return dedup_changes(late).select(
+        F.col(LSN), F.col(key), F.col(CHANGED_AT), F.col(RECEIVED_AT), seconds.cast("bigint").alias("delay_seconds")
     )
 
 

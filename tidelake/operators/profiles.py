@@ -7,6 +7,7 @@ more than a cold one: counts and sketches are combined per task before the shuff
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -42,21 +43,21 @@ def _comparable(df: DataFrame, name: str) -> Column:
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: n_rows, null_count and exact distinct_count of non-NULL values.
 
-    Columns are unpivoted to (column, value) pairs and de-duplicated with partial aggregation, so
-    wide tables need no per-column distinct expansion.
+    Each column is read alone and counted per value in its own type, so values are combined before
+    the shuffle and never turned into text.  A table without rows gives zeros.
     """
-    cols = df.columns
-    pairs = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), _comparable(df, c).alias("value")) for c in cols])
-        ).alias("p")
-    ).select("p.column_name", "p.value")
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
-    return per_value.groupBy("column_name").agg(
-        F.sum("__n").cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("__n"))), F.lit(0)).cast("bigint").alias("null_count"),
-        F.count("value").cast("bigint").alias("distinct_count"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "n_rows", "null_count", "distinct_count")
+    parts = []
+    for name in df.columns:
+        value = F.col(f"`{name}`")
+        per_value = df.select(value.alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(
+            per_value.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+                F.count("value").cast("bigint").alias("distinct_count"),
+            ).select(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), "n_rows", "null_count", "distinct_count")
+        )
+    return reduce(DataFrame.unionAll, parts)
 
 
 def approx_distinct(value: Column, lg_config_k: int = 14) -> Column:
@@ -65,7 +66,9 @@ def approx_distinct(value: Column, lg_config_k: int = 14) -> Column:
     The sketch counts small sets exactly (it keeps the hashes themselves until they no longer fit)
     and has about 0.8% relative standard error at ``lg_config_k=14``.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k))
+    # Hashed first: the sketch itself passes over empty strings.
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_config_k))
 
 
 def approx_column_profile(df: DataFrame, table_name: str, lg_config_k: int = 14) -> DataFrame:

@@ -110,12 +110,25 @@ def ingest_source(
     """
     day = as_date(run_date)
     source = find_source(specs, source_name)
+    _check_tables([source], reader, case_sensitive, on_missing)
     rows = _ingest(source, reader, root, day, replace, case_sensitive, on_missing, parallel_tables)
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def _check_tables(sources: Sequence[SourceSpec], reader: TableReader, case_sensitive: bool, on_missing: str) -> None:
+    """Refuse a configuration before anything is written: bad names, and PII names that must match."""
+    for source in sources:
+        check_source(source)
+    if on_missing != "error":
+        return
+    for source in sources:
+        for table in source.tables:
+            missing = resolve_pii(reader.columns(source.name, table.name), table.pii_columns, case_sensitive)[1]
+            if missing:
+                raise ValueError(f"PII columns not in {source.name}.{table.name}: {missing}")
+
+
 def _ingest(source, reader, root, day, replace, case_sensitive, on_missing, parallel_tables=1) -> list[tuple]:
-    check_source(source)
     tables = sorted(source.tables, key=lambda t: t.position)
     if parallel_tables <= 1:
         return [ingest_table(reader, source.name, t, root, day, replace, case_sensitive, on_missing) for t in tables]
@@ -154,6 +167,8 @@ def ingest_sources(
     run_date: dt.date | str | None = None,
     replace: str = "table",
     parallel_tables: int = 1,
+    case_sensitive: bool = True,
+    on_missing: str = "ignore",
 ) -> DataFrame:
     """Ingest several sources in one job, all with one run date; one report row per table.
 
@@ -167,11 +182,10 @@ def ingest_sources(
     clash = sorted({d for d in all_dirs if all_dirs.count(d) > 1})
     if clash:
         raise ValueError(f"lake directories configured twice: {clash}")
-    for s in sources:
-        check_source(s)
+    _check_tables(sources, reader, case_sensitive, on_missing)
     rows: list[tuple] = []
     for s in sources:
-        rows.extend(_ingest(s, reader, root, day, replace, True, "ignore", parallel_tables))
+        rows.extend(_ingest(s, reader, root, day, replace, case_sensitive, on_missing, parallel_tables))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
@@ -209,7 +223,10 @@ def ingest_plan(spark: SparkSession, specs: Sequence[SourceSpec], reader: TableR
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """``spark-submit tidelake/plans/ingest.py CONFIG.yaml SOURCE ROOT [RUN_DATE]``.
+    """``spark-submit tidelake/plans/ingest.py CONFIG.yaml SOURCE ROOT [RUN_DATE] [options]``.
+
+    ``--history`` keeps the snapshots of other run dates, ``--parallel-tables=N`` reads N tables at a
+    time, and ``--strict-pii`` matches PII names without regard to case and refuses unknown ones.
 
     Reads the sources over JDBC; the password placeholders resolve from the environment.  Exit
     code 0 on success, 1 on failure.
@@ -219,7 +236,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     from tidelake.sources.jdbc import JdbcTables
 
     args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) not in (3, 4):
+    options = dict(a[2:].partition("=")[::2] for a in args if a.startswith("--"))
+    args = [a for a in args if not a.startswith("--")]
+    parallel = options.pop("parallel-tables", "1")
+    replace = "partition" if options.pop("history", None) is not None else "table"
+    strict = options.pop("strict-pii", None) is not None
+    if len(args) not in (3, 4) or options or not parallel.isdigit():
         print(main.__doc__)
         return 2
     config_path, source_name, root = args[:3]
@@ -231,7 +253,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
             specs = load_config(fh.read())
         reader = JdbcTables(spark, {s.name: s.connection for s in specs})
-        report = ingest_source(spark, specs, source_name, reader, root, run_date)
+        report = ingest_source(
+            spark, specs, source_name, reader, root, run_date, replace, not strict, "error" if strict else "ignore", int(parallel)
+        )
         report.show(truncate=False)
         return 0
     except Exception:

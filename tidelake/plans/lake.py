@@ -15,9 +15,13 @@ A snapshot with no rows still leaves a readable run-date directory: a schema-onl
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tidelake.functions.stamps import RUN_DATE, as_date, stamp_run_date
 from tidelake.plans.spec import lake_dir
@@ -65,8 +69,43 @@ def write_snapshot(
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """A lake table with ``run_date`` read back from the directory names as a date."""
-    return spark.read.parquet(path)
+    """A lake table with ``run_date`` read back from the directory names as a date.
+
+    The columns are those of all its days: a day without a column has NULL there.  Where a column
+    changed its type, numbers widen and anything else is read as text.
+    """
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return _union_of_days(spark, path)
+
+
+def _union_of_days(spark: SparkSession, path: str) -> DataFrame:
+    """All days of a table whose files have no common schema, each read with its own."""
+    found = spark.read.parquet(path).select(RUN_DATE).distinct().collect()  # one row per day
+    days = [
+        spark.read.option("basePath", path).parquet(f"{path}/{RUN_DATE}={day[0].isoformat()}") for day in sorted(found)
+    ]
+    kinds: dict[str, set] = {}
+    for day in days:
+        for field in day.schema.fields:
+            kinds.setdefault(field.name, set()).add(field.dataType)
+    text = {n for n, types in kinds.items() if len(types) > 1 and not all(isinstance(t, NumericType) for t in types)}
+    read = [day.withColumns({n: F.col(f"`{n}`").cast("string") for n in text & set(day.columns)}) for day in days]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read)
+
+
+def schema_drift(old: DataFrame, new: DataFrame) -> list[tuple[str, str, str | None, str | None]]:
+    """(column, change, old type, new type) of every column that was added, dropped or retyped."""
+    before, after = ({f.name: f.dataType.simpleString() for f in df.schema.fields} for df in (old, new))
+    rows = []
+    for name in dict.fromkeys([*before, *after]):
+        was, now = before.get(name), after.get(name)
+        if was != now:
+            rows.append((name, "added" if was is None else "dropped" if now is None else "retyped", was, now))
+    return rows
 
 
 def run_date_counts(spark: SparkSession, root: str, lake_dirs: list[str]) -> DataFrame:

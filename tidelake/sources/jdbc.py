@@ -25,7 +25,7 @@ from tidelake.sources.result import ReadResult
 
 log = logging.getLogger(__name__)
 
-IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
 def valid_table_name(name: str | None) -> bool:
@@ -33,7 +33,7 @@ def valid_table_name(name: str | None) -> bool:
     if not name:
         return False
     parts = name.split(".")
-    return len(parts) <= 2 and all(IDENTIFIER.match(p) for p in parts)
+    return len(parts) <= 2 and all(IDENTIFIER.fullmatch(p) for p in parts)
 
 
 @dataclass(frozen=True)

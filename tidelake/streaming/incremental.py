@@ -13,12 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tidelake.functions.stamps import wall_clock_literal
 
+EPOCH = dt.datetime(1970, 1, 1)
 COMMIT_SCHEMA = StructType([StructField("batch", LongType(), False), StructField("watermark", StringType(), False)])
 
 
@@ -47,28 +48,68 @@ def read_committed(spark: SparkSession, lake: str, state: str) -> DataFrame:
     return df.where(F.col("batch") <= F.lit(last)).drop("batch")
 
 
+def _micros(df: DataFrame, ts: str) -> Column:
+    """``ts`` as microseconds since 1970: of the instant, or of the wall clock if it has no zone."""
+    if isinstance(df.schema[ts].dataType, TimestampType):
+        return F.unix_micros(ts)
+    # Days and the time of day are taken apart, so no session zone is involved.
+    day = F.datediff(F.to_date(F.col(ts)), F.lit(EPOCH.date())).cast("bigint")
+    second = F.hour(ts) * 3600 + F.minute(ts) * 60
+    return (day * 86_400 + second) * 1_000_000 + (F.extract(F.lit("SECOND"), F.col(ts)) * 1_000_000).cast("bigint")
+
+
+def _point(df: DataFrame, ts: str, mark: dt.datetime) -> Column:
+    """A watermark as a literal of ``ts``'s type, so that filters on it reach the source.
+
+    Watermarks of instants are in UTC; one with another zone is converted.
+    """
+    if mark.tzinfo is not None:
+        mark = mark.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(df.schema[ts].dataType, TimestampType):
+        return F.timestamp_micros(F.lit((mark - EPOCH) // dt.timedelta(microseconds=1)))
+    return wall_clock_literal(mark)
+
+
 def _write_batch(rows: DataFrame, ts: str, lake: str, batch: int) -> tuple[int, dt.datetime | None]:
     obs = Observation(f"extract_{batch}")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max(ts).alias("hi"))
+    observed = rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max(_micros(rows, ts)).alias("hi"))
     observed.write.mode("overwrite").parquet(f"{lake}/batch={batch}")
     got = obs.get
-    return int(got["n"]), got["hi"]
+    return int(got["n"]), None if got["hi"] is None else EPOCH + dt.timedelta(microseconds=int(got["hi"]))
 
 
 def extract_updated(
     df: DataFrame, ts: str, lake: str, state: str, initial: dt.datetime
 ) -> DataFrame:
     """One incremental batch: rows with ``ts`` above the committed watermark; returns all rows
-    extracted so far.  The next watermark is the greatest ``ts`` extracted."""
+    extracted so far.  The next watermark is the greatest ``ts`` extracted.
+
+    ``ts`` may be an instant or a wall clock without a zone; watermarks of instants are kept in UTC,
+    so neither the session's zone nor the machine's changes what is extracted.
+    """
     spark = df.sparkSession
     last, committed = last_commit(spark, state)
     watermark = committed or initial
-    rows = df.where(F.col(ts) > wall_clock_literal(watermark))
+    rows = df.where(F.col(ts) > _point(df, ts, watermark))
     n, hi = _write_batch(rows, ts, lake, last + 1)
     _commit(spark, state, last + 1, hi if n else watermark)
     return read_committed(spark, lake, state)
 
 
+def _next_bound(remaining: DataFrame, ts: str, most: int) -> dt.datetime | None:
+    """The greatest ``ts`` up to which at most ``most`` rows remain; None if there is no row.
+
+    Rows with equal times stay together, so only a single time with more rows goes beyond ``most``.
+    """
+    first = remaining.select(_micros(remaining, ts).alias("t")).orderBy("t").limit(most + 1)
+    times = first.groupBy("t").agg(F.count(F.lit(1)).alias("n"))
+    last = times.orderBy(F.col("t").desc()).limit(2).collect()
+    if not last:
+        return None
+    whole = len(last) == 1 or first.count() <= most
+    return EPOCH + dt.timedelta(microseconds=int(last[0 if whole else 1]["t"]))
+
+
 def poll_incremental(
     df: DataFrame,
     ts: str,
@@ -76,30 +117,19 @@ def poll_incremental(
     state: str,
     initial: dt.datetime,
     max_rows_per_batch: int = 1_000_000,
-    max_batches: int | None = None,
 ) -> DataFrame:
-    """Poll ``df`` in batches of roughly ``max_rows_per_batch`` rows until nothing is newer.
+    """Poll ``df`` in batches of at most ``max_rows_per_batch`` rows until nothing is newer.
 
-    A batch's boundary is the greatest remaining ``ts`` when few rows remain, else their
-    approximate median, so every batch makes progress and the number of batches grows with the
-    logarithm of the backlog.  Returns the rows of all committed batches.
+    Rows with equal times are never split, so only such a group can make a batch larger.  Returns
+    the rows of all committed batches.
     """
     spark = df.sparkSession
-    done = 0
-    while max_batches is None or done < max_batches:
+    while True:
         last, committed = last_commit(spark, state)
-        watermark = wall_clock_literal(committed or initial)
-        remaining = df.where(F.col(ts) > watermark)
-        probe = remaining.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(ts).alias("hi"),
-            F.percentile_approx(F.col(ts), 0.5, 10_000).alias("mid"),
-        ).first()
-        if probe["n"] == 0:
+        remaining = df.where(F.col(ts) > _point(df, ts, committed or initial))
+        bound = _next_bound(remaining, ts, max_rows_per_batch)
+        if bound is None:
             break
-        bound = probe["hi"] if probe["n"] <= max_rows_per_batch else probe["mid"]
-        rows = remaining.where(F.col(ts) <= wall_clock_literal(bound))
-        n, hi = _write_batch(rows, ts, lake, last + 1)
-        _commit(spark, state, last + 1, hi if n else bound)
-        done += 1
+        _write_batch(remaining.where(F.col(ts) <= _point(df, ts, bound)), ts, lake, last + 1)
+        _commit(spark, state, last + 1, bound)
     return read_committed(spark, lake, state)
