@@ -194,13 +194,13 @@ def _across_classes(members: DataFrame, salt: int) -> DataFrame:
     """Pairs of documents that share a bucket but not yet a class.
 
     A bucket of up to ``BLOCK`` documents gives all its pairs, in the first round (``salt`` 0).  A
-    larger one is dealt into blocks, by a hash that differs in every bucket and round.  The blocks of
-    later rounds are larger: by then few documents are left outside a bucket's main class.
+    larger one is dealt into blocks of about that size, by a hash that differs in every bucket and
+    round.
     """
     sizes = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
     large = "true" if salt == 0 else f"n > {BLOCK}"
     mixed = members.join(sizes.where(f"lo != hi AND {large}").select("band", "key", "n"), ["band", "key"])
-    part = F.pmod(F.xxhash64("doc_id", "band", F.lit(salt)), F.ceil(F.col("n") / (BLOCK if salt == 0 else 4 * BLOCK)))
+    part = F.pmod(F.xxhash64("doc_id", "band", F.lit(salt)), F.ceil(F.col("n") / BLOCK))
     # A block is small by construction, so its documents can meet in one row.
     met = mixed.groupBy("band", "key", part.alias("part")).agg(F.sort_array(F.collect_list(F.struct("doc_id", "root"))).alias("met"))
     partners = lambda x: F.transform(
@@ -238,11 +238,11 @@ def near_duplicates(
     copies = stored(sketches.groupBy(*bag).agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "copies")
     firsts = sketches.join(copies.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").where("n_runs > 0")
     buckets = firsts.select("doc_id", F.posexplode("bands").alias("band", "key")).dropDuplicates(["doc_id", "band"])
-    centres = buckets.groupBy("band", "key").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(buckets.join(centres, ["band", "key"]).select("band", "key", "doc_id", "centre"), "buckets")
+    centres = buckets.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    members = stored(buckets.join(centres, ["band", "key"]).select("band", "key", "doc_id", "first", "last"), "buckets")
     needed = members.select("doc_id").distinct()
     bag_of = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(_bags_as_bytes(shingle), "doc_id long, bag binary"), "bags")
-    pairs = members.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
+    pairs = members.select(F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a != b")
     links = stored(linked(pairs, bag_of, threshold), "links")
     salt = 0
     while True:
