@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.llm.tables import stored
@@ -115,7 +115,8 @@ def _sketch(shingle: int, bands: int, rows: int):
                 keys = mix(keys * _GOLDEN + registers[:, :, k])
             flat = pa.array(keys.view(np.int64).reshape(-1))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), flat)
-            size = pa.array(np.diff(offsets))
+            runs = np.concatenate([[0], np.cumsum(counts)])
+            size = pa.array(runs[offsets[1:]] - runs[offsets[:-1]])
             yield pa.RecordBatch.from_arrays([batch.column(0), *marks, size, lists], names=["doc_id", "b1", "b2", "n_runs", "bands"])
 
     return run
@@ -190,7 +191,12 @@ def _settled(edges: DataFrame) -> bool:
     return not seen.where("out > 1 OR (out > 0 AND into > 0)").head(1)
 
 
-def _across_classes(members: DataFrame, salt: int) -> DataFrame:
+def _comparable(x: Column, y: Column, threshold: float) -> Column:
+    """Whether two bags of these sizes can overlap by ``threshold``: the smaller one bounds what they share."""
+    return F.least(x, y) >= threshold * F.greatest(x, y)
+
+
+def _across_classes(members: DataFrame, salt: int, threshold: float) -> DataFrame:
     """Pairs of documents that share a bucket but not yet a class.
 
     A bucket of up to ``BLOCK`` documents gives all its pairs, in the first round (``salt`` 0).  A
@@ -202,9 +208,9 @@ def _across_classes(members: DataFrame, salt: int) -> DataFrame:
     mixed = members.join(sizes.where(f"lo != hi AND {large}").select("band", "key", "n"), ["band", "key"])
     part = F.pmod(F.xxhash64("doc_id", "band", F.lit(salt)), F.ceil(F.col("n") / BLOCK))
     # A block is small by construction, so its documents can meet in one row.
-    met = mixed.groupBy("band", "key", part.alias("part")).agg(F.sort_array(F.collect_list(F.struct("doc_id", "root"))).alias("met"))
+    met = mixed.groupBy("band", "key", part.alias("part")).agg(F.sort_array(F.collect_list(F.struct("doc_id", "root", "n_runs"))).alias("met"))
     partners = lambda x: F.transform(
-        F.filter("met", lambda y: (y["doc_id"] > x["doc_id"]) & (y["root"] != x["root"])),
+        F.filter("met", lambda y: (y["doc_id"] > x["doc_id"]) & (y["root"] != x["root"]) & _comparable(x["n_runs"], y["n_runs"], threshold)),
         lambda y: F.struct(x["doc_id"].alias("a"), y["doc_id"].alias("b")),
     )
     return met.select(F.explode(F.flatten(F.transform("met", partners))).alias("pair")).select("pair.a", "pair.b")
@@ -237,19 +243,22 @@ def near_duplicates(
     bag = ["b1", "b2", "n_runs"]
     copies = stored(sketches.groupBy(*bag).agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "copies")
     firsts = sketches.join(copies.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").where("n_runs > 0")
-    buckets = firsts.select("doc_id", F.posexplode("bands").alias("band", "key")).dropDuplicates(["doc_id", "band"])
-    centres = buckets.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
-    members = stored(buckets.join(centres, ["band", "key"]).select("band", "key", "doc_id", "first", "last"), "buckets")
+    buckets = firsts.select("doc_id", "n_runs", F.posexplode("bands").alias("band", "key")).dropDuplicates(["doc_id", "band"])
+    ends = F.struct("doc_id", "n_runs")
+    centres = buckets.groupBy("band", "key").agg(F.min(ends).alias("first"), F.max(ends).alias("last")).where("first != last")
+    members = stored(buckets.join(centres, ["band", "key"]).select("band", "key", "doc_id", "n_runs", "first", "last"), "buckets")
     needed = members.select("doc_id").distinct()
     bag_of = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(_bags_as_bytes(shingle), "doc_id long, bag binary"), "bags")
-    pairs = members.select(F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a != b")
+    pairs = members.select(F.col("doc_id").alias("a"), "n_runs", F.explode(F.array("first", "last")).alias("end"))
+    pairs = pairs.where((F.col("a") != F.col("end.doc_id")) & _comparable(F.col("n_runs"), F.col("end.n_runs"), threshold))
+    pairs = pairs.select("a", F.col("end.doc_id").alias("b"))
     links = stored(linked(pairs, bag_of, threshold), "links")
     salt = 0
     while True:
         roots = components(links)
         root = roots.withColumnRenamed("node", "doc_id")
-        rooted = members.select("band", "key", "doc_id").join(root, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        more = stored(linked(_across_classes(rooted, salt), bag_of, threshold), "links")
+        rooted = members.select("band", "key", "doc_id", "n_runs").join(root, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        more = stored(linked(_across_classes(rooted, salt, threshold), bag_of, threshold), "links")
         if not more.head(1):
             break
         links, salt = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more), salt + 1
