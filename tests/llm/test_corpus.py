@@ -103,6 +103,40 @@ def changed(text, n, rng):
     return " ".join(w)
 
 
+def test_outlines_never_rule_out_bags_that_overlap_enough():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 400).astype(np.uint64)
+    bags = []
+    for changed in rng.integers(0, 120, 60):
+        runs = np.concatenate([base[changed:], rng.integers(0, 2**63, changed // 2).astype(np.uint64)])
+        bags.append((np.sort(runs), rng.choice([1, 1, 1, 2, 300], len(runs))))
+    offsets = np.concatenate([[0], np.cumsum([len(h) for h, _ in bags])])
+    outline = near.outlines(np.concatenate([h for h, _ in bags]), np.concatenate([n for _, n in bags]), offsets)
+    size = np.array([n.sum() for _, n in bags])
+    ids = np.arange(len(bags))
+    packed = []
+    for h, n in bags:
+        pairs = np.empty(len(h), dtype=[("h", "<u8"), ("n", "<u4")])
+        pairs["h"], pairs["n"] = h, n
+        packed.append(pairs.tobytes())
+    for threshold in (0.3, 0.5, 0.8):
+        found = set(zip(*map(np.ndarray.tolist, near.plausible_pairs(ids * 0, ids, ids, size, outline, threshold))))
+        alike = {(a, b) for a in ids.tolist() for b in range(a + 1, len(ids)) if near.overlap(packed[a], packed[b]) >= threshold}
+        assert alike <= found
+
+
+def test_blocks_that_span_batches_are_compared_whole():
+    outline = np.ones((1, near.BINS), np.uint8).tobytes()
+    rows = [(block, doc) for block, docs in ((1, range(5)), (2, range(5, 7)), (3, [7])) for doc in docs]
+    batches = []
+    for start in range(0, len(rows), 3):
+        block, doc = zip(*rows[start : start + 3])
+        columns = [block, doc, doc, [near.BINS] * len(doc), [outline] * len(doc)]
+        batches.append(pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "doc_id", "root", "n_runs", "outline"]))
+    got = [(r["a"], r["b"]) for out in near._pairs_of_blocks(0.8)(iter(batches)) for r in out.to_pylist()]
+    assert sorted(got) == [(a, b) for a in range(5) for b in range(a + 1, 5)] + [(5, 6)]
+
+
 def test_near_duplicates_find_the_classes_of_a_full_comparison(spark):
     rng = np.random.default_rng(3)
     texts = list(ODD_TEXTS)

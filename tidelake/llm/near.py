@@ -27,7 +27,9 @@ from tidelake.llm.words import mix, slices, window_hashes, word_hashes
 BANDS = 25
 ROWS = 5
 #: Buckets of up to so many documents are compared pair by pair at once.
-BLOCK = 16
+BLOCK = 256
+#: Bins of a bag's outline, the number of its runs whose hash falls into each.
+BINS = 256
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -122,6 +124,13 @@ def _sketch(shingle: int, bands: int, rows: int):
     return run
 
 
+def outlines(hashes: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many runs of each bag fall into each of ``BINS`` bins, up to 255: an array of (bags, BINS)."""
+    n = len(offsets) - 1
+    slot = np.repeat(np.arange(n), np.diff(offsets)) * BINS + (mix(hashes) % np.uint64(BINS)).astype(np.int64)
+    return np.minimum(np.bincount(slot, weights=counts, minlength=n * BINS), 255).astype(np.uint8).reshape(n, BINS)
+
+
 def _bags_as_bytes(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -129,7 +138,9 @@ def _bags_as_bytes(shingle: int):
             pairs = np.empty(len(hashes), dtype=[("h", "<u8"), ("n", "<u4")])
             pairs["h"], pairs["n"] = hashes, counts
             data = [pairs[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], names=["doc_id", "bag"])
+            outline = [row.tobytes() for row in outlines(hashes, counts, offsets)]
+            columns = [batch.column(0), pa.array(data, pa.binary()), pa.array(outline, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "bag", "outline"])
 
     return run
 
@@ -196,10 +207,54 @@ def _comparable(x: Column, y: Column, threshold: float) -> Column:
     return F.least(x, y) >= threshold * F.greatest(x, y)
 
 
-def _across_classes(members: DataFrame, salt: int, threshold: float) -> DataFrame:
-    """Pairs of documents that share a bucket but not yet a class.
+def plausible_pairs(
+    block: np.ndarray, doc: np.ndarray, root: np.ndarray, size: np.ndarray, outline: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one block but two classes whose outlines allow an overlap of ``threshold``.
 
-    A bucket of up to ``BLOCK`` documents gives all its pairs, in the first round (``salt`` 0).  A
+    Rows of a block are adjacent.  Outlines differ by no more than the bags do, and bags that overlap
+    by t differ in at most (1 - t) / (1 + t) of their runs, so no pair that would link is left out.
+    """
+    least, greatest = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    lag = 1
+    while len(i := np.flatnonzero(block[lag:] == block[:-lag])):
+        i = i[root[i] != root[i + lag]]
+        x, y = size[i], size[i + lag]
+        i = i[np.minimum(x, y) >= threshold * np.maximum(x, y)]
+        apart = np.abs(outline[i].astype(np.int16) - outline[i + lag]).sum(axis=1)
+        i = i[apart <= (size[i] + size[i + lag]) * (1 - threshold) / (1 + threshold) + 1e-6]
+        least.append(np.minimum(doc[i], doc[i + lag]))
+        greatest.append(np.maximum(doc[i], doc[i + lag]))
+        lag += 1
+    return np.concatenate(least), np.concatenate(greatest)
+
+
+def _pairs_of_blocks(threshold: float):
+    """Reads rows sorted by block; the last block of a batch may go on in the next one, so it waits."""
+
+    def pairs(rows: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in plausible_pairs(*rows, threshold)], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = [np.zeros(0, np.int64)] * 4 + [np.zeros((0, BINS), np.uint8)]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            new = [batch.column(k).to_numpy() for k in range(4)]
+            new.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, BINS))
+            rows = [np.concatenate(both) for both in zip(waiting, new)]
+            end = int(np.argmax(rows[0] == rows[0][-1]))
+            yield pairs([x[:end] for x in rows])
+            waiting = [x[end:] for x in rows]
+        yield pairs(waiting)
+
+    return run
+
+
+def _across_classes(members: DataFrame, bag_of: DataFrame, salt: int, threshold: float) -> DataFrame:
+    """Pairs of documents that share a bucket but not yet a class, and may overlap enough.
+
+    A bucket of up to ``BLOCK`` documents gives all such pairs, in the first round (``salt`` 0).  A
     larger one is dealt into blocks of about that size, by a hash that differs in every bucket and
     round.
     """
@@ -207,13 +262,9 @@ def _across_classes(members: DataFrame, salt: int, threshold: float) -> DataFram
     large = "true" if salt == 0 else f"n > {BLOCK}"
     mixed = members.join(sizes.where(f"lo != hi AND {large}").select("band", "key", "n"), ["band", "key"])
     part = F.pmod(F.xxhash64("doc_id", "band", F.lit(salt)), F.ceil(F.col("n") / BLOCK))
-    # A block is small by construction, so its documents can meet in one row.
-    met = mixed.groupBy("band", "key", part.alias("part")).agg(F.sort_array(F.collect_list(F.struct("doc_id", "root", "n_runs"))).alias("met"))
-    partners = lambda x: F.transform(
-        F.filter("met", lambda y: (y["doc_id"] > x["doc_id"]) & (y["root"] != x["root"]) & _comparable(x["n_runs"], y["n_runs"], threshold)),
-        lambda y: F.struct(x["doc_id"].alias("a"), y["doc_id"].alias("b")),
-    )
-    return met.select(F.explode(F.flatten(F.transform("met", partners))).alias("pair")).select("pair.a", "pair.b")
+    dealt = mixed.select(F.xxhash64("band", "key", part).alias("block"), "doc_id", "root", "n_runs")
+    rows = dealt.join(bag_of.select("doc_id", "outline"), "doc_id").select("block", "doc_id", "root", "n_runs", "outline")
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(_pairs_of_blocks(threshold), "a long, b long")
 
 
 def near_duplicates(
@@ -248,7 +299,7 @@ def near_duplicates(
     centres = buckets.groupBy("band", "key").agg(F.min(ends).alias("first"), F.max(ends).alias("last")).where("first != last")
     members = stored(buckets.join(centres, ["band", "key"]).select("band", "key", "doc_id", "n_runs", "first", "last"), "buckets")
     needed = members.select("doc_id").distinct()
-    bag_of = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(_bags_as_bytes(shingle), "doc_id long, bag binary"), "bags")
+    bag_of = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(_bags_as_bytes(shingle), "doc_id long, bag binary, outline binary"), "bags")
     pairs = members.select(F.col("doc_id").alias("a"), "n_runs", F.explode(F.array("first", "last")).alias("end"))
     pairs = pairs.where((F.col("a") != F.col("end.doc_id")) & _comparable(F.col("n_runs"), F.col("end.n_runs"), threshold))
     pairs = pairs.select("a", F.col("end.doc_id").alias("b"))
@@ -258,7 +309,7 @@ def near_duplicates(
         roots = components(links)
         root = roots.withColumnRenamed("node", "doc_id")
         rooted = members.select("band", "key", "doc_id", "n_runs").join(root, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        more = stored(linked(_across_classes(rooted, salt, threshold), bag_of, threshold), "links")
+        more = stored(linked(_across_classes(rooted, bag_of, salt, threshold), bag_of, threshold), "links")
         if not more.head(1):
             break
         links, salt = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more), salt + 1
