@@ -5,7 +5,7 @@ import os
 import pytest
 
 from sql_check import compare
-from tidelake.jobs import changes, feed, ingestion, quality, reads, streams
+from tidelake.jobs import changes, feed, history, ingestion, quality, reads, streams
 
 CASES = [
     (changes.change_log_dedup, changes.DISTINCT_CHANGES_SQL),
@@ -17,6 +17,11 @@ CASES = [
     (changes.snapshot_diff_job, changes.SNAPSHOT_DIFF_SQL),
     (changes.change_vendor_violations, changes.CHANGE_VENDOR_VIOLATIONS_SQL),
     (changes.lake_snapshot_day_diff, changes.SNAPSHOT_DIFF_SQL),
+    (changes.backfill_missed_run_dates, changes.BACKFILLED_TOTALS_SQL),
+    (history.ingest_across_schema_change, history.VENDORS_OF_BOTH_DAYS_SQL),
+    (history.erase_deleted_vendors, history.REMAINING_VENDORS_SQL),
+    (history.incremental_load_gaps, history.MISSED_VENDOR_CHANGES_SQL),
+    (quality.category_month_revenue, quality.CATEGORY_MONTH_REVENUE_SQL),
     (feed.feed_upsert_bookings, feed.BOOKINGS_UPSERTED_FROM_FEED_SQL),
     (feed.continue_surrogate_keys, feed.CONTINUED_FEED_KEYS_SQL),
     (feed.conform_booking_feed, feed.ACCEPTED_FEED_LINES_SQL),
@@ -82,6 +87,7 @@ def test_job_matches_its_sql(spark, data_dir, folder, job, sql):
 
 
 ZONE_SENSITIVE = [
+    (quality.category_month_revenue, quality.CATEGORY_MONTH_REVENUE_SQL),
     (quality.cross_source_booking_union, quality.CROSS_SOURCE_BOOKINGS_SQL),
     (quality.vendor_dimension_union, quality.VENDOR_DIMENSION_SQL),
     (changes.bookings_as_of, changes.BOOKINGS_AS_OF_SQL),

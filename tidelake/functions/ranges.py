@@ -54,6 +54,30 @@ def partitions_rule(
     )
 
 
+@dataclass(frozen=True)
+class KeyCuts:
+    """Ranges that end at given keys (ascending, each the last key of its range).
+
+    With equal-count split points as cuts, every range holds about as many rows as any other, but for
+    the rows of one frequent key, which stay together.  Range 0 also takes NULL keys.
+    """
+
+    ends: tuple[int, ...]
+
+    def index(self, key: Column) -> Column:
+        """The range index of ``key``: how many ranges end before it."""
+        before = [F.when(key > F.lit(end), 1).otherwise(0) for end in self.ends]
+        return sum(before, F.lit(0)).cast("int")
+
+    def predicates(self, quoted_key: str) -> list[str]:
+        """One SQL WHERE clause per range that can hold rows, for a source that evaluates the split itself."""
+        ends = sorted(set(self.ends))
+        if not ends:
+            return ["1=1"]
+        between = [f"{quoted_key} > {lo} AND {quoted_key} <= {hi}" for lo, hi in zip(ends, ends[1:])]
+        return [f"{quoted_key} <= {ends[0]} OR {quoted_key} IS NULL", *between, f"{quoted_key} > {ends[-1]}"]
+
+
 @dataclass(frozen=True)
 class KeyRanges:
     """N equal-width ranges over [lower, upper] with stride floor(U/N) - floor(L/N).

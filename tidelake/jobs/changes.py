@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from tidelake.plans.lake import read_lake, table_path, write_snapshot
 from tidelake.workspace import new_run_dir
 
 KEY = "booking_id"
+# Run dates without a run, and the hour at which the daily run reads its source.
+MISSED_DATES = [dt.date(2024, 12, day) for day in range(2, 9)]
+RUN_HOUR = dt.time(1)
 
 
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +103,26 @@ def change_vendor_violations(spark: SparkSession, folder: str) -> DataFrame:
     return orphans.select("lsn", KEY, "vendor_id")
 
 
+def backfill_missed_run_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the bookings snapshots of a week without runs; one row of totals per missed date.
+
+    Each date is the last kept snapshot with the changes committed by that date's run hour, written
+    under its own run date, so a rerun replaces it with the same rows.
+    """
+    path = table_path(new_run_dir(spark, "backfill"), "postgres_source", "production.bookings")
+    last = SNAPSHOT_TIME.date()
+    write_snapshot(table(spark, folder, "pg_bookings"), path, last, replace="partition")
+    kept = spark.read.parquet(f"{path}/run_date={last.isoformat()}")
+    for day in MISSED_DATES:
+        then = merge_changes(kept, _changes(spark, folder), KEY, BOOKING_VALUES, as_of=dt.datetime.combine(day, RUN_HOUR))
+        write_snapshot(then, path, day, replace="partition")
+    totals = read_lake(spark, path).groupBy("run_date").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("total_amount"))
+    dates = spark.createDataFrame([(day,) for day in MISSED_DATES], "run_date date")
+    return dates.join(totals, "run_date", "left").select(
+        "run_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_bookings"), F.col("total_amount").cast("decimal(20,2)")
+    )
+
+
 # DuckDB SQL stating the change-feed results, over views named after the landed tables.
 
 DISTINCT_CHANGES_SQL = "SELECT DISTINCT * FROM booking_changes"
@@ -136,6 +161,13 @@ BOOKINGS_AS_OF_SQL = (
     + " SELECT * FROM merged"
 )
 
+BACKFILLED_TOTALS_SQL = " UNION ALL ".join(
+    f"SELECT DATE '{day}' AS run_date, count(*) AS n_bookings, sum(total_amount)::DECIMAL(20,2) AS total_amount FROM (WITH "
+    + _MERGED_BOOKINGS_CTE.format(cutoff=f"changed_at <= TIMESTAMP '{day} {RUN_HOUR}'")
+    + " SELECT * FROM merged)"
+    for day in MISSED_DATES
+)
+
 BOOKING_HISTORY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM booking_changes),
 v AS (SELECT booking_id, 0 AS src, CAST(NULL AS BIGINT) AS lsn, CAST(NULL AS VARCHAR) AS op, vendor_id, status,

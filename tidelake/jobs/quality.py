@@ -185,6 +185,26 @@ def vendor_dimension_union(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def category_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings and completed revenue per month and vendor category, over both databases.
+
+    Bookings are added up per vendor and month before they meet the vendors, so a vendor with very
+    many bookings joins as a few rows.
+    """
+    status = F.lower(F.trim("status"))
+    bookings = cross_source_booking_union(spark, folder).groupBy(
+        "source_name", "vendor_id", F.trunc(F.col("created_at").cast("date"), "month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(status == "completed", F.col("total_amount"))).alias("amount"))
+    category = F.lower(F.trim("category"))
+    vendors = _union([
+        table(spark, folder, t).select(F.lit(SOURCE_OF[t]).alias("source_name"), "vendor_id", F.nullif(category, F.lit("")).alias("category"))
+        for t in ("pg_vendors", "my_vendors")
+    ])
+    return bookings.join(vendors, ["source_name", "vendor_id"], "left").groupBy("month", "category").agg(
+        F.sum("n").alias("n_bookings"), F.sum("amount").cast("decimal(20,2)").alias("completed_amount")
+    )
+
+
 # DuckDB SQL stating the quality results, over views named after the landed tables.
 
 _TABLE_COLUMNS = {
@@ -271,6 +291,16 @@ SELECT 'mysql_source', booking_id, vendor_id, status, total_amount, created_at A
        updated_at AT TIME ZONE 'UTC' FROM my_bookings
 """
 
+CATEGORY_MONTH_REVENUE_SQL = f"""
+WITH b AS ({CROSS_SOURCE_BOOKINGS_SQL}),
+v AS (SELECT 'postgres_source' AS source_name, vendor_id, category FROM pg_vendors
+      UNION ALL SELECT 'mysql_source', vendor_id, category FROM my_vendors)
+SELECT date_trunc('month', b.created_at)::DATE AS month, nullif(lower(trim(v.category, ' ')), '') AS category,
+       count(*) AS n_bookings,
+       sum(b.total_amount) FILTER (WHERE lower(trim(b.status, ' ')) = 'completed')::DECIMAL(20,2) AS completed_amount
+FROM b LEFT JOIN v ON v.source_name = b.source_name AND v.vendor_id = b.vendor_id GROUP BY ALL
+"""
+
 VENDOR_DIMENSION_SQL = """
 SELECT source_name, vendor_id, row_number() OVER (ORDER BY source_name, vendor_id) AS unified_id, md5(name) AS name,
        category, base_price, created_at, updated_at

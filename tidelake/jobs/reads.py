@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.functions.ranges import KeyRanges, ScanPolicy, partitions_rule
+from tidelake.functions.ranges import KeyCuts, KeyRanges, ScanPolicy, partitions_rule
 from tidelake.jobs.layout import BOOKING_COLUMNS, BOOKING_VALUES, NOW, WATERMARK, landed, specs, table
 from tidelake.operators.maintenance import apply_updates, assign_surrogate_keys
 from tidelake.operators.profiles import key_quantiles, range_histogram
@@ -53,6 +53,13 @@ def range_partitioned_read(spark: SparkSession, folder: str) -> DataFrame:
     return df.withColumn("read_partition", index.cast("int"))
 
 
+def balanced_range_read(spark: SparkSession, folder: str) -> DataFrame:
+    """pg_bookings in up to ten vendor_id ranges of about equal row count, each row tagged with its range."""
+    df = table(spark, folder, "pg_bookings")
+    cuts = KeyCuts(tuple(sorted(row["boundary"] for row in key_quantiles(df, "vendor_id", 10).collect())))  # nine rows
+    return df.withColumn("read_partition", cuts.index(F.col("vendor_id")))
+
+
 def read_fallback_missing_key(spark: SparkSession, folder: str) -> DataFrame:
     """production.vendors with the default split key ``id``, which it lacks: one range."""
     result = landed(spark, folder).read("postgres_source", "production.vendors", "id")

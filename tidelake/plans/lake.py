@@ -25,6 +25,7 @@ from pyspark.sql.types import NumericType
 
 from tidelake.functions.stamps import RUN_DATE, as_date, stamp_run_date
 from tidelake.plans.spec import lake_dir
+from tidelake.workspace import new_run_dir
 
 REPLACE_MODES = ("table", "partition")
 
@@ -97,6 +98,25 @@ def _union_of_days(spark: SparkSession, path: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read)
 
 
+def erase_keys(spark: SparkSession, path: str, gone: DataFrame, key: str) -> list[dt.date]:
+    """Remove every row whose ``key`` is in ``gone`` from all run dates of a lake table.
+
+    Returns the run dates rewritten: those that held such a row.  A day keeps its own columns.  Its
+    remaining rows are first written beside the lake, then replace the day in one commit, so a
+    failure loses none of them and running again finishes the work.
+    """
+    gone = gone.select(key).distinct()
+    held = spark.read.parquet(path).select(key, RUN_DATE).join(gone, key, "left_semi")
+    days = sorted(row[0] for row in held.select(RUN_DATE).distinct().collect())  # one row per day
+    staging = new_run_dir(spark, "erasure")
+    for day in days:
+        name = f"{RUN_DATE}={day.isoformat()}"
+        spark.read.parquet(f"{path}/{name}").join(gone, key, "left_anti").write.parquet(f"{staging}/{name}")
+    for day in days:
+        write_snapshot(spark.read.parquet(f"{staging}/{RUN_DATE}={day.isoformat()}"), path, day, replace="partition")
+    return days
+
+
 def schema_drift(old: DataFrame, new: DataFrame) -> list[tuple[str, str, str | None, str | None]]:
     """(column, change, old type, new type) of every column that was added, dropped or retyped."""
     before, after = ({f.name: f.dataType.simpleString() for f in df.schema.fields} for df in (old, new))
