@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelake.jobs import quality, reads
-from tidelake.operators.profiles import heavy_hitters, key_quantiles
+from tidelake.operators.profiles import heavy_hitters, key_quantiles, top_k
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -90,3 +90,9 @@ def test_quantiles_of_a_single_hot_key(spark):
     df = spark.range(1000).select(F.when(F.col("id") < 900, F.lit(5)).otherwise(F.col("id")).alias("k"))
     got = [r.boundary for r in key_quantiles(df, "k").orderBy("cut").collect()]
     assert got[:8] == [5] * 8
+
+
+def test_top_k_counts_nulls_in_the_share_only(spark):
+    df = spark.createDataFrame([(k,) for k in [None] * 4 + [3, 3, 2, 2, 9, 1]], "k bigint")
+    assert [tuple(r) for r in top_k(df, "k", 3).collect()] == [(2, 2, 0.2), (3, 2, 0.2), (1, 1, 0.1)]
+    assert top_k(df.limit(0), "k", 3).collect() == []

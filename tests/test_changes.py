@@ -80,6 +80,34 @@ def test_history_versions_and_intervals(spark):
     ]
 
 
+def test_history_of_a_key_that_spans_partitions(spark):
+    # Made-up feed: booking 5 has a third of all changes, more than any one range partition holds.
+    ids = F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id") % 7 + F.when(F.col("id") % 2 == 0, 0).otherwise(6))
+    time = (F.lit("2024-12-02").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("id")))
+    changes = spark.range(3000).select(
+        F.col("id").alias("lsn"), F.lit("u").alias("op"), ids.alias("booking_id"), F.col("id").alias("vendor_id"),
+        F.lit("s").alias("status"), F.lit(1).cast("decimal(10,2)").alias("total_amount"), time.alias("changed_at"), time.alias("received_at"),
+    )
+    snap = spark.createDataFrame([(5, 7, "s", None, t(1), t(1)), (99, 7, "s", None, t(1), t(1))], SNAP)
+    versions = {5: [(None, t(1))], 99: [(None, t(1))]}
+    for r in sorted(changes.collect(), key=lambda r: r.lsn):
+        versions.setdefault(r.booking_id, []).append((r.lsn, r.changed_at))
+    want = set()
+    for key, rows in versions.items():
+        start = 0 if rows[0][0] is None else 1
+        for i, (lsn, since) in enumerate(rows):
+            until = rows[i + 1][1] if i + 1 < len(rows) else None
+            want.add((key, start + i, lsn, since, until, until is None))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = change_history(snap, changes, "booking_id", VALUES, t(1)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(got) == len(want)
+    assert {(r.booking_id, r.version, r.lsn, r.valid_from, r.valid_to, r.is_current) for r in got} == want
+
+
 def test_snapshot_diff_classifies_keys(spark):
     snap, changes = data(spark)
     new = merge_changes(snap, changes, "booking_id", VALUES)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
 
 from tidelake.functions.ranges import KeyRanges, ScanPolicy
+from tidelake.sources import jdbc
 from tidelake.sources.jdbc import Connection, decide_read, stats_query, valid_table_name
 
 PG = Connection("jdbc:postgresql://db:5432/app", "org.postgresql.Driver", "etl", "secret")
@@ -75,3 +76,58 @@ def test_identifiers_are_validated():
 def test_narrow_key_span_shrinks_the_range_count():
     assert KeyRanges(1, 4, 10).count == 3
     assert KeyRanges(5, 5, 10).count == 1
+
+
+def test_a_failed_probe_still_reads_the_whole_table(spark, monkeypatch):
+    # A stand-in for the database: a table without the split key.
+    vendors = spark.createDataFrame([(1, "a"), (2, "b")], "vendor_id bigint, name string")
+    monkeypatch.setattr(jdbc, "read_table", lambda spark, conn, table: vendors)
+    got = jdbc.read_adaptive(spark, PG, "production.vendors", "id")
+    assert (got.scan, got.partitions) == ("single", 1)
+    assert "'id' not in production.vendors" in got.fallback
+    assert sorted(map(tuple, got.df.collect())) == [(1, "a"), (2, "b")]
+
+
+def test_a_large_table_is_read_in_ranges(spark, monkeypatch):
+    vendors = spark.createDataFrame([(1, "a")], "vendor_id bigint, name string")
+    stats = spark.createDataFrame([(7_000_001, 1, 9_000_000)], "total_rows bigint, min_id bigint, max_id bigint")
+    asked = []
+    monkeypatch.setattr(jdbc, "read_table", lambda spark, conn, table: vendors)
+    monkeypatch.setattr(jdbc, "read_query", lambda spark, conn, sql: stats)
+    monkeypatch.setattr(jdbc, "read_ranges", lambda spark, conn, *how: asked.append(how) or vendors)
+    got = jdbc.read_adaptive(spark, PG, "production.vendors", "VENDOR_ID")
+    assert (got.scan, got.partitions, got.fallback) == ("parallel", 14, None)
+    assert asked == [("production.vendors", "vendor_id", 1, 9_000_000, 14)]
+
+
+def test_append_adds_to_the_quoted_table_in_batches():
+    class Writer:
+        """Records what a DataFrame's writer is told."""
+
+        def __init__(self):
+            self.told = {}
+
+        def format(self, name):
+            return self.option("format", name)
+
+        def options(self, **all_options):
+            self.told |= all_options
+            return self
+
+        def option(self, name, value):
+            self.told[name] = value
+            return self
+
+        def mode(self, name):
+            return self.option("mode", name)
+
+        def save(self):
+            self.told["saved"] = True
+
+    class Rows:
+        write = Writer()
+
+    jdbc.append_table(Rows, MY, "bookings", batchsize=500)
+    told = Rows.write.told
+    assert (told["format"], told["mode"], told["dbtable"], told["batchsize"]) == ("jdbc", "append", "`bookings`", "500")
+    assert told["url"] == MY.url and told["saved"]

@@ -18,9 +18,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidelake.functions.stamps import wall_clock_literal
-from tidelake.operators.numbering import number_rows
+from tidelake.workspace import new_run_dir
 
 LSN = "lsn"
 OP = "op"
@@ -142,9 +143,12 @@ def change_history(
 
     Version 0 is the snapshot row (valid from ``snapshot_time``); each distinct change in lsn order
     is the next version, from 1 for keys the snapshot lacks.  ``valid_to`` is the next version's
-    ``valid_from``; the last version is current.  Versions are numbered over the whole table in
-    (key, lsn) order with range partitioning, so a key with very many changes is still spread over
-    several tasks.
+    ``valid_from``; the last version is current.
+
+    Rows are range-partitioned and stored in (key, lsn) order, and versions are numbered within
+    each (partition, key), so a key with very many changes is still spread over several tasks.
+    Only the first and last key of a partition can go on in another one; what their versions lack
+    comes from a table of at most two rows per partition.
     """
     snap_rows = snapshot.select(
         F.col(key),
@@ -162,31 +166,49 @@ def change_history(
         *[F.col(v) for v in values],
         F.col(CHANGED_AT).alias("valid_from"),
     )
-    numbered = number_rows(
-        snap_rows.unionByName(change_rows),
-        [F.col(key).asc(), F.col("__src").asc(), F.col(LSN).asc()],
-        name="__rn",
-    )
-    firsts = numbered.groupBy(key).agg(
-        F.min("__rn").alias("__first_rn"), F.min("__src").alias("__first_src")
+    spark = snapshot.sparkSession
+    # Written once, so that the partition of a row is final and later reads take only their columns.
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = snap_rows.unionByName(change_rows).repartitionByRange(ranges, key, "__src", LSN)
+    ordered = ordered.withColumn("__part", F.spark_partition_id())
+    path = new_run_dir(spark, "versions")
+    ordered.write.parquet(path)
+    rows = spark.read.schema(ordered.schema).parquet(path)
+    ends = rows.groupBy("__part").agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+    ends = ends.select("__part", F.explode(F.array_distinct(F.array("lo", "hi"))).alias(key))
+    # Two rows per partition: a size bound known before the joins, so broadcasting them is safe.
+    runs = (
+        rows.join(F.broadcast(ends), ["__part", key])
+        .groupBy("__part", key)
+        .agg(F.count(F.lit(1)).alias("__n"), F.min(F.struct("__src", LSN, "valid_from")).alias("__head"))
     )
-    following = numbered.select(
-        (F.col("__rn") - 1).alias("__rn"),
-        F.col(key).alias("__next_key"),
-        F.col("valid_from").alias("__next_from"),
+    parts = Window.partitionBy(key).orderBy("__part")
+    runs = runs.select(
+        "__part",
+        key,
+        F.coalesce(F.sum("__n").over(parts.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
+        F.first("__head.__src").over(parts).alias("__first_src"),
+        F.lead("__head").over(parts).alias("__later"),
     )
-    joined = numbered.join(firsts, key).join(following, "__rn", "left")
-    same_key = F.col("__next_key").isNotNull() & (F.col("__next_key") == F.col(key))
-    return joined.select(
+    within = Window.partitionBy("__part", key).orderBy("__src", LSN)
+    numbered = rows.select(
+        "*",
+        F.row_number().over(within).alias("__rn"),
+        F.first("__src").over(within).alias("__src_here"),
+        F.lead(F.struct("__src", LSN, "valid_from")).over(within).alias("__next"),
+    ).join(F.broadcast(runs), ["__part", key], "left")
+    following = F.coalesce("__next", "__later")
+    version = F.col("__rn") - 1 + F.coalesce("__before", F.lit(0)) + F.coalesce("__first_src", "__src_here")
+    return numbered.select(
         F.col(key),
-        (F.col("__rn") - F.col("__first_rn") + F.col("__first_src")).cast("int").alias("version"),
+        version.cast("int").alias("version"),
         F.col(LSN),
         F.col(OP),
         *[F.col(v) for v in values],
         F.col("valid_from"),
-        F.when(same_key, F.col("__next_from")).alias("valid_to"),
+        following["valid_from"].alias("valid_to"),
         F.coalesce(F.col(OP) == F.lit("d"), F.lit(False)).alias("is_deleted"),
-        (~same_key).alias("is_current"),
+        following.isNull().alias("is_current"),
     )
 
 

@@ -6,16 +6,15 @@ more than a cold one: counts and sketches are combined per task before the shuff
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, StringType, TimestampType
+from pyspark.sql.window import Window
 
 from tidelake.functions.ranges import KeyRanges
-from tidelake.workspace import shared_root
 
 
 def table_stats(df: DataFrame, key: str) -> DataFrame:
@@ -100,79 +99,39 @@ def approx_column_profile(df: DataFrame, table_name: str, lg_config_k: int = 14)
 
 
 def top_k(df: DataFrame, column: str, k: int = 10) -> DataFrame:
-    """The k most frequent non-NULL values (ties by smaller value), with rank, count and share.
+    """The k most frequent non-NULL values (ties by smaller value), with their count and share.
 
-    The share divides by all rows, NULLs included.  Counting combines per task; the top k is a
-    bounded per-partition selection, and the row total is a scalar subquery on the same counts.
+    The share divides by all rows, NULLs included.  One aggregation counts the values and, as one
+    more group, all rows; that group sorts first, so it comes along with the top k.
     """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).scalar()
-    top = counts.where(F.col(column).isNotNull()).orderBy(F.col("n").desc(), F.col(column).asc()).limit(k)
-    return top.select(
-        F.col(column),
-        F.col("n"),
-        (F.col("n") / total).cast("double").alias("share"),
+    counts = df.rollup(column).agg(F.count(F.lit(1)).alias("n"), F.grouping(column).alias("__all"))
+    best = (
+        counts.where((F.col("__all") == 1) | F.col(column).isNotNull())
+        .orderBy(F.col("__all").desc(), F.col("n").desc(), F.col(column).asc())
+        .limit(k + 1)
     )
-
-
-HEAVY_SCHEMA = StructType([StructField("value", LongType()), StructField("count", LongType()),
-                           StructField("rows", LongType())])
-
-
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = pd.Series(dtype="int64")
-        rows = 0
-        for b in batches:
-            v = b.iloc[:, 0].dropna()
-            rows += len(v)
-            totals = totals.add(v.value_counts(), fill_value=0)
-            if len(totals) > 4 * counters:
-                totals = _reduce(totals, counters)
-        totals = _reduce(totals, counters)
-        out = pd.DataFrame(
-            {"value": totals.index.astype("int64"), "count": totals.to_numpy(dtype="int64"), "rows": 0}
-        ).astype({"value": "Int64"})
-        marker = pd.DataFrame({"value": [None], "count": [0], "rows": [rows]}).astype(
-            {"value": "Int64", "count": "int64", "rows": "int64"}
-        )
-        yield pd.concat([out, marker], ignore_index=True)
-
-    return summarise
-
-
-def _reduce(totals: pd.Series, counters: int) -> pd.Series:
-    """Keep at most ``counters`` counters: subtract the (counters+1)-th largest count from all."""
-    if len(totals) <= counters:
-        return totals
-    cut = totals.nlargest(counters + 1).iloc[-1]
-    kept = totals[totals > cut] - cut
-    return kept
+    # The window covers the k + 1 selected rows only.
+    total = F.max(F.when(F.col("__all") == 1, F.col("n"))).over(Window.partitionBy())
+    return best.withColumn("share", (F.col("n") / total).cast("double")).where("__all = 0").select(column, "n", "share")
 
 
 def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: float = 0.0025) -> DataFrame:
-    """Values of an integer column holding at least ``support`` of its non-NULL rows, in one pass.
+    """Values holding at least ``support`` of the column's non-NULL rows, in one pass.
 
-    Each task keeps a Misra-Gries summary of ``1/error`` counters, which undercounts any value by at
-    most ``error`` times the task's rows; summed over tasks the error stays below ``error * n``.
-    Values estimated at ``support - error`` or more are returned, so every value with true share
-    ``>= support`` is present and none below ``support - 2 * error``.
+    Each task keeps a frequent-items sketch and the sketches are merged.  It misjudges a count by at
+    most 3.5 rows in every ``tracked`` ones, which is ``error`` of them or less.  Values estimated at
+    ``support - error`` or more are returned, so every value with a true share of ``support`` is
+    present and none below ``support - 2 * error``.
     """
-    counters = int(1 / error)
-    # NULLs are dropped before Arrow so the keys reach pandas as exact int64, never as floats.
-    keys = df.select(F.col(column).cast("bigint").alias("k")).where(F.col("k").isNotNull())
-    summaries = keys.mapInPandas(_misra_gries(counters), HEAVY_SCHEMA)
-    # The merged summary is small (at most ``counters`` rows per task); materialising it once keeps
-    # the data to a single pass while the row total and the selection both read it.
-    shared_root(df.sparkSession)
-    merged = (
-        summaries.groupBy("value").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
-        .checkpoint(eager=True)
+    # The sketch has a power of two of slots and keeps to its bound from there.
+    tracked = 1 << math.ceil(math.log2(3.5 / error))
+    most = math.ceil(1 / (support - 2 * error))  # no more values can hold that share each
+    values = df.select(column).where(F.col(column).isNotNull())
+    one = values.agg(
+        F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("__rows")
     )
-    n = merged.agg(F.sum("rows")).scalar()
-    return merged.where(
-        F.col("value").isNotNull() & (F.col("est") >= F.lit(support - error) * n)
-    ).select(F.col("value").alias(column), F.col("est").cast("bigint").alias("est_count"))
+    items = one.select("__rows", F.explode("top").alias("e")).where(F.col("e.count") >= F.lit(support - error) * F.col("__rows"))
+    return items.select(F.col("e.item").alias(column), F.col("e.count").cast("bigint").alias("est_count"))
 
 
 def key_quantiles(df: DataFrame, column: str, cuts: int = 10, accuracy: int = 10_000) -> DataFrame:
