@@ -5,9 +5,10 @@ import os
 import pytest
 
 from sql_check import compare
-from tidelake.jobs import changes, feed, history, ingestion, quality, reads, streams
+from tidelake.jobs import audit, changes, feed, history, ingestion, quality, reads, streams
 
 CASES = [
+    (audit.audited_publish, audit.AUDIT_REPORT_SQL),
     (changes.change_log_dedup, changes.DISTINCT_CHANGES_SQL),
     (changes.latest_change_per_booking, changes.LATEST_CHANGE_PER_BOOKING_SQL),
     (changes.cdc_merge_bookings, changes.MERGED_BOOKINGS_SQL),
