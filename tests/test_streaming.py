@@ -146,3 +146,12 @@ def test_polling_never_splits_equal_update_times(spark, tmp_path):
                            max_rows_per_batch=15)
     assert sorted(r.booking_id for r in got.collect()) == list(range(100))
     assert last_commit(spark, str(tmp_path / "s"))[0] >= 2
+
+
+def test_state_is_kept_on_disk_and_the_session_setting_is_left_alone(spark, tmp_path):
+    feed, run = str(tmp_path / "feed"), str(tmp_path / "run")
+    land(spark, feed, 0)
+    land_changes(file_stream(spark, feed, "booking_changes*"), f"{run}/lake", f"{run}/ck")
+    assert "spark.sql.streaming.stateStore.providerClass" not in spark.conf.getAll
+    with open(f"{run}/ck/offsets/0", encoding="utf-8") as log:
+        assert "RocksDBStateStoreProvider" in log.read()

@@ -2,10 +2,10 @@
 
 The feed is read as a file stream in arrival order.  Copies of a change share its lsn and are
 dropped by streaming de-duplication on lsn, however far apart they arrive (the state keeps every
-lsn seen; use the RocksDB state store provider for large feeds).  The merge keeps per key only the
-greatest-lsn change and the first change's time, both order-independent, so a late older change
-never overwrites a newer one and a replayed batch changes nothing.  The same property lets the
-per-batch summaries be compacted at any point without changing the current table.
+lsn seen, on the executors' disks).  The merge keeps per key only the greatest-lsn change and the
+first change's time, both order-independent, so a late older change never overwrites a newer one and
+a replayed batch changes nothing.  The same property lets the per-batch summaries be compacted at any
+point without changing the current table.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.stamps import wall_clock_hour
 from tidelake.operators.changes import CHANGED_AT, LSN, apply_summary, merge_summaries, summarize_changes
+from tidelake.streaming.state import run_available
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int = 100) -> DataFrame:
@@ -37,7 +38,7 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_tr
 def land_changes(stream: DataFrame, lake: str, checkpoint: str) -> None:
     """Append distinct changes to a lake table partitioned by commit date; runs to the end of the
     available files, then stops.  The file sink's log makes the output exactly once."""
-    query = (
+    writer = (
         stream.dropDuplicates([LSN])
         .withColumn("change_date", F.to_date(F.col(CHANGED_AT)))
         .writeStream.format("parquet")
@@ -45,10 +46,8 @@ def land_changes(stream: DataFrame, lake: str, checkpoint: str) -> None:
         .option("checkpointLocation", checkpoint)
         .partitionBy("change_date")
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    run_available(writer, stream.sparkSession)
 
 
 def hourly_volume(stream: DataFrame, target: str, checkpoint: str, op: str = "op") -> None:
@@ -65,14 +64,12 @@ def hourly_volume(stream: DataFrame, target: str, checkpoint: str, op: str = "op
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    query = (
+    writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(replace)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    run_available(writer, stream.sparkSession)
 
 
 def summarize_stream(
@@ -102,14 +99,12 @@ def summarize_stream(
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_summaries(batch.sparkSession, summaries, key, batch_id)
 
-    query = (
+    writer = (
         summary.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    run_available(writer, stream.sparkSession)
 
 
 def _last_compaction(spark: SparkSession, summaries: str, before: int | None = None) -> int | None:

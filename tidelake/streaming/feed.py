@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tidelake.operators.constraints import FieldRule, accepted, check_text_fields, rejected
+from tidelake.streaming.state import run_available
 
 
 def ingest_feed_stream(
@@ -37,11 +38,9 @@ def ingest_feed_stream(
         finally:
             checked.unpersist()
 
-    query = (
+    writer = (
         stream.dropDuplicates(list(line_columns))
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    run_available(writer, stream.sparkSession)
