@@ -151,6 +151,16 @@ def test_near_duplicates_find_the_classes_of_a_full_comparison(spark):
     assert all(got[i].class_size == sizes[c] and got[i].kept == (i == c) for i, c in enumerate(expected))
 
 
+def test_large_buckets_are_compared_completely(spark):
+    """A few alike texts among hundreds that share a long passage, and so a bucket, but are not alike."""
+    rng = np.random.default_rng(11)
+    passage = prose(150, rng)
+    texts = [f"{passage} {prose(25, rng)}" for _ in range(900)]
+    texts += [f"{text} more" for text in texts[:12]]
+    got = {r.doc_id: r.class_id for r in near.near_duplicates(documents(spark, texts), bands=2, rows=1).collect()}
+    assert got == {i: i if i < 900 else i - 900 for i in range(912)}
+
+
 def test_signatures_estimate_weighted_similarity_without_bias():
     rng = np.random.default_rng(5)
     left = {int(k): int(rng.integers(1, 40)) for k in rng.integers(1, 2**60, 60)}

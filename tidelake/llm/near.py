@@ -28,6 +28,8 @@ BANDS = 25
 ROWS = 5
 #: Buckets of up to so many documents are compared pair by pair at once.
 BLOCK = 256
+#: So many of the commonest runs of each batch are counted, to put them last in a bag's order.
+COMMON = 1024
 #: Bins of a bag's outline, the number of its runs whose hash falls into each.
 BINS = 256
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -208,19 +210,27 @@ def _comparable(x: Column, y: Column, threshold: float) -> Column:
 
 
 def plausible_pairs(
-    block: np.ndarray, doc: np.ndarray, root: np.ndarray, size: np.ndarray, outline: np.ndarray, threshold: float
+    block: np.ndarray,
+    doc: np.ndarray,
+    root: np.ndarray,
+    size: np.ndarray,
+    outline: np.ndarray,
+    threshold: float,
+    rest: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of one block but two classes whose outlines allow an overlap of ``threshold``.
 
     Rows of a block are adjacent.  Outlines differ by no more than the bags do, and bags that overlap
     by t differ in at most (1 - t) / (1 + t) of their runs, so no pair that would link is left out.
+    ``rest`` is how many runs of a bag two documents of the block can share at most, if not all.
     """
+    rest = size if rest is None else rest
     least, greatest = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     lag = 1
     while len(i := np.flatnonzero(block[lag:] == block[:-lag])):
         i = i[root[i] != root[i + lag]]
-        x, y = size[i], size[i + lag]
-        i = i[np.minimum(x, y) >= threshold * np.maximum(x, y)]
+        shared = np.minimum(rest[i], rest[i + lag])  # bags that overlap by t share t / (1 + t) of both sizes
+        i = i[shared + 1e-6 >= (size[i] + size[i + lag]) * threshold / (1 + threshold)]
         apart = np.abs(outline[i].astype(np.int16) - outline[i + lag]).sum(axis=1)
         i = i[apart <= (size[i] + size[i + lag]) * (1 - threshold) / (1 + threshold) + 1e-6]
         least.append(np.minimum(doc[i], doc[i + lag]))
@@ -233,15 +243,17 @@ def _pairs_of_blocks(threshold: float):
     """Reads rows sorted by block; the last block of a batch may go on in the next one, so it waits."""
 
     def pairs(rows: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in plausible_pairs(*rows, threshold)], names=["a", "b"])
+        found = plausible_pairs(*rows[:5], threshold, *rows[5:])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = [np.zeros(0, np.int64)] * 4 + [np.zeros((0, BINS), np.uint8)]
+        waiting = [np.zeros(0, np.int64)] * 4 + [np.zeros((0, BINS), np.uint8), np.zeros(0, np.int64)]
         for batch in batches:
             if not batch.num_rows:
                 continue
             new = [batch.column(k).to_numpy() for k in range(4)]
             new.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, BINS))
+            new.append(batch.column(5 if batch.num_columns > 5 else 3).to_numpy())
             rows = [np.concatenate(both) for both in zip(waiting, new)]
             end = int(np.argmax(rows[0] == rows[0][-1]))
             yield pairs([x[:end] for x in rows])
@@ -251,20 +263,97 @@ def _pairs_of_blocks(threshold: float):
     return run
 
 
-def _across_classes(members: DataFrame, bag_of: DataFrame, salt: int, threshold: float) -> DataFrame:
+def _plausible(dealt: DataFrame, bag_of: DataFrame, threshold: float) -> DataFrame:
+    """The plausible pairs (a, b) of rows (block, doc_id, root, n_runs, rest)."""
+    rows = dealt.join(bag_of.select("doc_id", "outline"), "doc_id").select("block", "doc_id", "root", "n_runs", "outline", "rest")
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(_pairs_of_blocks(threshold), "a long, b long")
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """(band, key, n) of the buckets that hold more than one class."""
+    sizes = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
+    return sizes.where("lo != hi").select("band", "key", "n")
+
+
+def _within_blocks(members: DataFrame, bag_of: DataFrame, threshold: float) -> DataFrame:
     """Pairs of documents that share a bucket but not yet a class, and may overlap enough.
 
-    A bucket of up to ``BLOCK`` documents gives all such pairs, in the first round (``salt`` 0).  A
-    larger one is dealt into blocks of about that size, by a hash that differs in every bucket and
-    round.
+    A bucket of up to ``BLOCK`` documents gives all such pairs.  A larger one is dealt into blocks of
+    about that size: most of its classes join there, which leaves less for the full comparison.
     """
-    sizes = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
-    large = "true" if salt == 0 else f"n > {BLOCK}"
-    mixed = members.join(sizes.where(f"lo != hi AND {large}").select("band", "key", "n"), ["band", "key"])
-    part = F.pmod(F.xxhash64("doc_id", "band", F.lit(salt)), F.ceil(F.col("n") / BLOCK))
-    dealt = mixed.select(F.xxhash64("band", "key", part).alias("block"), "doc_id", "root", "n_runs")
-    rows = dealt.join(bag_of.select("doc_id", "outline"), "doc_id").select("block", "doc_id", "root", "n_runs", "outline")
-    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(_pairs_of_blocks(threshold), "a long, b long")
+    part = F.pmod(F.xxhash64("doc_id", "band"), F.ceil(F.col("n") / BLOCK))
+    dealt = members.join(_mixed(members), ["band", "key"])
+    dealt = dealt.select(F.xxhash64("band", "key", part).alias("block"), "doc_id", "root", "n_runs", F.col("n_runs").alias("rest"))
+    return _plausible(dealt, bag_of, threshold)
+
+
+def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=[("h", "<u8"), ("n", "<u4")])["h"]
+        runs, n = np.unique(runs, return_counts=True)
+        top = np.argsort(-n, kind="stable")[:COMMON]
+        top = top[n[top] > 1]
+        yield pa.RecordBatch.from_arrays([pa.array(runs[top].view(np.int64)), pa.array(n[top])], names=["run", "n"])
+
+
+def rarest_runs(bag: bytes, common: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first runs of a bag, rare ones before common ones, and how many runs there are from each on.
+
+    All bags are put into the same order.  Bags that overlap by t share at least t of the runs of
+    each, so the first they share is among the first 1 - t of both.  The k-th occurrence of a run
+    counts as a run of its own.  ``common`` is sorted; ``counts`` says how common its runs are.
+    """
+    pairs = np.frombuffer(bag, dtype=[("h", "<u8"), ("n", "<u4")])
+    hashes, n = pairs["h"], pairs["n"].astype(np.int64)
+    often = np.zeros(len(hashes), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+        often = np.where(common[at] == hashes, counts[at], 0)
+    size = int(n.sum())
+    order = np.argsort(np.repeat(often, n), kind="stable")[: size - int(np.ceil(threshold * size - 1e-6)) + 1]
+    occurrence = np.arange(size) - np.repeat(np.cumsum(n) - n, n)
+    runs = mix(np.repeat(hashes, n)[order] + occurrence[order].astype(np.uint64) * _GOLDEN)
+    return runs, size - np.arange(len(order))
+
+
+def _rarest(common: np.ndarray, counts: np.ndarray, threshold: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "bag"):
+            found = [rarest_runs(bag, common, counts, threshold) for bag in batch.column(3).to_pylist()]
+            each = np.repeat(np.arange(batch.num_rows), [len(runs) for runs, _ in found])
+            runs, rest = (np.concatenate(x) for x in zip(*found))
+            columns = [batch.column(k).take(pa.array(each)) for k in range(3)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(runs.view(np.int64)), pa.array(rest)], names=["doc_id", "root", "n_runs", "run", "rest"])
+
+    return run
+
+
+def _across_large_buckets(members: DataFrame, bag_of: DataFrame, threshold: float) -> DataFrame:
+    """All plausible pairs of two classes among the documents of buckets of more than ``BLOCK``.
+
+    Two documents that overlap enough share one of their rarest runs, so those that share such a run
+    form a group.  The classes of a group are dealt into parts, and every two parts meet in a block of
+    their own; only parts of the group's largest class do not meet, for they have nothing to link.
+    """
+    large = members.join(_mixed(members).where(f"n > {BLOCK}"), ["band", "key"], "left_semi").select("doc_id", "root", "n_runs").distinct()
+    large = stored(large.join(bag_of.select("doc_id", "bag"), "doc_id"), "large-buckets")
+    common = large.select("bag").mapInArrow(_common_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    common = common.where(f"n > {BLOCK}").toArrow()
+    runs, counts = common["run"].to_numpy().view(np.uint64), common["n"].to_numpy()
+    order = np.argsort(runs)
+    rarest = large.mapInArrow(_rarest(runs[order], counts[order], threshold), "doc_id long, root long, n_runs long, run long, rest long")
+    rarest = stored(rarest, "rarest-runs")
+    classes = rarest.groupBy("run", "root").agg(F.count(F.lit(1)).alias("n"))
+    groups = classes.groupBy("run").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("top")).where("n > top.n")
+    groups = groups.select("run", F.col("top.root").alias("top"), F.ceil((F.col("n") - F.col("top.n")) / BLOCK).alias("others"), F.ceil(F.col("top.n") / BLOCK).alias("tops"))
+    dealt = rarest.join(groups, "run")
+    draw = F.xxhash64("doc_id", "run")
+    is_top = F.col("root") == F.col("top")
+    dealt = dealt.withColumn("part", F.when(is_top, F.col("others") + F.pmod(draw, "tops")).otherwise(F.pmod(draw, "others")))
+    meets = F.sequence(F.lit(0).cast("long"), F.when(is_top, F.col("others")).otherwise(F.col("others") + F.col("tops")) - 1)
+    dealt = dealt.withColumn("other", F.explode(meets)).where("part != other")
+    block = F.xxhash64("run", F.least("part", "other"), F.greatest("part", "other")).alias("block")
+    return _plausible(dealt.select(block, "doc_id", "root", "n_runs", "rest"), bag_of, threshold)
 
 
 def near_duplicates(
@@ -283,9 +372,9 @@ def near_duplicates(
     An empty table gives no rows.
 
     Equal bags are merged first, so that thousands of copies cost as much as one.  Every document
-    of a bucket is then compared with the bucket's least, and members that are still in different
-    classes with each other: all of them in buckets of up to ``BLOCK`` documents, and in larger ones
-    those of random blocks, dealt anew until a round finds no link.
+    of a bucket is then compared with the bucket's first and last, and members that are still in
+    different classes with each other.  Buckets of more than ``BLOCK`` documents do so in two steps:
+    within random blocks, and then all that are still apart, found by the rare runs they share.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sketches = stored(
@@ -304,15 +393,13 @@ def near_duplicates(
     pairs = pairs.where((F.col("a") != F.col("end.doc_id")) & _comparable(F.col("n_runs"), F.col("end.n_runs"), threshold))
     pairs = pairs.select("a", F.col("end.doc_id").alias("b"))
     links = stored(linked(pairs, bag_of, threshold), "links")
-    salt = 0
-    while True:
+    for compare in (_within_blocks, _across_large_buckets):
         roots = components(links)
         root = roots.withColumnRenamed("node", "doc_id")
         rooted = members.select("band", "key", "doc_id", "n_runs").join(root, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        more = stored(linked(_across_classes(rooted, bag_of, salt, threshold), bag_of, threshold), "links")
-        if not more.head(1):
-            break
-        links, salt = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more), salt + 1
+        more = stored(linked(compare(rooted, bag_of, threshold), bag_of, threshold), "links")
+        links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)
+    roots = components(links)
     classes = copies.join(roots, F.col("rep") == F.col("node"), "left").withColumn("class_id", F.coalesce("root", "rep"))
     sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
     classes = stored(classes.join(sizes, "class_id").select(*bag, "class_id", "class_size"), "classes")
