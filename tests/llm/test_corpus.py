@@ -295,6 +295,16 @@ def test_mixing_reaches_target_shares(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_lifts_a_tiny_source_beside_a_large_one(spark):
+    texts = ["x" * 3999] * 20 + [None] * 20
+    docs = documents(spark, texts).withColumn("source", F.when(F.col("doc_id") < 20, "large").otherwise("tiny"))
+    rows = mixing.mix_sources(docs, smoothing=0.0).where("source = 'tiny'").groupBy("doc_id").count().collect()
+    copies = np.array([r["count"] for r in rows])
+    assert len(copies) == 20
+    assert abs(copies.mean() - 2000.5) < 40  # four standard errors
+    assert 0.3 < copies.var(ddof=1) / 2000.5 < 2.2
+
+
 def test_mixing_without_a_broadcast_is_the_same(spark):
     docs = documents(spark, ODD_TEXTS + [prose(20) for _ in range(60)])
     a, b = (mixing.mix_sources(docs, broadcast_sources=n) for n in (1000, 0))

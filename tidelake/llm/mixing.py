@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from tidelake.llm.tables import stored
 
+#: The largest mean of a single draw; the probability of no copy, exp(-mean), must stay a normal double.
+LARGEST_MEAN = 500.0
 
-def uniform(*columns: Column, seed: int) -> Column:
+
+def uniform(*columns: Column, seed: int | Column) -> Column:
     """A repeatable number strictly between 0 and 1 for each row."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) + 0.5) / float(1 << 53)
 
@@ -45,8 +48,9 @@ def repetition_rates(
 
     ``weights`` gives target shares by source; a source that it lacks gets none, and rates are
     scaled so that the mixture has ``epochs`` times the characters of the input.  Without weights a
-    source's share is its size to the power ``smoothing``, which lifts small sources.  A rate above
-    ``max_rate`` is an error in the weights and is refused.
+    source's share is its size to the power ``smoothing``, which lifts small sources, the more so the
+    larger the rest is.  A rate above ``max_rate`` that comes from ``weights`` is taken for an error
+    in them and refused.
     """
     sizes = documents.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).cast("double").alias("size"))
     if weights is None:
@@ -58,6 +62,8 @@ def repetition_rates(
     rates = sizes.crossJoin(F.broadcast(total)).select(  # the other side is a single row
         "source", (F.lit(epochs) * F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size")).alias("rate")
     )
+    if weights is None:
+        return rates
     refused = F.raise_error(F.concat(F.lit("repetition rate too high for source "), F.coalesce("source", F.lit("null"))))
     return rates.withColumn("rate", F.when(F.col("rate") > max_rate, refused.cast("double")).otherwise(F.col("rate")))
 
@@ -69,6 +75,7 @@ def mix_sources(
     epochs: float = 1.0,
     seed: int = 17,
     broadcast_sources: int = 1000,
+    max_rate: float = 100.0,
 ) -> DataFrame:
     """``documents`` with each row repeated towards its source's target share, in random order.
 
@@ -77,14 +84,19 @@ def mix_sources(
     fewer than none to offer and is mixed like any other row.  Rows that repeat a doc_id and text get
     the same number of copies.  An empty table gives no rows.  A column that is already called
     ``copy`` is replaced.
+
+    A rate above ``LARGEST_MEAN`` is split into equal parts that are drawn one by one: the sum of
+    independent Poisson numbers is a Poisson number of the summed mean.
     """
-    rates = stored(repetition_rates(documents, weights, smoothing, epochs).select("source", poisson_cdf(F.col("rate")).alias("cdf")), "rates")
+    rates = repetition_rates(documents, weights, smoothing, epochs, max_rate)
+    rates = rates.withColumn("parts", F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_MEAN)).cast("int"))
+    rates = stored(rates.select("source", "parts", poisson_cdf(F.col("rate") / F.col("parts")).alias("cdf")), "rates")
     if rates.limit(broadcast_sources + 1).count() <= broadcast_sources:
         rates = F.broadcast(rates)
-    rates = rates.withColumnRenamed("source", "__source").withColumnRenamed("cdf", "__cdf")
+    rates = rates.select(F.col("source").alias("__source"), F.col("parts").alias("__parts"), F.col("cdf").alias("__cdf"))
     docs = documents.drop("copy")
-    draw = uniform(F.col("doc_id"), F.lit("copies"), seed=seed)
-    copies = F.size(F.filter("__cdf", lambda p: p <= draw))
+    draws = F.transform(F.sequence(F.lit(0), F.col("__parts") - 1), lambda i: uniform(F.col("doc_id"), F.lit("copies"), seed=F.lit(seed) + i))
+    copies = F.aggregate(draws, F.lit(0), lambda n, draw: n + F.size(F.filter("__cdf", lambda p: p <= draw)))
     drawn = docs.join(rates, F.col("source").eqNullSafe(F.col("__source"))).withColumn("__copies", copies).where("__copies > 0")
     repeated = drawn.select(*(F.col(f"`{c}`") for c in docs.columns), F.explode(F.sequence(F.lit(1), "__copies")).alias("copy"))
     place = F.xxhash64("doc_id", "copy", F.lit(seed))
