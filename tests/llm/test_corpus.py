@@ -410,6 +410,29 @@ def test_article_text_without_what_surrounds_it(spark):
     assert html.extract_articles(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<div class='site has-sidebar'>{}</div>",
+        "<div class='layout no-sidebar'>{}</div>",
+        "<div class='sidebar-left'>{}</div>",
+        "<div id=search-page><div class=widget>{}</div></div>",
+        "<form action=/page.aspx>{}</form>",
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_article_text_in_parts_named_after_the_layout(around, tag):
+    title, text = "A title", "A paragraph, long enough, with commas, to count as the text of a page."
+    comments = "<div id=comments><article class=comment-body><p>" + "No, never, not at all. " * 9 + "</p></article></div>"
+    related = "<div class=related><article><p>Another page, and what it says.</p></article></div>"
+    for header in ("<div class='entry-header'><h1>{}</h1></div>", "<h1>{}</h1>"):
+        body = f"<{tag}>{header.format(title)}<div><p>{text}</p><p>{text}</p></div></{tag}>"
+        assert html.main_text(around.format(body)) == "\n\n".join([title, text, text])
+        if tag == "article":
+            assert html.main_text(around.format(body + related) + comments) == "\n\n".join([title, text, text])
+    assert html.main_text(f"<article><header><h1>{title}</h1></header><p>{text}</p></article>") == f"{title}\n\n{text}"
+
+
 def test_archives_round_trip(spark):
     pages = [(i, u, h, 0) for i, (u, h) in enumerate([("http://a/ b\r\nX: 1", "<p>é</p>"), (None, None), ("http://c", ""), ("http://d", "<p>é</p>"), ("http://e", "x\r\n\r\ny" * 9000)] * 5)]
     pages += [(-3, "http://neg", "<p>é</p>", 0), (2**62, "http://big", "only one", 0)]

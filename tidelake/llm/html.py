@@ -5,7 +5,8 @@ passes them on: in full to its parent, half to its grandparent and less to each
 element's points are discounted by the share of its text that is links.  The element with the most
 points is the article; siblings whose own points come close, or that read like prose, belong to it.
 Parts that are never article text (menus, adverts, forms, comments, ...) are left out by their tag,
-role, class or id before anything is scored.
+role, class or id before anything is scored, unless the article itself is in them: a name may also
+describe the layout of a whole page.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tidelake.llm.words import slices
 
 #: Elements whose content is never text of the article.
 DROPPED = frozenset(
-    "script style noscript template head title nav header footer aside form button select textarea iframe svg canvas "
+    "script style noscript template head title nav header footer aside button select textarea iframe svg canvas "
     "object embed audio video dialog menu datalist".split()
 )
 #: Elements whose content is not markup: it ends at the first closing tag of the same name.
@@ -50,6 +51,13 @@ AROUND = re.compile(
     r"replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+#: Names that tell of such a part without being one, and the heading of an article.
+BESIDE = re.compile(
+    r"(?<![^\s_-])(?:(?:has|no|with|without)[_-]+\S*|comments?[_-]+(?:open|closed)(?!\S)|(?:article|entry|post|story)[_-]+header(?!\S))", re.I
+)
+HEADER = re.compile(r"(?<![^\s_-])header(?![^\s_-])", re.I)
+#: Names of what readers wrote, which is often longer than the article.
+READERS = re.compile(r"(?<![^\s_-])(?:comments?|commentlist|disqus|replies|respond)(?![^\s_-])", re.I)
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*\"[^\"]*(?:\"|\Z)|=\s*'[^']*(?:'|\Z)|=)*)(?:>|\Z)", re.S
 )
@@ -62,31 +70,69 @@ _WHOLE = frozenset(("html", "body", "main", "article"))
 class Element:
     """An element: its children are elements and strings, in order."""
 
-    __slots__ = ("tag", "parent", "children", "out", "points", "chars", "links", "marked")
+    __slots__ = ("tag", "parent", "children", "out", "points", "chars", "links", "marked", "in_article")
 
-    def __init__(self, tag: str, parent: Element | None, out: bool):
+    def __init__(self, tag: str, parent: Element | None, out: bool, marked: float = 0.0):
         self.tag, self.parent, self.out = tag, parent, out
         self.children: list[Element | str] = []
-        self.points, self.chars, self.links, self.marked = 0.0, 0, 0, False
+        self.points, self.chars, self.links = 0.0, 0, 0
+        #: The share of the page's text above which the element stays in spite of its name; 0 without such a name.
+        self.marked = marked
+        self.in_article: bool = tag == "article" or (parent is not None and parent.in_article)
 
 
-def _around(tag: str, attributes: str) -> bool:
-    if tag in DROPPED:
-        return True
-    if not attributes or tag in _WHOLE:
-        return False
-    for name, *values in LABEL.findall(attributes):
+def _around(tag: str, attributes: str, in_article: bool) -> tuple[bool, float]:
+    """Whether an element is never article text, and ``Element.marked``."""
+    if tag in DROPPED and not (tag == "header" and in_article):
+        return True, 0.0
+    marked = 0.5 if tag == "form" else 0.0
+    for name, *values in LABEL.findall(attributes) if attributes else ():
         value = "".join(values)
         if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value.lower() == "true"):
-            return True
+            return tag not in _WHOLE, 0.0
         if name.lower() in ("class", "id", "role") and AROUND.search(value):
-            return True
-    return False
+            value = BESIDE.sub("", value)
+            if AROUND.search(HEADER.sub("", value) if in_article else value):
+                marked = max(marked, 0.9 if READERS.search(value) else 0.5)
+    return False, marked
+
+
+def _leave_out_marked(elements: list[Element]) -> None:
+    """Leave out the elements whose name says so, but not one that the page's article is in.
+
+    That is one with most of the page's text outside links, or with an article or main element when
+    none stands elsewhere.  ``elements`` has parents before their children, the root first.
+    """
+    if not any(e.marked and e.tag not in _WHOLE for e in elements):
+        return
+    prose, holds, inside = {}, set(), set()
+    for e in elements:
+        if e.parent is not None and (id(e.parent) in inside or (e.parent.marked and e.parent.tag not in _WHOLE)):
+            inside.add(id(e))
+    elsewhere = False
+    for e in reversed(elements):
+        if e.out:
+            continue
+        text = prose.get(id(e), 0) + sum(len(c.strip()) for c in e.children if isinstance(c, str))
+        prose[id(e)] = text = 0 if e.tag == "a" else text
+        if e.tag in ("article", "main") and not e.marked and text:
+            holds.add(id(e))
+            elsewhere = elsewhere or id(e) not in inside
+        if e.parent is not None:
+            prose[id(e.parent)] = prose.get(id(e.parent), 0) + text
+            if id(e) in holds:
+                holds.add(id(e.parent))
+    total = prose[id(elements[0])]
+    for e in elements:
+        if e.marked and e.tag not in _WHOLE and not e.out:
+            most = prose[id(e)] > e.marked * total and not (elsewhere and e.marked > 0.5)
+            e.out = not (most or (id(e) in holds and not elsewhere))
 
 
 def parse(html: str) -> Element:
     """The tree of a page.  Unclosed and misplaced tags are mended the way browsers do it."""
     root = here = Element("html", None, False)
+    elements = [root]
     at, skip_to = 0, None
     for token in TOKEN.finditer(html):
         if token.start() < at:
@@ -121,13 +167,16 @@ def parse(html: str) -> Element:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        child = Element(tag, here, here.out or _around(tag, token.group(3)))
+        out, marked = _around(tag, token.group(3), here.in_article)
+        child = Element(tag, here, here.out or out, marked)
+        elements.append(child)
         if not child.out or tag not in VOID:
             here.children.append(child)
         if tag not in VOID:
             here = child
     if at < len(html) and not here.out:
         here.children.append(html[at:])
+    _leave_out_marked(elements)
     return root
 
 
@@ -206,7 +255,8 @@ def main_text(html: str | None) -> str:
         for child in best.parent.children:
             if not isinstance(child, str) and child is not best and not child.out:
                 links = _link_characters(child) / max(1, child.chars)
-                if child.points * (1 - links) >= least or (child.tag == "p" and links < 0.25) or child.tag in ("article", "h1"):
+                titled = child.tag == "h1" or any(not isinstance(c, str) and c.tag == "h1" for c in child.children)
+                if child.points * (1 - links) >= least or (child.tag == "p" and links < 0.25) or child.tag == "article" or titled:
                     kept.add(id(child))
     out = []
     for holder, text in found:
