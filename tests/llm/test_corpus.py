@@ -482,3 +482,29 @@ def test_pipeline_stages_feed_each_other(spark, data_dir):
         assert 0 < out.count() <= before
         before = out.count()
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_pipeline_stages_keep_rows_without_a_doc_id_of_their_own(spark, data_dir):
+    import corpus_pipeline
+
+    folder = os.path.join(data_dir, "sf0.001")
+    rng = np.random.default_rng(21)
+    one, two, three, four = (prose(60, rng) for _ in range(4))
+    rows = [(None, one), (None, two), (7, three), (7, four), (None, f"{three}  "), (8, two), (9, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", None) for i, t in rows], DOCUMENTS)
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+        out = stage(spark, docs, folder)
+        assert out.columns == docs.columns
+        got = [(r.doc_id, r.text.strip()) for r in out.collect()]
+        assert sorted(t for _, t in got) == sorted(["", one, two, three, four])
+        assert {(None, one), (8, two), (7, four), (9, "")} <= set(got)
+    given = spark.read.parquet(f"{folder}/documents.parquet")
+    expected = corpus_pipeline.quality(spark, given, folder).count()
+    repeated = given.withColumn("doc_id", F.when(F.col("doc_id") % 50 != 0, F.col("doc_id")))
+    assert abs(corpus_pipeline.quality(spark, repeated, folder).count() - expected) <= 0.05 * expected
+
+
+def test_exact_duplicates_keep_one_where_the_fullest_has_no_doc_id(spark):
+    docs = spark.createDataFrame([(None, "a  b", "en", "s", None), (3, "a b", "en", "s", None), (None, "c", "en", "s", None)], DOCUMENTS)
+    got = {(r.doc_id, r.keep_id, r.kept) for r in exact.exact_duplicates(docs).collect()}
+    assert got == {(None, 3, False), (3, 3, True), (None, None, True)}

@@ -128,7 +128,7 @@ def exact_duplicates(
     """Group documents whose texts are equal apart from blanks; the fullest original stays.
 
     Returns one row per row of ``documents``: doc_id, keep_id (of the row with the most characters
-    in its original text, then the smallest doc_id), group_size, kept and text_sha256 (of the text
+    in its original text, then the smallest doc_id; null only if no row has a doc_id), group_size, kept and text_sha256 (of the text
     without blanks).  A null text counts as empty, and all empty texts are equal.  An empty table
     gives no rows; other columns are ignored.  Rows that repeat a doc_id with the same text are
     copies of one another: each counts in group_size and each is kept or dropped by its doc_id.
@@ -157,10 +157,10 @@ def exact_duplicates(
     best = stored(
         marks.groupBy(*group).agg(
             F.count(F.lit(1)).alias("group_size"),
-            F.min(F.struct((-F.col("n_chars")).alias("n"), "doc_id")).getField("doc_id").alias("keep_id"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), (-F.col("n_chars")).alias("n"), "doc_id")).getField("doc_id").alias("keep_id"),
         ),
         "exact-groups",
     )
     return marks.join(best, group).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
