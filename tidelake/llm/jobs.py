@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm import exact, html, importance, mixing, near, packing, rules, toxicity, warc
+from tidelake.llm import exact, html, importance, mixing, near, packing, pieces, rules, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +65,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     where = warc.archive_folder(pages)
     return warc.read_records(warc.write_archives(pages, where), where).drop("url", "html")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids in a SentencePiece vocabulary, and of the text read back from them."""
+    encoded = pieces.encode_documents(_table(spark, folder, "documents"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
