@@ -28,9 +28,23 @@ def test_reader_options_carry_fetch_size_and_hide_the_password():
     assert "secret" not in repr(PG)
 
 
+@pytest.mark.parametrize(
+    "lower, upper, requested, starts",
+    [
+        (1, 101, 10, [11, 21, 31, 41, 51, 61, 71, 81, 91]),  # nothing left over
+        (1, 2090, 10, [213, 421, 629, 837, 1045, 1253, 1461, 1669, 1877]),  # 9 left over: 4 before the first boundary
+        (0, 106, 10, [13, 23, 33, 43, 53, 63, 73, 83, 93]),  # 6 left over, 3 at each end
+        (1, 4, 10, [2, 3]),  # a narrow span gives fewer ranges
+        (5, 5, 10, []),
+        (-7, 8, 4, [-3, 0, 3]),
+    ],
+)
+def test_range_boundaries(lower, upper, requested, starts):
+    assert KeyRanges(lower, upper, requested).starts() == starts
+
+
 def test_range_predicates_cover_every_key_once():
-    ranges = KeyRanges(1, 100, 10)
-    preds = ranges.predicates('"k"')
+    preds = KeyRanges(1, 101, 10).predicates('"k"')
     assert len(preds) == 10
     assert preds[0] == '"k" < 11 OR "k" IS NULL'
     assert preds[1] == '"k" >= 11 AND "k" < 21'
@@ -38,10 +52,8 @@ def test_range_predicates_cover_every_key_once():
 
 
 def test_range_index_matches_the_predicates(spark):
-    ranges = KeyRanges(1, 2090, 10)
-    assert ranges.stride == 209
-    df = spark.createDataFrame([(None,), (-5,), (1,), (209,), (210,), (1881,), (1882,), (5000,)], "k bigint")
-    got = [r.p for r in df.select(ranges.index(F.col("k")).alias("p")).collect()]
+    df = spark.createDataFrame([(None,), (-5,), (1,), (212,), (213,), (1876,), (1877,), (5000,)], "k bigint")
+    got = [r.p for r in df.select(KeyRanges(1, 2090, 10).index(F.col("k")).alias("p")).collect()]
     assert got == [0, 0, 0, 0, 1, 8, 9, 9]
 
 

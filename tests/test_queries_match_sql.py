@@ -5,7 +5,7 @@ import os
 import pytest
 
 from sql_check import compare
-from tidelake.jobs import audit, changes, feed, history, ingestion, quality, reads, streams
+from tidelake.jobs import audit, changes, discovery, feed, history, ingestion, quality, reads, streams, upkeep
 
 CASES = [
     (audit.audited_publish, audit.AUDIT_REPORT_SQL),
@@ -75,6 +75,10 @@ CASES = [
     (streams.stream_feed_ingest, feed.ACCEPTED_FEED_LINES_SQL),
     (streams.stream_change_volume_hourly, changes.HOURLY_CHANGE_VOLUME_SQL),
     (streams.stream_incremental_bookings, reads.BOOKINGS_UPDATED_AFTER_WATERMARK_SQL),
+    (discovery.range_digest_reconciliation, discovery.DIFFERING_RANGES_SQL),
+    (discovery.undeclared_foreign_keys, discovery.COLUMN_REFERENCES_SQL),
+    (upkeep.change_lake_maintenance, upkeep.KEPT_CHANGES_SQL),
+    (upkeep.atomic_table_refresh, upkeep.VENDORS_AFTER_EACH_REFRESH_SQL),
 ]
 
 

@@ -80,7 +80,7 @@ class KeyCuts:
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """N equal-width ranges over [lower, upper] with stride floor(U/N) - floor(L/N).
+    """N ranges of equal width floor((U - L) / N); the first and last share what is left over.
 
     When the key span U - L is smaller than the requested count, the count shrinks to the span
     (at least 1), so narrow tables never get empty ranges by construction.
@@ -99,12 +99,13 @@ class KeyRanges:
 
     @property
     def stride(self) -> int:
-        n = self.count
-        return self.upper // n - self.lower // n
+        return (self.upper - self.lower) // self.count
 
     def starts(self) -> list[int]:
         """Start of each range after the first (the boundaries, in key order)."""
-        return [self.lower + i * self.stride for i in range(1, self.count)]
+        left_over = self.upper - self.lower - self.count * self.stride
+        first = self.lower + self.stride + left_over // 2
+        return [first + i * self.stride for i in range(self.count - 1)]
 
     def index(self, key: Column) -> Column:
         """The range index of ``key``: 0 for NULL and low keys, ``count - 1`` for high keys."""

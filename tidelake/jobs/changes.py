@@ -134,7 +134,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY lsn DESC) AS
 SELECT booking_id, lsn, op, vendor_id, status, total_amount, changed_at, n AS n_changes FROM r WHERE rn = 1
 """
 
-_MERGED_BOOKINGS_CTE = """
+MERGED_BOOKINGS_CTE = """
 d AS (SELECT DISTINCT * FROM booking_changes WHERE {cutoff}),
 lastc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY lsn DESC) AS rn FROM d)
           WHERE rn = 1),
@@ -154,16 +154,16 @@ merged AS (
   WHERE l.booking_id IS NULL OR l.op <> 'd')
 """
 
-MERGED_BOOKINGS_SQL = "WITH " + _MERGED_BOOKINGS_CTE.format(cutoff="TRUE") + " SELECT * FROM merged"
+MERGED_BOOKINGS_SQL = "WITH " + MERGED_BOOKINGS_CTE.format(cutoff="TRUE") + " SELECT * FROM merged"
 
 BOOKINGS_AS_OF_SQL = (
-    "WITH " + _MERGED_BOOKINGS_CTE.format(cutoff="changed_at <= TIMESTAMP '2024-12-15 00:00:00'")
+    "WITH " + MERGED_BOOKINGS_CTE.format(cutoff="changed_at <= TIMESTAMP '2024-12-15 00:00:00'")
     + " SELECT * FROM merged"
 )
 
 BACKFILLED_TOTALS_SQL = " UNION ALL ".join(
     f"SELECT DATE '{day}' AS run_date, count(*) AS n_bookings, sum(total_amount)::DECIMAL(20,2) AS total_amount FROM (WITH "
-    + _MERGED_BOOKINGS_CTE.format(cutoff=f"changed_at <= TIMESTAMP '{day} {RUN_HOUR}'")
+    + MERGED_BOOKINGS_CTE.format(cutoff=f"changed_at <= TIMESTAMP '{day} {RUN_HOUR}'")
     + " SELECT * FROM merged)"
     for day in MISSED_DATES
 )
@@ -190,7 +190,7 @@ FROM (SELECT DISTINCT * FROM booking_changes)
 WHERE epoch_us(received_at) - epoch_us(changed_at) > 3600000000
 """
 
-SNAPSHOT_DIFF_SQL = "WITH " + _MERGED_BOOKINGS_CTE.format(cutoff="TRUE") + """
+SNAPSHOT_DIFF_SQL = "WITH " + MERGED_BOOKINGS_CTE.format(cutoff="TRUE") + """
 SELECT coalesce(o.booking_id, m.booking_id) AS booking_id,
        CASE WHEN o.booking_id IS NULL THEN 'insert' WHEN m.booking_id IS NULL THEN 'delete' ELSE 'update' END
          AS change_kind

@@ -156,19 +156,19 @@ LARGE_BOOKINGS_SQL = "SELECT booking_id, total_amount FROM pg_bookings WHERE tot
 _RANGES_CTE = """
 s AS (SELECT min({key}) AS lo, max({key}) AS hi FROM pg_bookings),
 n AS (SELECT lo, hi, CASE WHEN hi - lo >= 10 OR hi - lo < 0 THEN 10 ELSE greatest(1, hi - lo) END AS k FROM s),
-st AS (SELECT lo, k, (hi // k) - (lo // k) AS stride FROM n)
+st AS (SELECT k, (hi - lo) // k AS stride, lo + (hi - lo) // k + (hi - lo - k * ((hi - lo) // k)) // 2 AS inner_start FROM n)
 """
+# The range of a key: those before the first inner boundary, and NULL keys, are in range 0.
+_RANGE_OF = """CASE WHEN {key} IS NULL OR {key} < st.inner_start OR st.k = 1 THEN 0
+     ELSE least(st.k - 1, 1 + (({key} - st.inner_start) // st.stride)) END"""
 
 BOOKINGS_BY_READ_RANGE_SQL = "WITH " + _RANGES_CTE.format(key="booking_id") + """
-SELECT b.*, CAST(CASE WHEN b.booking_id IS NULL OR b.booking_id < st.lo THEN 0
-                      ELSE least(st.k - 1, (b.booking_id - st.lo) // st.stride) END AS INTEGER) AS read_partition
+SELECT b.*, CAST(""" + _RANGE_OF.format(key="b.booking_id") + """ AS INTEGER) AS read_partition
 FROM pg_bookings b, st
 """
 
 VENDOR_RANGE_SKEW_SQL = "WITH " + _RANGES_CTE.format(key="vendor_id") + """,
-r AS (SELECT CASE WHEN b.vendor_id IS NULL OR b.vendor_id < st.lo THEN 0
-                  ELSE least(st.k - 1, (b.vendor_id - st.lo) // st.stride) END AS p
-      FROM pg_bookings b, st),
+r AS (SELECT """ + _RANGE_OF.format(key="b.vendor_id") + """ AS p FROM pg_bookings b, st),
 c AS (SELECT p, count(*) AS n FROM r GROUP BY p)
 SELECT CAST(g.p AS INTEGER) AS read_partition, coalesce(c.n, 0) AS n_rows,
        coalesce(c.n, 0) / (SELECT count(*) FROM pg_bookings) AS share
