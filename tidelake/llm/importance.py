@@ -20,6 +20,7 @@ from tidelake.llm.mixing import uniform
 from tidelake.llm.samples import sample_rows
 from tidelake.llm.tables import stored
 from tidelake.llm.words import slices, utf8
+from tidelake.operators.numbering import number_rows
 
 GRAM = 4
 BUCKET_BITS = 16
@@ -118,7 +119,7 @@ def resample(
 
     Target text is a sample of at most ``target_limit`` documents with ``labels.quality`` = 1; it
     bounds the model's labelled part only, the raw model counts every document.  ``k`` documents are
-    kept: those with the greatest key (log weight plus Gumbel noise), ties by smaller doc_id.  Without
+    kept: those with the greatest key (log weight plus Gumbel noise), ties by smaller doc_id, rows without one last.  Without
     ``k`` it is the number that rejection sampling would accept if a document could be ``tolerance``
     times likelier raw than as a target and still be sure to stay, so clean documents stay.
 
@@ -142,6 +143,9 @@ def resample(
         return scores.withColumn("kept", F.lit(False))
     cut = kth_greatest(scores, "key", k)
     spare = k - scores.where(F.col("key") > cut).count()
-    tied = [r[0] for r in scores.where(F.col("key") == cut).orderBy("doc_id").select("doc_id").limit(min(spare, 10_000)).collect()]
-    last = tied[-1] if tied else None
-    return scores.withColumn("kept", (F.col("key") > cut) | ((F.col("key") == cut) & (F.col("doc_id") <= last)))
+    tied = scores.where(F.col("key") == cut)
+    if tied.count() == spare:
+        return scores.withColumn("kept", F.col("key") >= cut)
+    numbered = number_rows(tied, [F.col("doc_id").asc_nulls_last()], "place")
+    decided = scores.where(F.col("key") != cut).withColumn("kept", F.col("key") > cut)
+    return decided.unionByName(numbered.withColumn("kept", F.col("place") <= spare).drop("place"))

@@ -2,7 +2,7 @@
 
 Each source gets a mean repetition rate: its target share of the mixture over the share it has.  A
 document's number of copies is the value at which the Poisson distribution of that mean passes a
-number between 0 and 1 drawn by hashing its id.  So the same document is repeated the same number of
+number between 0 and 1 drawn by hashing its id and text.  So the same document is repeated the same number of
 times in every run, documents are drawn independently of one another, and no counting across tasks
 is needed.  The copies are then dealt out and ordered by a hash: a global shuffle.
 """
@@ -82,7 +82,7 @@ def mix_sources(
     Returns the columns of ``documents`` and ``copy`` (1, 2, ...).  A document may get no copy: that
     is how a source is thinned.  A null source is a source of its own; a null text has one character
     fewer than none to offer and is mixed like any other row.  Rows that repeat a doc_id and text get
-    the same number of copies.  An empty table gives no rows.  A column that is already called
+    the same number of copies; rows without a doc_id are told apart by their text.  An empty table gives no rows.  A column that is already called
     ``copy`` is replaced.
 
     A rate above ``LARGEST_MEAN`` is split into equal parts that are drawn one by one: the sum of
@@ -95,9 +95,9 @@ def mix_sources(
         rates = F.broadcast(rates)
     rates = rates.select(F.col("source").alias("__source"), F.col("parts").alias("__parts"), F.col("cdf").alias("__cdf"))
     docs = documents.drop("copy")
-    draws = F.transform(F.sequence(F.lit(0), F.col("__parts") - 1), lambda i: uniform(F.col("doc_id"), F.lit("copies"), seed=F.lit(seed) + i))
+    draws = F.transform(F.sequence(F.lit(0), F.col("__parts") - 1), lambda i: uniform(F.col("doc_id"), F.col("text"), F.lit("copies"), seed=F.lit(seed) + i))
     copies = F.aggregate(draws, F.lit(0), lambda n, draw: n + F.size(F.filter("__cdf", lambda p: p <= draw)))
     drawn = docs.join(rates, F.col("source").eqNullSafe(F.col("__source"))).withColumn("__copies", copies).where("__copies > 0")
     repeated = drawn.select(*(F.col(f"`{c}`") for c in docs.columns), F.explode(F.sequence(F.lit(1), "__copies")).alias("copy"))
-    place = F.xxhash64("doc_id", "copy", F.lit(seed))
+    place = F.xxhash64("doc_id", "text", "copy", F.lit(seed))
     return repeated.withColumn("__place", place).repartition("__place").sortWithinPartitions("__place").drop("__place")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.llm.tables import stored
+from tidelake.llm.tables import rows_with_own_ids, stored
 from tidelake.llm.words import mix, slices, window_hashes, word_hashes
 
 BANDS = 25
@@ -30,6 +30,8 @@ ROWS = 5
 BLOCK = 256
 #: So many of the commonest runs of each batch are counted, to put them last in a bag's order.
 COMMON = 1024
+#: So many of the commonest runs of all are sent to every task for that order (16 bytes each).
+MOST_COMMON = 1 << 17
 #: Bins of a bag's outline, the number of its runs whose hash falls into each.
 BINS = 256
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -296,11 +298,15 @@ def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(runs[top].view(np.int64)), pa.array(n[top])], names=["run", "n"])
 
 
-def rarest_runs(bag: bytes, common: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The first runs of a bag, rare ones before common ones, and how many runs there are from each on.
+def rarest_runs(
+    bag: bytes, common: np.ndarray, counts: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first runs of a bag, rare ones before common ones, how many runs there are from each on, and
+    which of them the bag shares with larger ones.
 
-    All bags are put into the same order.  Bags that overlap by t share at least t of the runs of
-    each, so the first they share is among the first 1 - t of both.  The k-th occurrence of a run
+    All bags are put into the same order.  Bags that overlap by t share at least t of the runs of the
+    larger and 2t / (1 + t) of those of the smaller one.  So the first run that they share is among the
+    first 1 - t of the larger and the first (1 - t) / (1 + t) of the smaller bag.  The k-th occurrence of a run
     counts as a run of its own.  ``common`` is sorted; ``counts`` says how common its runs are.
     """
     pairs = np.frombuffer(bag, dtype=[("h", "<u8"), ("n", "<u4")])
@@ -310,20 +316,23 @@ def rarest_runs(bag: bytes, common: np.ndarray, counts: np.ndarray, threshold: f
         at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
         often = np.where(common[at] == hashes, counts[at], 0)
     size = int(n.sum())
-    order = np.argsort(np.repeat(often, n), kind="stable")[: size - int(np.ceil(threshold * size - 1e-6)) + 1]
+    first = lambda share: size - int(np.ceil(share * size - 1e-6)) + 1
+    order = np.argsort(np.repeat(often, n), kind="stable")[: first(threshold)]
     occurrence = np.arange(size) - np.repeat(np.cumsum(n) - n, n)
     runs = mix(np.repeat(hashes, n)[order] + occurrence[order].astype(np.uint64) * _GOLDEN)
-    return runs, size - np.arange(len(order))
+    place = np.arange(len(order))
+    return runs, size - place, place < first(2 * threshold / (1 + threshold))
 
 
 def _rarest(common: np.ndarray, counts: np.ndarray, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "bag"):
             found = [rarest_runs(bag, common, counts, threshold) for bag in batch.column(3).to_pylist()]
-            each = np.repeat(np.arange(batch.num_rows), [len(runs) for runs, _ in found])
-            runs, rest = (np.concatenate(x) for x in zip(*found))
+            each = np.repeat(np.arange(batch.num_rows), [len(runs) for runs, _, _ in found])
+            runs, rest, leading = (np.concatenate(x) for x in zip(*found))
             columns = [batch.column(k).take(pa.array(each)) for k in range(3)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(runs.view(np.int64)), pa.array(rest)], names=["doc_id", "root", "n_runs", "run", "rest"])
+            columns += [pa.array(runs.view(np.int64)), pa.array(rest), pa.array(leading)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "root", "n_runs", "run", "rest", "leading"])
 
     return run
 
@@ -331,51 +340,53 @@ def _rarest(common: np.ndarray, counts: np.ndarray, threshold: float):
 def _across_large_buckets(members: DataFrame, bag_of: DataFrame, threshold: float) -> DataFrame:
     """All plausible pairs of two classes among the documents of buckets of more than ``BLOCK``.
 
-    Two documents that overlap enough share one of their rarest runs, so those that share such a run
-    form a group.  The classes of a group are dealt into parts, and every two parts meet in a block of
-    their own; only parts of the group's largest class do not meet, for they have nothing to link.
+    Two documents that overlap enough share one of their rarest runs, which is a leading one of the smaller
+    document.  So the documents with a run form a group in which only pairs with a leading member count;
+    runs of a template that lead in no document bring nobody together.  A group is dealt into parts by
+    whether a document leads and whether it is of the group's largest class, and two parts meet in a block of
+    their own if they can hold such a pair of two classes.
     """
     large = members.join(_mixed(members).where(f"n > {BLOCK}"), ["band", "key"], "left_semi").select("doc_id", "root", "n_runs").distinct()
     large = stored(large.join(bag_of.select("doc_id", "bag"), "doc_id"), "large-buckets")
     common = large.select("bag").mapInArrow(_common_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    common = common.where(f"n > {BLOCK}").toArrow()
+    common = common.where(f"n > {BLOCK}").orderBy(F.col("n").desc(), "run").limit(MOST_COMMON).toArrow()
     runs, counts = common["run"].to_numpy().view(np.uint64), common["n"].to_numpy()
     order = np.argsort(runs)
-    rarest = large.mapInArrow(_rarest(runs[order], counts[order], threshold), "doc_id long, root long, n_runs long, run long, rest long")
-    rarest = stored(rarest, "rarest-runs")
-    classes = rarest.groupBy("run", "root").agg(F.count(F.lit(1)).alias("n"))
-    groups = classes.groupBy("run").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("top")).where("n > top.n")
-    groups = groups.select("run", F.col("top.root").alias("top"), F.ceil((F.col("n") - F.col("top.n")) / BLOCK).alias("others"), F.ceil(F.col("top.n") / BLOCK).alias("tops"))
+    schema = "doc_id long, root long, n_runs long, run long, rest long, leading boolean"
+    rarest = stored(large.mapInArrow(_rarest(runs[order], counts[order], threshold), schema), "rarest-runs")
+    classes = rarest.groupBy("run", "root").agg(F.count(F.lit(1)).alias("n"), F.count_if("leading").alias("leads"))
+    groups = classes.groupBy("run").agg(
+        F.sum("n").alias("n"), F.sum("leads").alias("leads"), F.max(F.struct("n", "root", "leads")).alias("top")
+    )
+    groups = groups.where("n > top.n AND leads > 0")
+    # Documents by kind: others that lead, leading ones of the largest class, others, the rest of that class.
+    members_of = ["leads - top.leads", "top.leads", "n - top.n - leads + top.leads", "top.n - top.leads"]
+    parts = [F.ceil(F.expr(f"({members}) / {BLOCK}")) for members in members_of]
+    ends = [sum(parts[: k + 1]) for k in range(4)]
+    groups = groups.select("run", F.col("top.root").alias("top"), *(end.alias(f"end{k}") for k, end in enumerate(ends)))
     dealt = rarest.join(groups, "run")
-    draw = F.xxhash64("doc_id", "run")
     is_top = F.col("root") == F.col("top")
-    dealt = dealt.withColumn("part", F.when(is_top, F.col("others") + F.pmod(draw, "tops")).otherwise(F.pmod(draw, "others")))
-    meets = F.sequence(F.lit(0).cast("long"), F.when(is_top, F.col("others")).otherwise(F.col("others") + F.col("tops")) - 1)
-    dealt = dealt.withColumn("other", F.explode(meets)).where("part != other")
+    kind = F.when(F.col("leading"), is_top.cast("int")).otherwise(2 + is_top.cast("int"))
+    begin = lambda k: F.col(f"end{k - 1}") if k else F.lit(0)
+    draw = F.xxhash64("doc_id", "run")
+    part = F.lit(None)
+    for k in range(4):
+        part = F.when(kind == k, begin(k) + F.pmod(draw, F.col(f"end{k}") - begin(k))).otherwise(part)
+    dealt = dealt.withColumns({"kind": kind, "part": part})
+    # Leading others meet all; leading ones of the largest class meet the others; the rest meet those that lead.
+    meets = (
+        (F.col("kind") == 0)
+        | (F.col("other") < F.col("end0"))
+        | ((F.col("kind") == 1) & F.col("other").between(F.col("end1"), F.col("end2") - 1))
+        | ((F.col("kind") == 2) & (F.col("other") < F.col("end1")))
+    )
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("end3") - 1))).where(meets & (F.col("part") != F.col("other")))
     block = F.xxhash64("run", F.least("part", "other"), F.greatest("part", "other")).alias("block")
     return _plausible(dealt.select(block, "doc_id", "root", "n_runs", "rest"), bag_of, threshold)
 
 
-def near_duplicates(
-    documents: DataFrame,
-    threshold: float = 0.8,
-    shingle: int = 5,
-    bands: int = BANDS,
-    rows: int = ROWS,
-) -> DataFrame:
-    """Classes of documents whose bags of ``shingle``-word runs overlap by ``threshold`` or more.
-
-    Returns one row per row of ``documents``: doc_id, class_id (the least doc_id of the class),
-    class_size and kept (whether it is the document that stays, the one named by class_id).
-    Words are separated by blanks.  A text of fewer than ``shingle`` words is one run, so it matches
-    only the same words; all texts without a word, null ones included, are copies of one another.
-    An empty table gives no rows.
-
-    Equal bags are merged first, so that thousands of copies cost as much as one.  Every document
-    of a bucket is then compared with the bucket's first and last, and members that are still in
-    different classes with each other.  Buckets of more than ``BLOCK`` documents do so in two steps:
-    within random blocks, and then all that are still apart, found by the rare runs they share.
-    """
+def _classes(documents: DataFrame, threshold: float, shingle: int, bands: int, rows: int) -> DataFrame:
+    """``near_duplicates`` of documents whose doc_id is a number of their own."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sketches = stored(
         texts.mapInArrow(_sketch(shingle, bands, rows), "doc_id long, b1 long, b2 long, n_runs long, bands array<long>"), "sketches"
@@ -404,3 +415,34 @@ def near_duplicates(
     sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
     classes = stored(classes.join(sizes, "class_id").select(*bag, "class_id", "class_size"), "classes")
     return sketches.join(classes, bag).select("doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+
+
+def near_duplicates(
+    documents: DataFrame,
+    threshold: float = 0.8,
+    shingle: int = 5,
+    bands: int = BANDS,
+    rows: int = ROWS,
+) -> DataFrame:
+    """Classes of documents whose bags of ``shingle``-word runs overlap by ``threshold`` or more.
+
+    Returns one row per row of ``documents``: doc_id, class_id (the least doc_id of the class),
+    class_size and kept (whether it is the document that stays, the one named by class_id).
+    Words are separated by blanks.  A text of fewer than ``shingle`` words is one run, so it matches
+    only the same words; all texts without a word, null ones included, are copies of one another.
+    An empty table gives no rows; other columns are ignored.  Where a doc_id is missing or repeated, each row is a
+    document of its own, class_id is the doc_id of the row that stays, and rows without a doc_id stay last.
+
+    Equal bags are merged first, so that thousands of copies cost as much as one.  Every document
+    of a bucket is then compared with the bucket's first and last, and members that are still in
+    different classes with each other.  Buckets of more than ``BLOCK`` documents do so in two steps:
+    within random blocks, and then all that are still apart, found by the rare runs they share.
+    """
+    numbered = rows_with_own_ids(documents, "text")
+    if numbered is None:
+        return _classes(documents, threshold, shingle, bands, rows)
+    found = _classes(numbered.select(F.col("row").alias("doc_id"), "text"), threshold, shingle, bands, rows)
+    own = numbered.select("row", F.col("doc_id").alias("own_id"))
+    first = numbered.select(F.col("row").alias("first"), F.col("doc_id").alias("first_id"))
+    found = found.join(own, F.col("doc_id") == F.col("row")).join(first, F.col("class_id") == F.col("first"))
+    return found.select(F.col("own_id").alias("doc_id"), F.col("first_id").alias("class_id"), "class_size", "kept")

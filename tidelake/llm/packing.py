@@ -42,6 +42,23 @@ def encoder(ranks_path: str):
     return _encoders[ranks_path]
 
 
+def encode(encoding, text: str, ranks_path: str) -> np.ndarray:
+    """The ids of a text.
+
+    The fast encoder cannot split texts with some hundred thousand blanks in a row; the vocabulary's
+    ``.json`` file, which lies beside its ranks, can.
+    """
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        other = ranks_path.removesuffix(".tiktoken") + ".json"
+        if other not in _encoders:
+            from tokenizers import Tokenizer
+
+            _encoders[other] = Tokenizer.from_file(other)
+        return np.array(_encoders[other].encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def sentence_ends(encoding) -> np.ndarray:
     """For each token id, whether a sentence or line ends with it."""
     marks = (b".", b"!", b"?", b"\n", b".\n")
@@ -161,7 +178,7 @@ def _pack(ranks_path: str, size: int, block: int, sentence_penalty: float, inner
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), np.uint32(END_OF_DOCUMENT))
+                ids = np.append(encode(encoding, text.as_py() or "", ranks_path), np.uint32(END_OF_DOCUMENT))
                 held.append((doc, 0, len(ids), ids))
                 waiting += len(ids)
                 if waiting >= block:

@@ -173,14 +173,20 @@ def _read(folder: str, gap: int, most: int):
     return run
 
 
-def read_records(index: DataFrame, folder: str, gap: int = 1 << 16, most: int = 1 << 22) -> DataFrame:
+def read_records(
+    index: DataFrame, folder: str, gap: int = 1 << 16, most: int = 1 << 22, task_bytes: int = 1 << 26
+) -> DataFrame:
     """Read the records that ``index`` names, whole or any selection of its rows.
 
     Ranges of one file are read in order; those up to ``gap`` bytes apart are one read, of at most
-    ``most`` bytes unless a single record is longer.  Returns page_id, payload_bytes, payload_digest,
+    ``most`` bytes unless a single record is longer.  A task reads about ``task_bytes``, or less while that
+    would leave others idle.  Returns page_id, payload_bytes, payload_digest,
     record_type, refers_to, url and html (null for revisits, whose payload is that of refers_to).
     """
-    spans = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The index is small beside what it names, so the number of tasks follows the bytes to be read.
+    total = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-total // task_bytes))
+    spans = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, html string"
     return spans.mapInArrow(_read(folder, gap, most), schema)
 
