@@ -3,7 +3,8 @@
 A page becomes a tree of elements.  Every paragraph earns points for its length and commas and
 passes them on: in full to its parent, half to its grandparent and less to each element above.  An
 element's points are discounted by the share of its text that is links.  The element with the most
-points is the article; siblings whose own points come close, or that read like prose, belong to it.
+points is the article's core; what stands beside it or beside an element around it belongs to the article
+if its own points come close or it reads like prose, and so does all that lies between two such parts.
 Parts that are never article text (menus, adverts, forms, comments, ...) are left out by their tag,
 role, class or id before anything is scored, unless the article itself is in them: a name may also
 describe the layout of a whole page.
@@ -12,6 +13,7 @@ describe the layout of a whole page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -63,6 +65,8 @@ TOKEN = re.compile(
 )
 LABEL = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 _BLANKS = re.compile(r"\s+")
+#: Elements whose text is prose, a list or a heading rather than a label of the page.
+PROSE = frozenset("p li blockquote pre dd dt figcaption h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold the page as a whole are kept whatever their class says.
 _WHOLE = frozenset(("html", "body", "main", "article"))
 
@@ -70,15 +74,16 @@ _WHOLE = frozenset(("html", "body", "main", "article"))
 class Element:
     """An element: its children are elements and strings, in order."""
 
-    __slots__ = ("tag", "parent", "children", "out", "points", "chars", "links", "marked", "in_article")
+    __slots__ = ("tag", "parent", "children", "out", "points", "chars", "links", "prose", "titled", "marked", "in_article")
 
     def __init__(self, tag: str, parent: Element | None, out: bool, marked: float = 0.0):
         self.tag, self.parent, self.out = tag, parent, out
         self.children: list[Element | str] = []
-        self.points, self.chars, self.links = 0.0, 0, 0
+        #: Points, and the characters of all text, of links and of prose; whether there is a main heading.
+        self.points, self.chars, self.links, self.prose, self.titled = 0.0, 0, 0, 0, tag == "h1"
         #: The share of the page's text above which the element stays in spite of its name; 0 without such a name.
         self.marked = marked
-        self.in_article: bool = tag == "article" or (parent is not None and parent.in_article)
+        self.in_article: bool = tag in ("article", "main") or (parent is not None and parent.in_article)
 
 
 def _around(tag: str, attributes: str, in_article: bool) -> tuple[bool, float]:
@@ -133,7 +138,16 @@ def parse(html: str) -> Element:
     """The tree of a page.  Unclosed and misplaced tags are mended the way browsers do it."""
     root = here = Element("html", None, False)
     elements = [root]
-    at, skip_to = 0, None
+    opened: Counter[str] = Counter()  # how many elements of each tag are open
+
+    def back_to(node: Element) -> Element:
+        above = here
+        while above is not node:
+            opened[above.tag] -= 1
+            above = above.parent
+        return node
+
+    at = 0
     for token in TOKEN.finditer(html):
         if token.start() < at:
             continue
@@ -144,25 +158,25 @@ def parse(html: str) -> Element:
         if not tag or tag in ("html", "body"):
             continue
         if closing:
-            node = here
-            while node is not root and node.tag != tag:
-                node = node.parent
-            if node is not root:
-                here = node.parent
+            if opened[tag]:
+                node = here
+                while node.tag != tag:
+                    node = node.parent
+                here = back_to(node.parent)
             continue
         if tag in BLOCKS:  # a block ends an open paragraph
             node = here
             while node is not root and node.tag not in BLOCKS:
                 node = node.parent
             if node.tag == "p":
-                here = node.parent
-        if tag in IMPLIED_ENDS:
+                here = back_to(node.parent)
+        if tag in IMPLIED_ENDS and any(opened[end] for end in IMPLIED_ENDS[tag][0]):
             ends, limits = IMPLIED_ENDS[tag]
             node, stop = here, None
             while node is not root and node.tag not in limits:
                 stop = node if node.tag in ends else stop
                 node = node.parent
-            here = stop.parent if stop is not None else here
+            here = back_to(stop.parent) if stop is not None else here
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -174,6 +188,7 @@ def parse(html: str) -> Element:
             here.children.append(child)
         if tag not in VOID:
             here = child
+            opened[tag] += 1
     if at < len(html) and not here.out:
         here.children.append(html[at:])
     _leave_out_marked(elements)
@@ -210,62 +225,112 @@ def blocks(node: Element) -> Iterator[tuple[Element, str]]:
             stack.append((child, iter(child.children)))
 
 
-def _link_characters(node: Element) -> int:
-    total, stack = 0, [(node, False)]
+def score(root: Element, found: list[tuple[Element, str]]) -> list[Element]:
+    """Give every element its points and counts; returns the elements with text, parents first.
+
+    Each element adds itself to its parent once, from the leaves upwards.
+    """
+    for holder, text in found:
+        node = holder if holder.tag in ("div", "section", "article", "main", "td", "html") else holder.parent or holder
+        node.points += 1 + text.count(",") + min(len(text) / 100, 30)
+        holder.chars += len(text)
+        holder.prose += len(text) if holder.tag in PROSE else 0
+    order, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        stack.extend(c for c in node.children if not isinstance(c, str) and not c.out)
+    for node in reversed(order):
+        if node.tag == "a":
+            node.links = _characters(node)
+        if node.parent is not None:
+            above = node.parent
+            above.points += node.points / 2
+            above.chars += node.chars
+            above.links += node.links
+            above.prose += node.prose
+            above.titled = above.titled or node.titled
+    return [node for node in order if node.points]
+
+
+def _characters(node: Element) -> int:
+    """All characters below a link; links do not nest, so each is counted once."""
+    total, stack = 0, [node]
     while stack:
-        top, inside = stack.pop()
-        for child in top.children:
+        for child in stack.pop().children:
             if isinstance(child, str):
-                total += len(child) if inside else 0
+                total += len(child)
+            elif not child.out and child.tag != "a":
+                stack.append(child)
             elif not child.out:
-                stack.append((child, inside or child.tag == "a"))
+                total += child.links
     return total
 
 
-def main_element(root: Element) -> tuple[Element, list[tuple[Element, str]]]:
-    """The element that holds the article, and the page's blocks."""
-    found = list(blocks(root))
-    for holder, text in found:
-        points = 1 + text.count(",") + min(len(text) / 100, 30)
-        node, share = (holder.parent or holder) if holder.tag not in ("div", "section", "article", "main", "td", "html") else holder, 1.0
-        while node is not None:
-            node.points += points * share
-            node.chars += len(text)
-            node, share = node.parent, share / 2
-    scored, stack = [], [root]
-    while stack:
-        node = stack.pop()
-        if node.points:
-            links = _link_characters(node) if node is not root else 0
-            scored.append((node.points * (1 - min(1.0, links / max(1, node.chars))), -len(scored), node))
-            stack.extend(c for c in node.children if not isinstance(c, str) and not c.out)
-    # An explicit article element wins over what stands around it.
-    articles = [s for s in scored if s[2].tag in ("article", "main")]
-    return max(articles or scored, default=(0, 0, root))[2], found
+def link_share(node: Element) -> float:
+    return min(1.0, node.links / max(1, node.chars))
+
+
+def core_element(scored: list[Element]) -> Element:
+    """The element with the most points outside links.
+
+    An explicit article element wins over what stands around it, but not a mere teaser: it must have the main
+    heading or at least half of the text of the element that would win without it.
+    """
+    worth = lambda node: node.points * (1 - link_share(node))
+    best = max(scored, key=worth)
+    explicit = [node for node in scored if node.tag in ("article", "main") and (node.titled or 2 * node.chars >= best.chars)]
+    return max(explicit, key=worth, default=best)
+
+
+def article_parts(core: Element) -> set[int]:
+    """The ids of the core and of the elements beside it, or beside an element around it, that belong to it."""
+    kept = {id(core)}
+    least = max(10.0, core.points * 0.2)
+    inner, outer = core, core.parent
+    while outer is not None:
+        for child in outer.children:
+            if isinstance(child, str) or child is inner or child.out or child.marked or not child.chars:
+                continue
+            if child.tag == "article" and not core.in_article and not child.titled:
+                continue  # a teaser of another page
+            links = link_share(child)
+            reads = child.prose > 0.5 * child.chars and links < 0.25 and (child.tag in PROSE or not core.in_article)
+            if child.points * (1 - links) >= least or reads or child.tag == "article" or child.titled:
+                kept.add(id(child))
+        if core.in_article:  # the page says where the article ends; only what is next to it may belong to it
+            break
+        inner, outer = outer, outer.parent
+    return kept
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks joined by blank lines, or an empty text."""
     if not html:
         return ""
-    best, found = main_element(parse(html))
-    least = max(10.0, best.points * 0.2)
-    kept = {id(best)}
-    if best.parent is not None:
-        for child in best.parent.children:
-            if not isinstance(child, str) and child is not best and not child.out:
-                links = _link_characters(child) / max(1, child.chars)
-                titled = child.tag == "h1" or any(not isinstance(c, str) and c.tag == "h1" for c in child.children)
-                if child.points * (1 - links) >= least or (child.tag == "p" and links < 0.25) or child.tag == "article" or titled:
-                    kept.add(id(child))
-    out = []
-    for holder, text in found:
-        node: Element | None = holder
-        while node is not None and id(node) not in kept:
-            node = node.parent
-        if node is not None:
-            out.append(text)
-    return "\n\n".join(out)
+    root = parse(html)
+    found = list(blocks(root))
+    scored = score(root, found)
+    if not scored:
+        return ""
+    core = core_element(scored)
+    kept, around = article_parts(core), {id(core)}
+    node = core
+    while node.parent is not None:
+        node = node.parent
+        around.add(id(node))
+    # Of each element: whether it belongs to the article, or is named as a part beside it.
+    place: dict[int, tuple[bool, bool]] = {}
+    stack = [(root, False, False)]
+    while stack:
+        node, belongs, beside = stack.pop()
+        belongs = belongs or id(node) in kept
+        beside = beside or (node.marked > 0 and node.tag not in _WHOLE and id(node) not in around and not belongs)
+        place[id(node)] = belongs, beside
+        stack.extend((c, belongs, beside) for c in node.children if not isinstance(c, str) and not c.out)
+    inside = [k for k, (holder, _) in enumerate(found) if place[id(holder)][0]]
+    between = found[inside[0] : inside[-1] + 1] if inside else []
+    return "\n\n".join(text for holder, text in between if not place[id(holder)][1])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
