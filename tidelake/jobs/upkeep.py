@@ -1,4 +1,4 @@
-"""Jobs that keep lake tables small, complete and quick to filter."""
+"""Jobs that keep lake tables small, complete and quick to filter, and release them safely."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.masking import mask_pii
 from tidelake.jobs.layout import BOOKING_COLUMNS, POSTGRES, table
+from tidelake.operators.anonymity import coarsen
 from tidelake.operators.changes import dedup_changes
 from tidelake.operators.clustering import cluster_rows
 from tidelake.plans.lake import table_path
@@ -77,6 +78,12 @@ def clustered_lake_layout(spark: SparkSession, folder: str) -> DataFrame:
     return files.join(ranges, "file_no", "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
 
 
+def k_anonymous_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """All bookings for outside analysts, each alike in vendor, time and amount to at least nine others."""
+    bookings = table(spark, folder, "pg_bookings").select("vendor_id", "created_at", "total_amount", "status")
+    return coarsen(bookings, ["vendor_id", "created_at", "total_amount"], k=10)
+
+
 # DuckDB SQL stating the results, over views named after the landed tables.
 
 KEPT_CHANGES_SQL = """
