@@ -109,7 +109,7 @@ def _split_large(rows: DataFrame, names: Sequence[str], k: int, most: int) -> Da
         turn += 1
 
 
-def coarsen(df: DataFrame, columns: Sequence[str], k: int, most: int = 1 << 20) -> DataFrame:
+def coarsen(df: DataFrame, columns: Sequence[str], k: int, most: int = 1 << 16) -> DataFrame:
     """``df`` with each of ``columns`` replaced by its smallest and largest value in the row's group.
 
     The new columns end in ``_from`` and ``_to``; NULL orders below all values.  Every group has at least
