@@ -75,6 +75,7 @@ CASES = [
     (streams.stream_feed_ingest, feed.ACCEPTED_FEED_LINES_SQL),
     (streams.stream_change_volume_hourly, changes.HOURLY_CHANGE_VOLUME_SQL),
     (streams.stream_incremental_bookings, reads.BOOKINGS_UPDATED_AFTER_WATERMARK_SQL),
+    (streams.stalled_bookings_stream, streams.STALLED_BOOKINGS_SQL),
     (discovery.range_digest_reconciliation, discovery.DIFFERING_RANGES_SQL),
     (discovery.undeclared_foreign_keys, discovery.COLUMN_REFERENCES_SQL),
     (upkeep.change_lake_maintenance, upkeep.KEPT_CHANGES_SQL),
