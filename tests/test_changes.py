@@ -3,7 +3,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tidelake.operators.changes import change_history, latest_changes, merge_changes, snapshot_diff
+from tidelake.operators.changes import (
+    apply_summary, change_history, latest_changes, merge_changes, merge_summaries, snapshot_diff, summarize_by_moment,
+)
 from tidelake.operators.maintenance import apply_updates, assign_surrogate_keys, fill_defaults, upsert
 
 VALUES = ["vendor_id", "status", "total_amount"]
@@ -166,3 +168,20 @@ def test_surrogate_keys_do_not_depend_on_input_partitioning(spark):
     assert sorted(a.values()) == list(range(1, 501))
     expected = sorted(rows, key=lambda r: (r[1] is not None, r[1] or dt.datetime.min, r[0]))
     assert [a[r[0]] for r in expected] == list(range(1, 501))
+
+
+def test_summaries_by_moment_give_the_table_as_of_each(spark):
+    snap, changes = data(spark)
+    moments = [t(2), t(3, 12), t(6)]
+    summaries = summarize_by_moment(changes, "booking_id", VALUES, moments)
+    seen = []
+    for moment in moments:
+        known = merge_summaries(summaries.where(F.col("moment") <= F.lit(moment)), "booking_id")
+        got = apply_summary(snap, known, "booking_id", VALUES)
+        assert sorted(map(str, got.collect())) == sorted(map(str, merge_changes(snap, changes, "booking_id", VALUES, as_of=moment).collect()))
+        seen.append({r.booking_id: r.status for r in got.collect()})
+    assert seen == [
+        {1: "confirmed", 2: "pending", 3: "confirmed"},
+        {1: "confirmed", 3: "confirmed"},
+        {1: "confirmed", 2: None, 3: "confirmed"},
+    ]

@@ -7,14 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.functions.stamps import wall_clock_literal
 from tidelake.jobs.layout import AS_OF, BOOKING_VALUES, PREVIOUS_RUN_DATE, RUN_DATE, SNAPSHOT_TIME, table
 from tidelake.operators.changes import (
+    apply_summary,
     change_history,
     dedup_changes,
     late_changes,
     latest_changes,
     merge_changes,
+    merge_summaries,
     snapshot_diff,
+    summarize_by_moment,
 )
 from tidelake.operators.constraints import foreign_key_violations
 from tidelake.plans.lake import read_lake, table_path, write_snapshot
@@ -109,13 +113,17 @@ def backfill_missed_run_dates(spark: SparkSession, folder: str) -> DataFrame:
     Each date is the last kept snapshot with the changes committed by that date's run hour, written
     under its own run date, so a rerun replaces it with the same rows.
     """
-    path = table_path(new_run_dir(spark, "backfill"), "postgres_source", "production.bookings")
+    run = new_run_dir(spark, "backfill")
+    path = table_path(run, "postgres_source", "production.bookings")
     last = SNAPSHOT_TIME.date()
     write_snapshot(table(spark, folder, "pg_bookings"), path, last, replace="partition")
     kept = spark.read.parquet(f"{path}/run_date={last.isoformat()}")
-    for day in MISSED_DATES:
-        then = merge_changes(kept, _changes(spark, folder), KEY, BOOKING_VALUES, as_of=dt.datetime.combine(day, RUN_HOUR))
-        write_snapshot(then, path, day, replace="partition")
+    runs = {day: dt.datetime.combine(day, RUN_HOUR) for day in MISSED_DATES}
+    summarize_by_moment(_changes(spark, folder), KEY, BOOKING_VALUES, list(runs.values())).write.parquet(f"{run}/summaries")
+    summaries = spark.read.parquet(f"{run}/summaries")
+    for day, moment in runs.items():
+        known = merge_summaries(summaries.where(F.col("moment") <= wall_clock_literal(moment)), KEY)
+        write_snapshot(apply_summary(kept, known, KEY, BOOKING_VALUES), path, day, replace="partition")
     totals = read_lake(spark, path).groupBy("run_date").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("total_amount"))
     dates = spark.createDataFrame([(day,) for day in MISSED_DATES], "run_date date")
     return dates.join(totals, "run_date", "left").select(

@@ -36,7 +36,7 @@ def dedup_changes(changes: DataFrame, lsn: str = LSN) -> DataFrame:
 
 def summarize_changes(
     changes: DataFrame,
-    key: str,
+    key: str | list[str],
     values: Sequence[str],
     lsn: str = LSN,
     op: str = OP,
@@ -54,6 +54,18 @@ def summarize_changes(
     )
 
 
+def summarize_by_moment(
+    changes: DataFrame, key: str, values: Sequence[str], moments: Sequence[dt.datetime], changed_at: str = CHANGED_AT
+) -> DataFrame:
+    """Summaries of the changes between successive ``moments``, in one pass over the feed.
+
+    Each has the ``moment`` by which its changes were committed, so the table as of a moment is the
+    snapshot with the merged summaries up to it.  Changes after the last moment are left out.
+    """
+    by = F.coalesce(*[F.when(F.col(changed_at) <= wall_clock_literal(m), wall_clock_literal(m)) for m in sorted(moments)])
+    return summarize_changes(changes.withColumn("moment", by).where("moment IS NOT NULL"), [key, "moment"], values)
+
+
 def merge_summaries(summaries: DataFrame, key: str) -> DataFrame:
     """Combine several summaries of the same key (from different batches) into one."""
     return summaries.groupBy(key).agg(F.max("last").alias("last"), F.min("first").alias("first"))

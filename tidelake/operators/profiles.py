@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, TimestampType
 from pyspark.sql.window import Window
 
 from tidelake.functions.ranges import KeyRanges
@@ -26,19 +25,6 @@ def table_stats(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _comparable(df: DataFrame, name: str) -> Column:
-    """A text form equal exactly when values are equal: instants as epoch microseconds."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, TimestampType):
-        return F.unix_micros(c).cast("string")
-    if isinstance(dtype, BinaryType):
-        return F.hex(c)
-    if isinstance(dtype, StringType):
-        return c
-    return c.cast("string")
-
-
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: n_rows, null_count and exact distinct_count of non-NULL values.
 
@@ -75,8 +61,8 @@ def approx_column_profile(df: DataFrame, table_name: str, lg_config_k: int = 14)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(df.columns):
         aggs += [
-            F.count(F.col(c)).alias(f"__nn{i}"),
-            approx_distinct(_comparable(df, c), lg_config_k).alias(f"__d{i}"),
+            F.count(F.col(f"`{c}`")).alias(f"__nn{i}"),
+            approx_distinct(F.col(f"`{c}`"), lg_config_k).alias(f"__d{i}"),
         ]
     one = df.agg(*aggs)
     entries = F.array(

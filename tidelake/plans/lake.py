@@ -105,15 +105,17 @@ def erase_keys(spark: SparkSession, path: str, gone: DataFrame, key: str) -> lis
     remaining rows are first written beside the lake, then replace the day in one commit, so a
     failure loses none of them and running again finishes the work.
     """
-    gone = gone.select(key).distinct()
+    staging = new_run_dir(spark, "erasure")
+    # Worked out once: the keys may themselves come from the days that are rewritten below.
+    gone.select(key).distinct().write.parquet(f"{staging}/keys")
+    gone = spark.read.parquet(f"{staging}/keys")
     held = spark.read.parquet(path).select(key, RUN_DATE).join(gone, key, "left_semi")
     days = sorted(row[0] for row in held.select(RUN_DATE).distinct().collect())  # one row per day
-    staging = new_run_dir(spark, "erasure")
     for day in days:
         name = f"{RUN_DATE}={day.isoformat()}"
-        spark.read.parquet(f"{path}/{name}").join(gone, key, "left_anti").write.parquet(f"{staging}/{name}")
+        spark.read.parquet(f"{path}/{name}").join(gone, key, "left_anti").write.parquet(f"{staging}/days/{name}")
     for day in days:
-        write_snapshot(spark.read.parquet(f"{staging}/{RUN_DATE}={day.isoformat()}"), path, day, replace="partition")
+        write_snapshot(spark.read.parquet(f"{staging}/days/{RUN_DATE}={day.isoformat()}"), path, day, replace="partition")
     return days
 
 
