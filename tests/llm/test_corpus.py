@@ -228,7 +228,8 @@ def test_factorization_machine_learns_an_interaction():
         texts.append(" ".join([*(["insultword"] if a else []), *(["groupword"] if b else []), *rng.choice(LEXICON[:50], 5)]))
         marks.append(float(a and b))
     hashed, at = toxicity.terms(pa.array(texts))
-    model = toxicity.fit(hashed[: at[2000]], at[:2001], np.array(marks[:2000]))
+    learned = hashed[: at[2000]], at[:2001], np.array(marks[:2000])
+    model = toxicity.fit(*learned, toxicity.select_terms(toxicity.count_terms(*learned), np.mean(learned[2])))
     scores = model.scores(*toxicity.terms(pa.array(texts[2000:])))
     assert ((scores > 0.5) == (np.array(marks[2000:]) > 0)).mean() > 0.98
 
@@ -245,6 +246,15 @@ def test_toxicity_on_held_out_labels(spark, data_dir):
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_toxicity_of_repeated_rows_and_without_labels(spark):
+    docs = documents(spark, ODD_TEXTS)
+    labels = spark.createDataFrame([(0, 1, None)], "doc_id long, quality int, toxic int")
+    model = toxicity.learn_toxicity(docs, labels)
+    scores = [r.score for r in toxicity.score_toxicity(docs.unionAll(docs), model).collect()]
+    assert len(scores) == 2 * len(ODD_TEXTS) and len(set(scores)) == 1 and scores[0] < 0.1
+    assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+
+
 # --- importance resampling
 
 

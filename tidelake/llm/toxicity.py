@@ -69,22 +69,26 @@ class FactorizationMachine(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.margins(used[there], at), -50, 50)))
 
 
-def select_terms(hashed: np.ndarray, at: np.ndarray, y: np.ndarray, most: int) -> np.ndarray:
-    """The hashed terms whose presence depends most on the label, by the chi-squared statistic."""
+def count_terms(hashed: np.ndarray, at: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """By hashed term, in how many texts it occurs and in how many toxic ones."""
     size = 1 << TERM_BITS
-    there = np.bincount(hashed, minlength=size)
-    toxic = np.bincount(hashed[np.repeat(y > 0, np.diff(at))], minlength=size)
-    share = y.mean()
-    expected = there * share
-    score = np.abs(toxic - expected) / np.sqrt(np.maximum(there * share * (1 - share), 1e-9))
+    return np.stack([np.bincount(hashed, minlength=size), np.bincount(hashed[np.repeat(y > 0, np.diff(at))], minlength=size)])
+
+
+def select_terms(counts: np.ndarray, share: float, most: int = 1 << 14) -> np.ndarray:
+    """The hashed terms whose presence depends most on the label, by the chi-squared statistic.
+
+    ``counts`` are those of :func:`count_terms`, and ``share`` is the toxic share of the texts.
+    """
+    there, toxic = counts
+    score = np.abs(toxic - there * share) / np.sqrt(np.maximum(there * share * (1 - share), 1e-9))
     score[(there < 3) | (score < 4)] = 0
     order = np.argsort(-score, kind="stable")[:most]
     return order[score[order] > 0]
 
 
-def fit(hashed: np.ndarray, at: np.ndarray, y: np.ndarray, factors: int = 8, most_terms: int = 1 << 14, epochs: int = 30, seed: int = 3) -> FactorizationMachine:
-    """Fit by adaptive gradient descent on the log loss, in batches of 64 texts."""
-    chosen = select_terms(hashed, at, y, most_terms)
+def fit(hashed: np.ndarray, at: np.ndarray, y: np.ndarray, chosen: np.ndarray, factors: int = 8, epochs: int = 30, seed: int = 3) -> FactorizationMachine:
+    """Fit weights of the ``chosen`` terms by adaptive gradient descent on the log loss, in batches of 64 texts."""
     position = np.zeros(1 << TERM_BITS, np.int32)
     position[chosen] = np.arange(1, len(chosen) + 1)
     rng = np.random.default_rng(seed)
@@ -126,22 +130,50 @@ def fit(hashed: np.ndarray, at: np.ndarray, y: np.ndarray, factors: int = 8, mos
     return model
 
 
-def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per term of a task's texts; the row of term -1 counts the texts themselves."""
+    counts, texts = np.zeros((2, 1 << TERM_BITS), np.int64), np.zeros(2, np.int64)
     for batch in slices(batches, "text"):
-        hashed, at = terms(batch.column(1))
-        lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(hashed))
-        yield pa.RecordBatch.from_arrays([batch.column(0), lists, batch.column(2)], names=["doc_id", "terms", "label"])
+        y = batch.column(2).to_numpy()
+        counts += count_terms(*terms(batch.column(1)), y)
+        texts += (len(y), (y > 0).sum())
+    found = np.flatnonzero(counts[0])
+    columns = [np.append(found, -1), *(np.append(c[found], n) for c, n in zip(counts, texts))]
+    yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["term", "there", "toxic"])
+
+
+def _chosen_terms(chosen: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = np.zeros(1 << TERM_BITS, bool)
+        used[chosen] = True
+        for batch in slices(batches, "text"):
+            hashed, at = terms(batch.column(1), used)
+            lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(hashed))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, batch.column(2)], names=["doc_id", "terms", "label"])
+
+    return run
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, limit: int = 20_000) -> FactorizationMachine:
-    """A model of ``labels.toxic`` from at most ``limit`` labelled documents."""
+    """A model of ``labels.toxic`` from at most ``limit`` labelled documents.
+
+    Tasks count the terms, and Spark's driver receives one row per hashed term, of which there are
+    at most 2^20.  It then gathers only the chosen terms of each text, so long texts need no more
+    memory there.  Without labels every text scores the same low rate.
+    """
     sample = labelled_texts(documents, labels, "toxic", limit).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
-    table = sample.mapInArrow(_terms, "doc_id long, terms array<int>, label int").toArrow().combine_chunks().sort_by("doc_id")
+    counted = sample.mapInArrow(_count, "term long, there long, toxic long").groupBy("term")
+    term, *sums = (c.to_numpy() for c in counted.agg(F.sum("there"), F.sum("toxic")).toArrow().columns)
+    n, toxic = (int(c[term < 0].sum()) for c in sums)
+    if not n:
+        return FactorizationMachine(np.zeros(1 << TERM_BITS, np.int32), -3.0, np.zeros(1), np.zeros((1, 1)))
+    counts = np.zeros((2, 1 << TERM_BITS), np.int64)
+    counts[:, term[term >= 0]] = [c[term >= 0] for c in sums]
+    chosen = select_terms(counts, toxic / n)
+    table = sample.mapInArrow(_chosen_terms(chosen), "doc_id long, terms array<int>, label int").toArrow().combine_chunks().sort_by("doc_id")
     lists = table.column("terms").combine_chunks()
     y = table.column("label").to_numpy().astype(np.float64)
-    if not len(y):
-        return FactorizationMachine(np.zeros(1 << TERM_BITS, np.int32), -3.0, np.zeros(1), np.zeros((1, 1)))
-    return fit(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]), y)
+    return fit(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]), y, chosen)
 
 
 def _score(model: FactorizationMachine):
