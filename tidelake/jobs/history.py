@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.masking import mask_pii
-from tidelake.jobs.layout import POSTGRES, table
+from tidelake.jobs.layout import MYSQL, POSTGRES, table
 from tidelake.operators.changes import snapshot_diff
 from tidelake.plans.lake import erase_keys, read_lake, schema_drift, table_path, write_snapshot
+from tidelake.plans.pseudonyms import rotate_pseudonyms
 from tidelake.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -96,6 +97,23 @@ def erase_deleted_vendors(spark: SparkSession, folder: str) -> DataFrame:
     return read_lake(spark, path).select("vendor_id", "name", "category", "base_price", "run_date")
 
 
+def rotate_lake_pseudonyms(spark: SparkSession, folder: str, key: bytes = b"rotate-2025") -> DataFrame:
+    """Keyed pseudonyms for the vendor names of both sources in every snapshot; the lake read back.
+
+    The MySQL names are still in clear, since their configured column name matched none.  The default
+    key is an example: pass one from a secret store.
+    """
+    postgres = _two_days_of_vendors(spark, folder, "pseudonyms")
+    mysql = table_path(new_run_dir(spark, "pseudonyms"), MYSQL, "vendors")
+    write_snapshot(table(spark, folder, "my_vendors"), mysql, FIRST_DAY, replace="partition")
+    parts = []
+    for source, path, in_clear in ((POSTGRES, postgres, False), (MYSQL, mysql, True)):
+        rotate_pseudonyms(spark, path, "name", key, in_clear)
+        price = F.col("base_price").cast("decimal(12,2)").alias("base_price")
+        parts.append(read_lake(spark, path).select(F.lit(source).alias("source_name"), "run_date", "vendor_id", "name", "category", price))
+    return parts[0].unionByName(parts[1])
+
+
 def missed_by_update_time(old: DataFrame, new: DataFrame, key: str, compare: list[str], updated_at: str = "updated_at") -> DataFrame:
     """Keys that stay wrong if only rows updated after the last full load are taken, and why.
 

@@ -98,12 +98,29 @@ def _union_of_days(spark: SparkSession, path: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read)
 
 
+def read_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
+    """One run date of a lake table with its own columns, without ``run_date``."""
+    return spark.read.parquet(f"{path}/{RUN_DATE}={day.isoformat()}")
+
+
+def replace_days(spark: SparkSession, path: str, days: dict[dt.date, DataFrame]) -> None:
+    """Replace run dates of a lake table by rows that may be worked out from the table itself.
+
+    All of them are first written beside the lake; then each replaces its day in one commit.  A
+    failure leaves every day either as it was or replaced.
+    """
+    staging = new_run_dir(spark, "replaced-days")
+    for day, rows in days.items():
+        rows.write.parquet(f"{staging}/{RUN_DATE}={day.isoformat()}")
+    for day in days:
+        write_snapshot(read_day(spark, staging, day), path, day, replace="partition")
+
+
 def erase_keys(spark: SparkSession, path: str, gone: DataFrame, key: str) -> list[dt.date]:
     """Remove every row whose ``key`` is in ``gone`` from all run dates of a lake table.
 
-    Returns the run dates rewritten: those that held such a row.  A day keeps its own columns.  Its
-    remaining rows are first written beside the lake, then replace the day in one commit, so a
-    failure loses none of them and running again finishes the work.
+    Returns the run dates rewritten: those that held such a row.  A day keeps its own columns.  A
+    failure loses none of the remaining rows, and running again finishes the work.
     """
     staging = new_run_dir(spark, "erasure")
     # Worked out once: the keys may themselves come from the days that are rewritten below.
@@ -111,11 +128,7 @@ def erase_keys(spark: SparkSession, path: str, gone: DataFrame, key: str) -> lis
     gone = spark.read.parquet(f"{staging}/keys")
     held = spark.read.parquet(path).select(key, RUN_DATE).join(gone, key, "left_semi")
     days = sorted(row[0] for row in held.select(RUN_DATE).distinct().collect())  # one row per day
-    for day in days:
-        name = f"{RUN_DATE}={day.isoformat()}"
-        spark.read.parquet(f"{path}/{name}").join(gone, key, "left_anti").write.parquet(f"{staging}/days/{name}")
-    for day in days:
-        write_snapshot(spark.read.parquet(f"{staging}/days/{RUN_DATE}={day.isoformat()}"), path, day, replace="partition")
+    replace_days(spark, path, {day: read_day(spark, path, day).join(gone, key, "left_anti") for day in days})
     return days
 
 
