@@ -26,6 +26,7 @@ CASES = [
     (feed.feed_upsert_bookings, feed.BOOKINGS_UPSERTED_FROM_FEED_SQL),
     (feed.continue_surrogate_keys, feed.CONTINUED_FEED_KEYS_SQL),
     (feed.conform_booking_feed, feed.ACCEPTED_FEED_LINES_SQL),
+    (feed.repair_rejected_feed_lines, feed.REPAIRED_FEED_LINES_SQL),
     (feed.booking_feed_rejects, feed.FEED_REJECTS_SQL),
     (feed.fill_booking_defaults, feed.DEFAULTED_FEED_LINES_SQL),
     (feed.append_feed_to_bookings, feed.BOOKINGS_WITH_FEED_APPENDED_SQL),

@@ -9,6 +9,8 @@ from tidelake.jobs.layout import BOOKING_COLUMNS, NOW, table
 from tidelake.operators.constraints import FieldRule, accepted, check_text_fields, rejected
 from tidelake.operators.maintenance import assign_surrogate_keys, fill_defaults, upsert
 from tidelake.plans.lake import append_batch, read_lake
+from tidelake.plans.repairs import Rewrite, repair_quarantine
+from tidelake.plans.versions import VersionedTable
 from tidelake.workspace import new_run_dir, shared_root
 
 LINE = ["file_name", "line_no"]
@@ -24,6 +26,16 @@ FEED_FIELDS = [r.column for r in FEED_RULES]
 # Column defaults of the bookings table.
 BOOKING_DEFAULTS = {"status": "pending", "updated_at": NOW}
 
+# Broken values that partners write in a form with only one meaning.
+FEED_REWRITES = {
+    "vendor_id": [Rewrite(r"v-[0-9]+", "^v-", "")],
+    "total_amount": [Rewrite(r"-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?", ",", "")],
+    "created_at": [
+        Rewrite(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z", "^(.*)T(.*)Z$", "$1 $2"),
+        Rewrite(r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "^(.*)/(.*)/(.*)$", "$3-$2-$1 00:00:00"),
+    ],
+}
+
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """Each (file, line) once: repeated lines and re-sent files are exact copies."""
@@ -60,6 +72,21 @@ def conform_booking_feed(spark: SparkSession, folder: str) -> DataFrame:
     return accepted(checked, FEED_RULES, LINE + FEED_FIELDS)
 
 
+def repair_rejected_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines whose broken values have only one reading, added to the accepted bookings.
+
+    Lines that still break a rule stay in quarantine as the partner delivered them.
+    """
+    shared_root(spark)
+    run = new_run_dir(spark, "feed-repair")
+    checked = checked_feed(table(spark, folder, "booking_feed")).checkpoint(eager=True)
+    append_batch(accepted(checked, FEED_RULES, LINE + FEED_FIELDS), f"{run}/accepted", "feed")
+    broken = F.coalesce(*[F.col(f"__err_{name}") for name in FEED_FIELDS]).isNotNull()
+    quarantine = VersionedTable(spark, f"{run}/quarantine")
+    quarantine.refresh(checked.where(broken).select(*LINE, *[F.col(f"__raw_{name}").alias(name) for name in FEED_FIELDS]))
+    return repair_quarantine(quarantine, f"{run}/accepted", FEED_REWRITES, FEED_RULES, LINE)
+
+
 def booking_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (distinct line, broken field) with the rule and the raw value."""
     return rejected_lines(table(spark, folder, "booking_feed"))
@@ -151,6 +178,22 @@ dflt AS (SELECT file_name, line_no, booking_id, vendor_id, coalesce(status, 'pen
 
 ACCEPTED_FEED_LINES_SQL = "WITH " + _CHECKED_FEED_CTE + " SELECT * FROM acc"
 
+# A value in one of these forms breaks a rule as it stands, so a line is repaired if it has one and passes.
+REPAIRED_FEED_LINES_SQL = r"""
+WITH r AS (
+  SELECT file_name, line_no, booking_id, status, trim(vendor_id) AS v, trim(total_amount) AS a, trim(created_at) AS c,
+         regexp_full_match(v, 'v-[0-9]+') AS fix_v, regexp_full_match(a, '-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?') AS fix_a,
+         regexp_full_match(c, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z') AS iso,
+         regexp_full_match(c, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AS day
+  FROM booking_feed),
+rewritten AS (
+  SELECT file_name, line_no, booking_id, CASE WHEN fix_v THEN v[3:] ELSE v END AS vendor_id, status,
+         CASE WHEN fix_a THEN replace(a, ',', '') ELSE a END AS total_amount,
+         CASE WHEN iso THEN c[1:10] || ' ' || c[12:19] WHEN day THEN c[7:10] || '-' || c[4:5] || '-' || c[1:2] || ' 00:00:00'
+              ELSE c END AS created_at
+  FROM r WHERE fix_v OR fix_a OR iso OR day),
+""" + _CHECKED_FEED_CTE.replace("booking_feed", "rewritten") + " SELECT * FROM acc"
+
 FEED_REJECTS_SQL = "WITH " + _CHECKED_FEED_CTE + """
 SELECT file_name, line_no, 'booking_id' AS column_name, eb AS broken_rule, raw_b AS raw_value FROM e WHERE eb IS NOT NULL
 UNION ALL SELECT file_name, line_no, 'vendor_id', ev, raw_v FROM e WHERE ev IS NOT NULL
