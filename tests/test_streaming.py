@@ -1,6 +1,9 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
+from tidelake.jobs import streams
 from tidelake.jobs.feed import FEED_RULES, LINE
 from tidelake.operators.changes import merge_changes
 from tidelake.streaming.changes import (
@@ -12,6 +15,7 @@ from tidelake.streaming.incremental import extract_updated, last_commit, poll_in
 VALUES = ["vendor_id", "status", "total_amount"]
 CHG = ("lsn bigint, op string, booking_id bigint, vendor_id bigint, status string, total_amount decimal(10,2), "
        "changed_at timestamp_ntz, received_at timestamp_ntz")
+LINES = "file_name string, line_no bigint, booking_id string, vendor_id string, status string, total_amount string, created_at string"
 SNAP = "booking_id bigint, vendor_id bigint, status string, total_amount decimal(10,2), created_at timestamp_ntz, updated_at timestamp_ntz"
 
 
@@ -112,14 +116,13 @@ def test_hourly_volume_counts_late_changes_in_their_commit_hour(spark, tmp_path)
 
 def test_feed_stream_adds_nothing_for_a_resent_file(spark, tmp_path):
     landing, run = str(tmp_path / "landing"), str(tmp_path / "run")
-    schema = "file_name string, line_no bigint, booking_id string, vendor_id string, status string, total_amount string, created_at string"
     # Made-up partner lines: one good, one with a bad amount.
     lines = [("p/e1.csv", 2, "100", "7", " ok ", "12.50", "2024-11-01 10:00:00"),
              ("p/e1.csv", 3, "101", "7", None, "1e3", "2024-11-01 10:00:00")]
-    write_file(spark, lines, schema, f"{landing}/booking_feed_1.parquet")
+    write_file(spark, lines, LINES, f"{landing}/booking_feed_1.parquet")
     args = (LINE, FEED_RULES, f"{run}/acc", f"{run}/q", f"{run}/ck")
     ingest_feed_stream(file_stream(spark, landing, "booking_feed*"), *args)
-    write_file(spark, lines, schema, f"{landing}/booking_feed_2.parquet")
+    write_file(spark, lines, LINES, f"{landing}/booking_feed_2.parquet")
     ingest_feed_stream(file_stream(spark, landing, "booking_feed*"), *args)
     acc = spark.read.parquet(f"{run}/acc").collect()
     rej = spark.read.parquet(f"{run}/q").collect()
@@ -155,3 +158,19 @@ def test_state_is_kept_on_disk_and_the_session_setting_is_left_alone(spark, tmp_
     assert "spark.sql.streaming.stateStore.providerClass" not in spark.conf.getAll
     with open(f"{run}/ck/offsets/0", encoding="utf-8") as log:
         assert "RocksDBStateStoreProvider" in log.read()
+
+
+@pytest.mark.parametrize("query", [
+    streams.stalled_bookings_stream,
+])
+def test_a_table_may_be_a_folder_of_files(spark, tmp_path, query):
+    # Made-up changes and partner lines.
+    changes = FILES[0] + FILES[1] + [(6, "c", 4, 1, "pending", None, t(1), t(1)), (7, "u", 4, 1, "done", None, t(4), t(4))]
+    lines = [("p/e1.csv", n, str(n), "7", "ok", "12.50", "2024-11-01 10:00:00") for n in range(4)]
+    one, many = str(tmp_path / "one"), str(tmp_path / "many")
+    for name, rows, ddl in [("booking_changes", changes, CHG), ("booking_feed", lines, LINES), ("pg_bookings", [(2, 7, "s", None, t(1), t(1))], SNAP)]:
+        write_file(spark, rows, ddl, f"{one}/{name}.parquet")
+        for part in range(2):
+            write_file(spark, rows[part::2], ddl, f"{many}/{name}.parquet/part-{part}.parquet")
+    want = sorted(map(tuple, query(spark, one).collect()))
+    assert want and sorted(map(tuple, query(spark, many).collect())) == want

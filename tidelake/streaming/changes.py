@@ -21,17 +21,17 @@ from tidelake.streaming.state import run_available
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """Parquet files in ``folder`` whose names match ``pattern``, as a stream, oldest file first.
+    """Parquet tables in ``folder`` whose names match ``pattern``, as a stream, oldest file first.
 
-    Files landing later with a matching name are picked up by the next micro-batch.
+    A table may be one file or a folder of files.  Files landing later with a matching name, or in a
+    matching folder, are picked up by the next micro-batch.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    path = f"{folder.rstrip('/')}/{pattern}"
     return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
+        spark.readStream.schema(spark.read.parquet(path).schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
-        .parquet(folder)
+        .parquet(path)
     )
 
 
