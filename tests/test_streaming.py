@@ -164,6 +164,7 @@ def test_state_is_kept_on_disk_and_the_session_setting_is_left_alone(spark, tmp_
     streams.stalled_bookings_stream,
     streams.stream_change_apply,
     streams.stream_change_dedup,
+    streams.stream_change_volume_hourly,
 ])
 def test_a_table_may_be_a_folder_of_files(spark, tmp_path, query):
     # Made-up changes and partner lines.
