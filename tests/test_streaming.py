@@ -165,6 +165,7 @@ def test_state_is_kept_on_disk_and_the_session_setting_is_left_alone(spark, tmp_
     streams.stream_change_apply,
     streams.stream_change_dedup,
     streams.stream_change_volume_hourly,
+    streams.stream_feed_ingest,
 ])
 def test_a_table_may_be_a_folder_of_files(spark, tmp_path, query):
     # Made-up changes and partner lines.
