@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelake.jobs import upkeep
-from tidelake.operators.anonymity import coarsen
+from tidelake.operators.anonymity import _split_large, coarsen
 
 
 def order(value):
@@ -52,6 +52,18 @@ def test_too_few_rows_are_not_released(spark):
     assert coarsen(frame.limit(0), ["id"], 2).count() == 0
 
 
+def test_a_large_group_is_split_where_its_rows_lie(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for a table that is too large to broadcast
+    try:
+        rows = _split_large(spark.range(0, 2000, 1, 4).toDF("v"), ["v"], 5, 600)
+        assert sorted(r["count"] for r in rows.groupBy("cell").count().collect()) == [500] * 4
+        assert [r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()] == [500] * 4, "no task got all rows"
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_released_bookings(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     values = ["vendor_id", "created_at", "total_amount", "status"]

@@ -74,6 +74,9 @@ def _split_large(rows: DataFrame, names: Sequence[str], k: int, most: int) -> Da
     Each round splits every larger group at the median of a column: above it or, if too few rows are, below
     it.  If neither leaves k rows on both sides, all but some 2k rows have the median itself, and no other
     value of that column can split the group either.
+
+    At first all rows are one group, so what is found for a group goes to its rows by broadcast: brought
+    together by group, they would meet in one task.
     """
     spark = rows.sparkSession
     rows = rows.withColumns({"cell": F.lit(1).cast("long"), "final": F.lit(False)})
@@ -85,10 +88,12 @@ def _split_large(rows: DataFrame, names: Sequence[str], k: int, most: int) -> Da
         middle = rows.where("NOT final").groupBy("cell").agg(
             F.count(F.lit(1)).alias("n"), *(F.percentile_approx(c, 0.5).alias(f"mid_{c}") for c in names)
         )
-        middle = middle.where(F.col("n") > most)
+        path = new_run_dir(spark, "anonymity-medians")
+        middle.where(F.col("n") > most).write.parquet(path)
+        middle = spark.read.parquet(path)
         if middle.isEmpty():
             return rows
-        sides = rows.join(middle, "cell").groupBy("cell", "n", *(f"mid_{c}" for c in names)).agg(
+        sides = rows.join(F.broadcast(middle), "cell").groupBy("cell", "n", *(f"mid_{c}" for c in names)).agg(
             *(F.count_if(F.col(c) > F.col(f"mid_{c}")).alias(f"above_{c}") for c in names),
             *(F.count_if(F.col(c) < F.col(f"mid_{c}")).alias(f"below_{c}") for c in names),
         )
@@ -99,7 +104,7 @@ def _split_large(rows: DataFrame, names: Sequence[str], k: int, most: int) -> Da
             for c in order
         ))
         cuts = sides.select("cell", cut.alias("cut"), F.lit(True).alias("large"))
-        joined = rows.join(cuts, "cell", "left")
+        joined = rows.join(F.broadcast(cuts), "cell", "left")
         value = F.coalesce(*(F.when(F.col("cut.column") == c, F.col(c)) for c in names))
         rows = joined.select(
             *rows.columns[:-2],
@@ -137,10 +142,13 @@ def coarsen(df: DataFrame, columns: Sequence[str], k: int, most: int = 1 << 16)
     schema = df.select(*others).schema
     for end in ends:
         schema = schema.add(end, "long")
-    small = rows.where("NOT final").groupBy("cell").applyInArrow(split, schema)
+    # As many tasks as groups, so that a task gets a few of them however long the table is.
+    small = rows.where("NOT final")
+    n_groups = small.select("cell").distinct().count()
+    small = small.repartition(max(1, n_groups), "cell").groupBy("cell").applyInArrow(split, schema)
     final = rows.where("final")
     ranges = final.groupBy("cell").agg(*(f(v).alias(f"{v}_{end}") for v in names for end, f in (("from", F.min), ("to", F.max))))
-    released = small.unionByName(final.join(ranges, "cell").select(*others, *ends))
+    released = small.unionByName(final.join(F.broadcast(ranges), "cell").select(*others, *ends))
     return released.select(
         *(_from_number(f"{v}_{end}", kinds[c]).alias(f"{c}_{end}") for c, v in zip(columns, names) for end in ("from", "to")), *others
     )
