@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -178,3 +179,22 @@ def test_a_table_may_be_a_folder_of_files(spark, tmp_path, query):
             write_file(spark, rows[part::2], ddl, f"{many}/{name}.parquet/part-{part}.parquet")
     want = sorted(map(tuple, query(spark, one).collect()))
     assert want and sorted(map(tuple, query(spark, many).collect())) == want
+
+
+@pytest.mark.parametrize("query", [
+    streams.stream_change_apply,
+])
+def test_a_finished_stream_leaves_no_state_files_open(spark, tmp_path, query):
+    # Made-up changes and partner lines.
+    lines = [("p/e1.csv", n, str(n), "7", "ok", "12.50", "2024-11-01 10:00:00") for n in range(4)]
+    for name, rows, ddl in [("booking_changes", FILES[0], CHG), ("booking_feed", lines, LINES), ("pg_bookings", [(2, 7, "s", None, t(1), t(1))], SNAP)]:
+        write_file(spark, rows, ddl, f"{tmp_path}/{name}.parquet")
+    before = open_state_stores(spark)
+    assert query(spark, str(tmp_path)).count()
+    assert open_state_stores(spark) <= before
+
+
+def open_state_stores(spark):
+    """Lock files that Spark's process holds: one for each state store that is open."""
+    files = f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/fd"
+    return {path for fd in os.listdir(files) if os.path.islink(f"{files}/{fd}") and (path := os.readlink(f"{files}/{fd}")).endswith("/LOCK")}
