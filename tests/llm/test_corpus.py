@@ -179,6 +179,24 @@ def test_components_of_a_long_chain(spark):
     assert roots == {**{i: 1 for i in range(2, 61)}, 101: 100}
 
 
+def test_further_links_join_classes_without_repeating_their_links(spark, monkeypatch):
+    first = [(i, i - i % 10) for i in range(10, 100) if i % 10]
+    more = [(15, 27), (33, 20), (5, 38), (71, 3), (44, 45), (200, 201)]
+    table = lambda links: spark.createDataFrame(links, "a long, b long")
+    want = {r.node: r.root for r in near.components(table(first + more)).collect()}
+    roots, written, stored = near.components(table(first)), [], near.stored
+
+    def counted(df, label):
+        out = stored(df, label)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(near, "stored", counted)
+    got = near.joined_classes(roots, table(more)).collect()
+    assert {r.node: r.root for r in got} == want and len(got) == len(want)
+    assert max(written) <= len(more)
+
+
 # --- statistics and rules
 
 

@@ -185,13 +185,14 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hands its least neighbour to its greater
     neighbours, then to its lesser ones.  Each is a grouped minimum and a join of narrow rows; a
-    table of links is written after each round, so nothing is gathered or recomputed.
+    table of links is written after each round, so nothing is gathered or recomputed.  Links that come
+    twice in between do no harm: there are never more than before the step.
     """
     edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
     while not _settled(edges):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = stored(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "links")
+        large = stored(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")), "links")
         # Lesser neighbours: all of them, and the node itself, now point at the least one.
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u != v").distinct()
@@ -206,6 +207,19 @@ def _settled(edges: DataFrame) -> bool:
     return not seen.where("out > 1 OR (out > 0 AND into > 0)").head(1)
 
 
+def joined_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` of the links behind ``roots`` and of further ``links`` (a, b) together.
+
+    The further links are taken as links between roots, so only classes that they join are worked on again.
+    """
+    for end in ("a", "b"):
+        known = roots.select(F.col("node").alias(end), "root")
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    again = components(links)
+    moved = roots.join(again.select(F.col("node").alias("root"), F.col("root").alias("moved")), "root", "left")
+    return moved.select("node", F.coalesce("moved", "root").alias("root")).union(again)
+
+
 def _comparable(x: Column, y: Column, threshold: float) -> Column:
     """Whether two bags of these sizes can overlap by ``threshold``: the smaller one bounds what they share."""
     return F.least(x, y) >= threshold * F.greatest(x, y)
@@ -394,23 +408,20 @@ def _classes(documents: DataFrame, threshold: float, shingle: int, bands: int, r
     bag = ["b1", "b2", "n_runs"]
     copies = stored(sketches.groupBy(*bag).agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "copies")
     firsts = sketches.join(copies.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").where("n_runs > 0")
-    buckets = firsts.select("doc_id", "n_runs", F.posexplode("bands").alias("band", "key")).dropDuplicates(["doc_id", "band"])
+    buckets = firsts.select("doc_id", "n_runs", F.posexplode("bands").alias("band", "key"))
     ends = F.struct("doc_id", "n_runs")
     centres = buckets.groupBy("band", "key").agg(F.min(ends).alias("first"), F.max(ends).alias("last")).where("first != last")
     members = stored(buckets.join(centres, ["band", "key"]).select("band", "key", "doc_id", "n_runs", "first", "last"), "buckets")
     needed = members.select("doc_id").distinct()
-    bag_of = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(_bags_as_bytes(shingle), "doc_id long, bag binary, outline binary"), "bags")
+    bag_of = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(_bags_as_bytes(shingle), "doc_id long, bag binary, outline binary"), "bags")
     pairs = members.select(F.col("doc_id").alias("a"), "n_runs", F.explode(F.array("first", "last")).alias("end"))
     pairs = pairs.where((F.col("a") != F.col("end.doc_id")) & _comparable(F.col("n_runs"), F.col("end.n_runs"), threshold))
     pairs = pairs.select("a", F.col("end.doc_id").alias("b"))
-    links = stored(linked(pairs, bag_of, threshold), "links")
+    roots = components(linked(pairs, bag_of, threshold))
     for compare in (_within_blocks, _across_large_buckets):
-        roots = components(links)
         root = roots.withColumnRenamed("node", "doc_id")
         rooted = members.select("band", "key", "doc_id", "n_runs").join(root, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        more = stored(linked(compare(rooted, bag_of, threshold), bag_of, threshold), "links")
-        links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)
-    roots = components(links)
+        roots = joined_classes(roots, linked(compare(rooted, bag_of, threshold), bag_of, threshold))
     classes = copies.join(roots, F.col("rep") == F.col("node"), "left").withColumn("class_id", F.coalesce("root", "rep"))
     sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
     classes = stored(classes.join(sizes, "class_id").select(*bag, "class_id", "class_size"), "classes")
