@@ -3,6 +3,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidelake.jobs import streams
 from tidelake.jobs.feed import FEED_RULES, LINE
@@ -152,6 +153,34 @@ def test_polling_never_splits_equal_update_times(spark, tmp_path):
     assert last_commit(spark, str(tmp_path / "s"))[0] >= 2
 
 
+def test_polling_reads_its_source_equally_often_for_any_number_of_batches(spark, tmp_path):
+    # Rows without a time, a repeated row, and one time that more rows share than a batch takes.
+    hours = [*range(60), *[60] * 25, *range(61, 80), 79, None]
+    rows = [(i if i < 104 else 103, None if h is None else dt.datetime(2024, 11, 2) + dt.timedelta(hours=h)) for i, h in enumerate(hours)]
+    table = spark.createDataFrame(rows, "booking_id bigint, updated_at timestamp_ntz").repartition(3)
+
+    def poll(most):
+        reads = spark.sparkContext.accumulator(0)
+
+        def counted(parts):
+            reads.add(1)
+            yield from parts
+
+        run = tmp_path / str(most)
+        df = table.mapInArrow(counted, table.schema)
+        got = poll_incremental(df, "updated_at", f"{run}/lake", f"{run}/state", dt.datetime(2024, 11, 1), most)
+        assert sorted(map(tuple, got.collect())) == sorted(r for r in rows if r[1])
+        batches = spark.read.parquet(f"{run}/lake").groupBy("batch").agg(F.count("*").alias("n"), F.min("updated_at"), F.max("updated_at"))
+        return reads.value, [tuple(r) for r in batches.orderBy("batch").collect()]
+
+    few, many = poll(40), poll(10)
+    assert [n for _, n, _, _ in few[1]] == [40, 20, 40, 5]
+    assert [n for _, n, _, _ in many[1]] == [*[10] * 6, 25, 10, 10]
+    for batches in (few[1], many[1]):
+        assert all(earlier[3] < later[2] for earlier, later in zip(batches, batches[1:]))
+    assert few[0] == many[0]
+
+
 def test_state_is_kept_on_disk_and_the_session_setting_is_left_alone(spark, tmp_path):
     feed, run = str(tmp_path / "feed"), str(tmp_path / "run")
     land(spark, feed, 0)

stream_incremental_bookings: a backlog is read once for all its batches

Symptom: Every batch of the poll read the whole bookings table twice, so the work grew with the table times the number of batches.
Evidence: 2,000,000 bookings with 183,426 newer than the watermark, taken in 4 batches: 18.2 million rows read, in 9 scans of the table.
Fix: If more rows are waiting than one batch takes, they are written once in time order; each batch finds its limit and its rows in the few files that hold them. Batches, limits and commits are as before.
Effect: at 1 GB of input CPU 661 -> 312 s, shuffle 0.04 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 14.16 -> 1.50 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7198 -> 687 s, shuffle 0.97 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 480.01 -> 8.86 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 748 -> 290 s, shuffle 0.04 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 14.09 -> 1.49 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -11,6 +11,8 @@ commit and redoes at most the uncommitted batch.  Readers see only committed bat
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tidelake.functions.stamps import wall_clock_literal
+from tidelake.workspace import new_run_dir
 
 EPOCH = dt.datetime(1970, 1, 1)
 COMMIT_SCHEMA = StructType([StructField("batch", LongType(), False), StructField("watermark", StringType(), False)])
@@ -48,6 +51,10 @@ def read_committed(spark: SparkSession, lake: str, state: str) -> DataFrame:
     return df.where(F.col("batch") <= F.lit(last)).drop("batch")
 
 
+def _moment(micros: int) -> dt.datetime:
+    return EPOCH + dt.timedelta(microseconds=micros)
+
+
 def _micros(df: DataFrame, ts: str) -> Column:
     """``ts`` as microseconds since 1970: of the instant, or of the wall clock if it has no zone."""
     if isinstance(df.schema[ts].dataType, TimestampType):
@@ -75,7 +82,7 @@ def _write_batch(rows: DataFrame, ts: str, lake: str, batch: int) -> tuple[int,
     observed = rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max(_micros(rows, ts)).alias("hi"))
     observed.write.mode("overwrite").parquet(f"{lake}/batch={batch}")
     got = obs.get
-    return int(got["n"]), None if got["hi"] is None else EPOCH + dt.timedelta(microseconds=int(got["hi"]))
+    return int(got["n"]), None if got["hi"] is None else _moment(int(got["hi"]))
 
 
 def extract_updated(
@@ -107,7 +114,65 @@ def _next_bound(remaining: DataFrame, ts: str, most: int) -> dt.datetime | None:
     if not last:
         return None
     whole = len(last) == 1 or first.count() <= most
-    return EPOCH + dt.timedelta(microseconds=int(last[0 if whole else 1]["t"]))
+    return _moment(int(last[0 if whole else 1]["t"]))
+
+
+class _TimeRange(NamedTuple):
+    """A file of staged rows: its first and last time, how many rows it has, and where it lies."""
+
+    first: dt.datetime
+    last: dt.datetime
+    rows: int
+    path: str
+
+
+def _stage_by_time(rows: DataFrame, ts: str, files: int) -> list[_TimeRange]:
+    """Write ``rows`` once, in about ``files`` files that follow one another in time.
+
+    Equal times are told apart by the partition they were read in, so that a bulk update, which gives
+    very many rows one time, is spread over several tasks and files.
+    """
+    path = new_run_dir(rows.sparkSession, "backlog")
+    parts = rows.withColumn("__part", F.spark_partition_id()).repartitionByRange(files, ts, "__part")
+    parts.drop("__part").write.parquet(path)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    time = _micros(staged, ts)
+    ranges = staged.groupBy(F.col("_metadata.file_name").alias("name")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    found = ranges.collect()  # one row per file
+    return sorted(_TimeRange(_moment(r["first"]), _moment(r["last"]), r["n"], f"{path}/{r['name']}") for r in found)
+
+
+def _batches(df: DataFrame, ts: str, mark: dt.datetime, most: int) -> Iterator[tuple[DataFrame, dt.datetime]]:
+    """The rows of ``df`` after ``mark`` in batches of at most ``most``, each with its greatest ``ts``.
+
+    More rows than one batch takes are staged in time order first.  Each batch then reads only the few
+    files that hold its rows, so ``df`` is read equally often for any number of batches.
+    """
+    remaining = df.where(F.col(ts) > _point(df, ts, mark))
+    n, newest = remaining.agg(F.count(F.lit(1)), F.max(_micros(df, ts))).first()
+    if n == 0:
+        return
+    if n <= most:
+        bound = _moment(newest)
+        yield remaining.where(F.col(ts) <= _point(df, ts, bound)), bound
+        return
+    files = _stage_by_time(remaining, ts, -(-n // most))
+    staged = df.sparkSession.read.schema(df.schema)
+    while files:
+        # Enough files for a full batch and one row more, even if the first has hardly any row left.
+        near, later_rows = [], -files[0].rows
+        for file in files:
+            near.append(file.path)
+            later_rows += file.rows
+            if later_rows > most:
+                break
+        bound = _next_bound(staged.parquet(*near).where(F.col(ts) > _point(df, ts, mark)), ts, most)
+        rows = staged.parquet(*[file.path for file in files if file.first <= bound])
+        yield rows.where((F.col(ts) > _point(df, ts, mark)) & (F.col(ts) <= _point(df, ts, bound))), bound
+        files = [file for file in files if file.last > bound]
+        mark = bound
 
 
 def poll_incremental(
@@ -124,12 +189,12 @@ def poll_incremental(
     the rows of all committed batches.
     """
     spark = df.sparkSession
-    while True:
-        last, committed = last_commit(spark, state)
-        remaining = df.where(F.col(ts) > _point(df, ts, committed or initial))
-        bound = _next_bound(remaining, ts, max_rows_per_batch)
-        if bound is None:
-            break
-        _write_batch(remaining.where(F.col(ts) <= _point(df, ts, bound)), ts, lake, last + 1)
-        _commit(spark, state, last + 1, bound)
+    last, committed = last_commit(spark, state)
+    mark, polled = committed or initial, None
+    while polled != last:
+        polled = last
+        for rows, mark in _batches(df, ts, mark, max_rows_per_batch):
+            last += 1
+            _write_batch(rows, ts, lake, last)
+            _commit(spark, state, last, mark)
     return read_committed(spark, lake, state)
