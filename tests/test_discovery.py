@@ -1,8 +1,10 @@
 """Keys, references and differing ranges found from values, compared with plain searches of small tables."""
 
+import datetime as dt
 import itertools
 import os
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -53,6 +55,32 @@ def test_references_need_a_unique_column_and_nearly_all_values(spark):
     assert ("c", "parent", "p", "id") in got
 
 
+def test_references_of_every_type_with_missing_repeated_and_odd_values(spark):
+    nan = float("nan")
+    day = lambda n: dt.datetime(2024, 3, n)
+    left = [
+        (1, 0.0, "a", Decimal("1.50"), day(1), day(1), b"x", None),
+        (2, nan, "A", Decimal("2.00"), day(2), day(2), b"y", None),
+        (3, 1.5, " a", Decimal("3.00"), day(3), day(3), None, None),
+        (3, None, None, None, None, None, None, None),
+    ]
+    right = [(1, 0.0, "a", Decimal("1.5"), day(1), day(1), b"x", None), (2, nan, "A", Decimal("2"), day(2), day(2), b"y", None),
+             (3, -0.0, "", None, day(4), None, b"", None)]
+    kinds = "i int, f double, s string, d decimal(9,2), t timestamp, n timestamp_ntz, b binary, e int"
+    found = column_references({"l": spark.createDataFrame(left, kinds), "r": spark.createDataFrame(right, kinds)}, coverage=0.6)
+    assert {tuple(r)[:6] for r in found.collect()} == {
+        ("l", "i", "r", "i", 3, 3),
+        ("l", "f", "r", "f", 3, 2), ("r", "f", "l", "f", 3, 2),
+        ("l", "s", "r", "s", 3, 2), ("r", "s", "l", "s", 3, 2),
+        ("l", "d", "r", "d", 3, 2), ("r", "d", "l", "d", 2, 2),
+        ("l", "t", "r", "t", 3, 2), ("r", "t", "l", "t", 3, 2),
+        ("l", "n", "r", "n", 3, 2), ("r", "n", "l", "n", 2, 2),
+        ("l", "b", "r", "b", 2, 2), ("r", "b", "l", "b", 3, 2),
+    }
+    # Lists of columns are built for the few cases of shared values, not for every value.
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+
+
 def test_vendor_keys_are_found_unprompted(spark, data_dir):
     got = {tuple(r)[:4] for r in discovery.undeclared_foreign_keys(spark, os.path.join(data_dir, "sf0.001")).collect()}
     assert {("pg_bookings", "vendor_id", "pg_vendors", "vendor_id"), ("my_bookings", "vendor_id", "my_vendors", "vendor_id")} <= got

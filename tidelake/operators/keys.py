undeclared_foreign_keys: values are grouped once, as numbers and times

Symptom: Tasks held far more than the values they compared, and spilled to disk when tables grew.
Evidence: Every value was kept as text together with the names of its type, table and column, written to storage, and then grouped again into lists of columns. On 4,136,000 rows in four tables 296 MB were shuffled, and the largest task held 134 MB.
Fix: The columns of one type are grouped by value once, in their own type, with one count for each column. Pairs are then counted from the few cases of columns that share values, so no lists are built for single values and nothing is written in between.
Effect: at 1 GB of input CPU 1686 -> 350 s, shuffle 2.92 -> 0.80 GB, spill 1.26 -> 0.00 GB, read 1.75 -> 0.73 GB, longest task 25 -> 5 s, peak JVM execution memory of a task 705 -> 336 MB; at 6 GB of input CPU 6850 -> 1382 s, shuffle 16.82 -> 4.62 GB, spill 17.00 -> 1.02 GB, read 10.40 -> 4.37 GB, longest task 54 -> 17 s, peak JVM execution memory of a task 738 -> 839 MB; with hot keys, at 1 GB of input CPU 1279 -> 366 s, shuffle 2.92 -> 0.80 GB, spill 1.33 -> 0.00 GB, read 1.75 -> 0.72 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 705 -> 336 MB.

@@ -8,15 +8,17 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, TimestampNTZType, TimestampType
+from pyspark.sql.window import Window
 
 from tidelake.workspace import new_run_dir
 
 
-def _as_text(column: str, kind: DataType) -> Column:
-    """A value as text that differs for different values of its type, in any session time zone."""
-    value = F.unix_micros(column) if isinstance(kind, TimestampType) else F.col(column)
-    return value.cast("string")
+def _comparable(column: str, kind: DataType) -> Column:
+    """A value to group by: numbers and times as they are, all else as text, which differs if the value does."""
+    if isinstance(kind, (IntegralType, DecimalType, DateType, TimestampType, TimestampNTZType)):
+        return F.col(column)
+    return F.col(column).cast("string")
 
 
 def column_references(tables: Mapping[str, DataFrame], coverage: float = 0.9) -> DataFrame:
@@ -26,39 +28,44 @@ def column_references(tables: Mapping[str, DataFrame], coverage: float = 0.9) ->
     column, NULL aside), n_found (those that occur in the second) and their quotient, coverage.  Only a
     column with values, none of them on two rows, can be referred to.
 
-    Every value meets the list of columns that hold it, so one pass finds all pairs; the list is never longer
-    than the number of columns.
+    The columns of one type are grouped by value once, with the rows of each column counted side by side,
+    so a task holds only a value and a few numbers.  Values that the same columns hold, once or more
+    often, are then alike; the pairs are counted from these few cases.
     """
+    columns = [(name, f) for name, df in tables.items() for f in df.schema.fields]
+    kinds: dict[str, list[int]] = {}
+    for i, (_, f) in enumerate(columns):
+        kinds.setdefault(f.dataType.simpleString(), []).append(i)
     parts = []
-    for name, df in tables.items():
-        for f in df.schema.fields:
-            key = F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name")).alias("column")
-            kind = F.lit(f.dataType.simpleString()).alias("kind")
-            parts.append(df.where(F.col(f.name).isNotNull()).select(kind, key, _as_text(f.name, f.dataType).alias("value")))
-    values = reduce(DataFrame.unionAll, parts).groupBy("kind", "value", "column").agg(F.count(F.lit(1)).alias("n"))
-    spark = values.sparkSession
-    path = new_run_dir(spark, "column-values")
-    values.write.parquet(path)
-    values = spark.read.parquet(path)
-    columns = values.groupBy("column").agg(F.count(F.lit(1)).alias("n_values"), F.max("n").alias("most"))
-    holders = values.groupBy("kind", "value").agg(F.collect_list("column").alias("columns"))
-    pairs = holders.select(F.explode("columns").alias("column"), "columns").select("column", F.explode("columns").alias("ref"))
-    found = pairs.where(F.col("column") != F.col("ref")).groupBy("column", "ref").agg(F.count(F.lit(1)).alias("n_found"))
-    unique = columns.where("most = 1").select(F.col("column").alias("ref"))
+    for same in kinds.values():
+        values = reduce(DataFrame.unionAll, [
+            tables[name].where(F.col(f.name).isNotNull()).select(F.lit(i).alias("column"), _comparable(f.name, f.dataType).alias("value"))
+            for i, (name, f) in enumerate(columns) if i in same
+        ])
+        counts = values.groupBy("value").agg(*[F.least(F.count_if(F.col("column") == i), F.lit(2)).alias(f"n{i}") for i in same])
+        cases = counts.groupBy(*[f"n{i}" for i in same]).agg(F.count(F.lit(1)).alias("n"))
+        holders = [F.when(F.col(f"n{i}") > 0, F.struct(F.lit(i).alias("column"), F.col(f"n{i}").alias("rows"))) for i in same]
+        parts.append(cases.select("n", F.array_compact(F.array(*holders)).alias("holders")))
+    pairs = reduce(DataFrame.unionAll, parts).select("n", F.explode("holders").alias("one"), "holders")
+    pairs = pairs.select("n", "one.column", F.explode("holders").alias("other"))
+    found = pairs.groupBy("column", F.col("other.column").alias("ref")).agg(
+        F.sum("n").alias("n_found"), F.max("other.rows").alias("most")
+    )
+    # A column shares all its values with itself: that gives their number, and whether one is on two rows.
+    found = found.withColumns({
+        "n_values": F.max("n_found").over(Window.partitionBy("column")),
+        "most": F.max("most").over(Window.partitionBy("ref")),
+    })
+    names = F.array(*[F.struct(F.lit(name).alias("table"), F.lit(f.name).alias("column")) for name, f in columns])
     share = F.col("n_found") / F.col("n_values")
-    return (
-        found.join(unique, "ref")
-        .join(columns, "column")
-        .where(share >= coverage)
-        .select(
-            "column.table_name",
-            "column.column_name",
-            F.col("ref.table_name").alias("ref_table"),
-            F.col("ref.column_name").alias("ref_column"),
-            "n_values",
-            "n_found",
-            share.alias("coverage"),
-        )
+    return found.where((F.col("column") != F.col("ref")) & (F.col("most") == 1) & (share >= coverage)).select(
+        names[F.col("column")]["table"].alias("table_name"),
+        names[F.col("column")]["column"].alias("column_name"),
+        names[F.col("ref")]["table"].alias("ref_table"),
+        names[F.col("ref")]["column"].alias("ref_column"),
+        "n_values",
+        "n_found",
+        share.alias("coverage"),
     )
 
 
