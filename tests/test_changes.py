@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tidelake.jobs import changes as jobs
 from tidelake.operators.changes import (
     apply_summary, change_history, latest_changes, merge_changes, merge_summaries, snapshot_diff, summarize_by_moment,
 )
@@ -185,3 +186,21 @@ def test_summaries_by_moment_give_the_table_as_of_each(spark):
         {1: "confirmed", 3: "confirmed"},
         {1: "confirmed", 2: None, 3: "confirmed"},
     ]
+
+
+def test_backfill_writes_all_missed_dates_together_even_one_without_rows(spark, tmp_path, monkeypatch):
+    snap, changes = data(spark)
+    gone = [(20 + i, "d", i, None, None, None, t(7, 12), t(7, 12)) for i in (1, 2, 3, 5)]
+    changes = changes.unionByName(spark.createDataFrame(gone, CHG))
+    snap.write.parquet(str(tmp_path / "pg_bookings.parquet"))
+    changes.write.parquet(str(tmp_path / "booking_changes.parquet"))
+    single, together = [], []
+    monkeypatch.setattr(jobs, "write_snapshot", lambda *a, write=jobs.write_snapshot, **k: single.append(a[2]) or write(*a, **k))
+    monkeypatch.setattr(jobs, "write_snapshots", lambda *a, write=jobs.write_snapshots: together.extend(a[0]) or write(*a))
+    got = {r.run_date: (r.n_bookings, r.total_amount) for r in jobs.backfill_missed_run_dates(spark, str(tmp_path)).collect()}
+    assert (single, together) == ([dt.date(2024, 12, 1)], jobs.MISSED_DATES)
+    assert len(got) == 7 and got[dt.date(2024, 12, 8)] == (0, None)
+    for day in jobs.MISSED_DATES:
+        rows = merge_changes(snap, changes, "booking_id", VALUES, as_of=dt.datetime.combine(day, jobs.RUN_HOUR)).collect()
+        amounts = [r.total_amount for r in rows if r.total_amount is not None]
+        assert got[day] == (len(rows), sum(amounts) if amounts else None)

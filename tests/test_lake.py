@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tidelake.plans.lake import append_batch, read_lake, table_path, write_snapshot
+from tidelake.plans.lake import append_batch, read_lake, table_path, write_snapshot, write_snapshots
 
 
 def snapshot(spark, ids):
@@ -30,6 +30,28 @@ def test_per_date_replacement_keeps_history_and_reruns_replace_the_day(spark, tm
     assert days(read_lake(spark, path)) == [(dt.date(2025, 1, 1), 3), (dt.date(2025, 1, 2), 2)]
 
 
+def test_snapshots_of_several_dates_replace_their_own_and_share_one_read(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write_snapshot(snapshot(spark, [1, 2, 3]), path, "2025-01-01", replace="partition")
+    write_snapshot(snapshot(spark, [9]), path, "2025-01-02", replace="partition")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    source = snapshot(spark, [2, 2, 4, None]).coalesce(1)
+    shared = source.mapInArrow(counted, source.schema).repartition(2, "vendor_id")
+    third, fourth = dt.date(2025, 1, 3), dt.date(2025, 1, 4)
+    by_date = {dt.date(2025, 1, 2): shared, third: shared.withColumn("name", F.upper("name")), fourth: snapshot(spark, [1]).where("vendor_id < 0")}
+    assert list(write_snapshots(by_date, path).values()) == [4, 4, 0]
+    assert reads.value == 1
+    lake = read_lake(spark, path)
+    assert days(lake) == [(dt.date(2025, 1, 1), 3), (dt.date(2025, 1, 2), 4), (third, 4)]
+    assert sorted(r.name for r in lake.where(F.col("run_date") == third).collect()) == ["V2", "V2", "V4", "VNONE"]
+    assert spark.read.parquet(f"{path}/run_date=2025-01-04").columns == ["vendor_id", "name"]
+
+
 def test_failed_per_date_write_leaves_the_lake_as_it_was(spark, tmp_path):
     path = str(tmp_path / "t")
     write_snapshot(snapshot(spark, [1, 2]), path, "2025-01-01", replace="partition")

backfill_missed_run_dates: the last snapshot is read once for all dates

Symptom: Each of the seven missed dates read and shuffled the whole last snapshot again, in a job of its own.
Evidence: With 2,000,000 bookings the query read 33.2 million rows and wrote 515 MB of shuffle data; seven stages did the same scan and shuffle.
Fix: All missed dates are written in one job. Snapshot and changes are dealt out by booking in the same way for every date, so Spark shuffles the snapshot once and uses it seven times. Parts hold about 150,000 rows whatever the table's size. Totals are read from the missed dates only.
Effect: at 1 GB of input CPU 994 -> 602 s, shuffle 5.20 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 2.17 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 440 -> 235 MB; at 6 GB of input CPU 3150 -> 2530 s, shuffle 31.15 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 33.04 -> 13.07 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 883 -> 1077 s, shuffle 5.20 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 2.17 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 440 -> 235 MB.

@@ -21,13 +21,15 @@ from tidelake.operators.changes import (
     summarize_by_moment,
 )
 from tidelake.operators.constraints import foreign_key_violations
-from tidelake.plans.lake import read_lake, table_path, write_snapshot
+from tidelake.plans.lake import read_lake, table_path, write_snapshot, write_snapshots
 from tidelake.workspace import new_run_dir
 
 KEY = "booking_id"
 # Run dates without a run, and the hour at which the daily run reads its source.
 MISSED_DATES = [dt.date(2024, 12, day) for day in range(2, 9)]
 RUN_HOUR = dt.time(1)
+# Rows of the last snapshot that one task of a backfill sorts, merges and writes.
+ROWS_PER_TASK = 150_000
 
 
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,15 +118,17 @@ def backfill_missed_run_dates(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "backfill")
     path = table_path(run, "postgres_source", "production.bookings")
     last = SNAPSHOT_TIME.date()
-    write_snapshot(table(spark, folder, "pg_bookings"), path, last, replace="partition")
-    kept = spark.read.parquet(f"{path}/run_date={last.isoformat()}")
+    rows = write_snapshot(table(spark, folder, "pg_bookings"), path, last, replace="partition")
+    # Both sides are dealt out by key alike, so all dates share one shuffle of the snapshot.
+    parts = rows // ROWS_PER_TASK + 1
+    kept = spark.read.parquet(f"{path}/run_date={last.isoformat()}").repartition(parts, KEY)
     runs = {day: dt.datetime.combine(day, RUN_HOUR) for day in MISSED_DATES}
     summarize_by_moment(_changes(spark, folder), KEY, BOOKING_VALUES, list(runs.values())).write.parquet(f"{run}/summaries")
-    summaries = spark.read.parquet(f"{run}/summaries")
-    for day, moment in runs.items():
-        known = merge_summaries(summaries.where(F.col("moment") <= wall_clock_literal(moment)), KEY)
-        write_snapshot(apply_summary(kept, known, KEY, BOOKING_VALUES), path, day, replace="partition")
-    totals = read_lake(spark, path).groupBy("run_date").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("total_amount"))
+    summaries = spark.read.parquet(f"{run}/summaries").repartition(parts, KEY)
+    known = {day: merge_summaries(summaries.where(F.col("moment") <= wall_clock_literal(moment)), KEY) for day, moment in runs.items()}
+    write_snapshots({day: apply_summary(kept, changes, KEY, BOOKING_VALUES) for day, changes in known.items()}, path)
+    missed = read_lake(spark, path).where(F.col("run_date").isin(MISSED_DATES))
+    totals = missed.groupBy("run_date").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("total_amount"))
     dates = spark.createDataFrame([(day,) for day in MISSED_DATES], "run_date date")
     return dates.join(totals, "run_date", "left").select(
         "run_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_bookings"), F.col("total_amount").cast("decimal(20,2)")

@@ -15,6 +15,7 @@ A snapshot with no rows still leaves a readable run-date directory: a schema-onl
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -69,6 +70,24 @@ def write_snapshot(
     return rows
 
 
+def write_snapshots(days: Mapping[dt.date, DataFrame], path: str) -> dict[dt.date, int]:
+    """Write the snapshots of several run dates in one job; each replaces only its own date.
+
+    What the snapshots are worked out from in common is then read and shuffled once.  Returns the number of
+    rows written for each date.
+    """
+    stamped = reduce(DataFrame.unionByName, [stamp_run_date(df, day) for day, df in days.items()])
+    obs = Observation("snapshots_rows")
+    observed = stamped.observe(obs, *[F.count_if(F.col(RUN_DATE) == F.lit(day)).alias(day.isoformat()) for day in days])
+    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(RUN_DATE).parquet(path)
+    counts = obs.get
+    rows = {day: int(counts[day.isoformat()]) for day in days}
+    for day in [day for day, n in rows.items() if n == 0]:
+        write_snapshot(days[day], path, day, replace="partition")  # leaves the columns of a date without rows
+    return rows
+
+
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """A lake table with ``run_date`` read back from the directory names as a date.
 
